@@ -1,7 +1,7 @@
 """A layered Parquet lake whose tables are replaced atomically.
 
 Each write of a table goes to a fresh version folder
-``<root>/<layer>/<table>/run_id=<run>`` and becomes visible only when a small
+``<root>/<layer>/<table>/run_id=<run>-<attempt>`` and becomes visible only when a small
 manifest naming it is committed under ``<root>/_manifest``. Readers resolve a
 table through the latest committed manifest of its layer, so files of an
 interrupted write never show up in a table, and replacing a table never
@@ -67,7 +67,8 @@ class Lake:
         self.root = root.rstrip("/")
 
     def version_path(self, layer: str, table: str, run_id: str) -> str:
-        return f"{self.root}/{layer}/{table}/run_id={run_id}"
+        """A new folder for one write attempt; a retried write never meets old files."""
+        return f"{self.root}/{layer}/{table}/run_id={run_id}-{uuid.uuid4().hex[:8]}"
 
     def write(self, df: DataFrame, layer: str, table: str, run_id: str) -> tuple[str, int]:
         """Write one table version and return its path and row count.
