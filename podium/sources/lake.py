@@ -65,6 +65,7 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._latest: dict[tuple[str, str], dict] | None = None
 
     def version_path(self, layer: str, table: str, run_id: str) -> str:
         """A new folder for one write attempt; a retried write never meets old files."""
@@ -91,6 +92,11 @@ class Lake:
             .write.mode("errorifexists")
             .json(f"{self.root}/_manifest/{layer}-{run_id}-{uuid.uuid4().hex[:8]}")
         )
+        if self._latest is not None:
+            for layer_, t, p, n, run, at in rows:
+                self._latest[(layer_, t)] = {
+                    "layer": layer_, "tbl": t, "path": p, "rows": n, "run_id": run, "committed_at": at,
+                }
 
     def manifest(self) -> DataFrame:
         """Every committed manifest entry; empty when nothing was committed."""
@@ -100,13 +106,23 @@ class Lake:
         return self.spark.read.schema(MANIFEST_SCHEMA).json(f"{folder}/*")
 
     def current(self) -> dict[tuple[str, str], dict]:
-        """Latest committed entry per (layer, table). Manifests are tiny."""
-        latest: dict[tuple[str, str], dict] = {}
-        for r in self.manifest().collect():
-            key = (r.layer, r.tbl)
-            if key not in latest or r.committed_at > latest[key]["committed_at"]:
-                latest[key] = r.asDict()
-        return latest
+        """Latest committed entry per (layer, table). Manifests are tiny.
+
+        Read from storage once, then kept up to date by this instance's
+        commits; :meth:`refresh` rereads after commits by other writers.
+        """
+        if self._latest is None:
+            latest: dict[tuple[str, str], dict] = {}
+            for r in self.manifest().collect():
+                key = (r.layer, r.tbl)
+                if key not in latest or r.committed_at > latest[key]["committed_at"]:
+                    latest[key] = r.asDict()
+            self._latest = latest
+        return dict(self._latest)
+
+    def refresh(self) -> None:
+        """Forget the cached manifest so the next lookup rereads it."""
+        self._latest = None
 
     def completed_layers(self, run_id: str) -> set[str]:
         """Layers whose stage committed within run ``run_id``."""
