@@ -49,3 +49,8 @@ def tiny() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return data_dir("odd")
+
+
+@pytest.fixture(scope="session")
+def small() -> str:
+    return data_dir("sf0.01")
