@@ -27,7 +27,7 @@ from podium.operators.measures import (
 from podium.plans import medallion
 from podium.plans.publish import decode_published, publish_table
 from podium.sources import landing
-from podium.sources.jdbc import scan_by_ranges
+from podium.sources.jdbc import range_counts, scan_by_ranges
 from podium.sources.lake import Lake, new_run_id, scratch_dir
 from podium.sources.tables import read_table
 from podium.sources.topic import Topic, read_topic
@@ -184,8 +184,15 @@ def id_text_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _scan_in_ranges(df: DataFrame, column: str, partitions: int) -> DataFrame:
+    """The table read once, its rows counted per id range and reported.
+
+    Bounds come from the column's minimum and maximum, which Parquet answers
+    from footer statistics.
+    """
     bounds = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
     lo, hi = (bounds["lo"] or 0), (bounds["hi"] or 0) + 1
+    counts = sorted((r["range"], r["rows"]) for r in range_counts(df, column, lo, hi, partitions).collect())
+    print(f"{column} ranges [{lo}, {hi}) in {partitions}: rows per range {counts}")
     return scan_by_ranges(df, column, lo, hi, partitions)
 
 

@@ -26,7 +26,7 @@ from podium.functions.messages import stamp_time
 from podium.operators.aggregates import joined_group_means
 from podium.operators.cleaning import silver_rows
 from podium.sources import landing
-from podium.sources.lake import Lake, log_preview, new_run_id
+from podium.sources.lake import Lake, new_run_id, report
 
 log = logging.getLogger(__name__)
 
@@ -64,8 +64,8 @@ def build_bronze(lake: Lake, lines: DataFrame, run_id: str) -> dict[str, int]:
     """Write bronze from landing lines; returns each table's row count."""
     written = {t: lake.write(df, "bronze", t, run_id) for t, df in bronze_frames(lines).items()}
     lake.commit("bronze", written, run_id)
-    for t in written:
-        log_preview(lake.read("bronze", t), f"bronze {t}")
+    for t, (_, n) in written.items():
+        report(f"bronze {t}", lake.read("bronze", t), n)
     return {t: n for t, (_, n) in written.items()}
 
 
@@ -77,6 +77,8 @@ def build_bronze_from_csv(lake: Lake, landing_root: str, run_id: str) -> dict[st
         df = landing.read_csv_files(spark, f"{landing_root.rstrip('/')}/{table}")
         written[table] = lake.write(df, "bronze", table, run_id)
     lake.commit("bronze", written, run_id)
+    for t, (_, n) in written.items():
+        report(f"bronze {t}", lake.read("bronze", t), n)
     return {t: n for t, (_, n) in written.items()}
 
 
@@ -89,8 +91,8 @@ def build_silver(lake: Lake, run_id: str) -> dict[str, int]:
     """Write silver from bronze; returns each table's row count."""
     written = {t: lake.write(df, "silver", t, run_id) for t, df in silver_frames(lake).items()}
     lake.commit("silver", written, run_id)
-    for t in written:
-        log_preview(lake.read("silver", t), f"silver {t}")
+    for t, (_, n) in written.items():
+        report(f"silver {t}", lake.read("silver", t), n)
     return {t: n for t, (_, n) in written.items()}
 
 
@@ -119,7 +121,7 @@ def build_gold(lake: Lake, run_id: str, at=None) -> dict[str, int]:
     gold = gold_frame(lake.read("silver", spec.BIO_TABLE), lake.read("silver", spec.RESULTS_TABLE), at)
     written = {spec.GOLD_TABLE: lake.write(gold, "gold", spec.GOLD_TABLE, run_id)}
     lake.commit("gold", written, run_id)
-    log_preview(lake.read("gold", spec.GOLD_TABLE), "gold avg_stats")
+    report(f"gold {spec.GOLD_TABLE}", lake.read("gold", spec.GOLD_TABLE), written[spec.GOLD_TABLE][1])
     return {t: n for t, (_, n) in written.items()}
 
 
@@ -154,8 +156,9 @@ def run_medallion(
                     counts[stage] = build_gold(lake, run_id, at)
             except Exception as exc:
                 log.error("medallion %s: stage %s failed, later stages skipped", run_id, stage)
+                print(f"medallion {run_id}: stage {stage} failed ({exc}); later stages skipped")
                 raise StageFailed(stage, exc) from exc
-            log.info("medallion %s: stage %s rows %s", run_id, stage, counts[stage])
+            report(f"medallion {run_id} stage {stage}", rows=sum(counts[stage].values()))
         if stage == stop_after:
             break
     return counts

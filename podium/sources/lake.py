@@ -147,7 +147,14 @@ def preview(df: DataFrame, n: int = 10) -> DataFrame:
     return df.limit(n)
 
 
-def log_preview(df: DataFrame, label: str, n: int = 10) -> None:
-    """Log a short preview of a table; reads only as much as ``n`` rows need."""
-    rows = preview(df, n).collect()
-    log.info("%s preview (%d rows): %s", label, len(rows), rows)
+def report(label: str, df: DataFrame | None = None, rows: int | None = None, n: int = 10) -> None:
+    """Print a stage report to the driver's output: a row count and a preview.
+
+    The preview reads only as much as ``n`` rows need.
+    """
+    if rows is not None:
+        print(f"{label}: {rows} rows")
+        log.info("%s: %d rows", label, rows)
+    if df is not None:
+        print(f"{label}, {n}-row preview:")
+        preview(df, n).show(n, truncate=40)

@@ -38,6 +38,7 @@ from podium.functions.messages import batch_key, encode_json, stamp_time
 from podium.operators.aggregates import mean_of, measure_sums
 from podium.operators.measures import filter_numeric, filter_required
 from podium.operators.messages import decode_results
+from podium.operators.profiling import filter_counts
 from podium.sources.jdbc import JdbcConnection, append_jdbc
 from podium.sources.topic import Topic, next_offsets, stream_topic, write_topic
 
@@ -71,6 +72,11 @@ def valid_bio(bio: DataFrame) -> DataFrame:
     return filter_numeric(bio, spec.MEASURES)
 
 
+def dimension_counts(bio: DataFrame) -> DataFrame:
+    """One row: bio rows in total and rows passing the measure test."""
+    return filter_counts(bio, spec.MEASURES)
+
+
 def enrich_messages(decoded: DataFrame, bio: DataFrame) -> DataFrame:
     """Each decoded message with the fields of every matching valid bio row.
 
@@ -144,12 +150,12 @@ class FanOut:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            n = batch.count()
-            log.info("enrichment batch %d: %d group updates", batch_id, n)
             records = enriched_records(batch, self.key_fn(self.stream_id, batch_id))
             if self.topic.is_kafka:
                 write_topic(records, self.topic)
             else:
+                n = batch.count()
+                log.info("enrichment batch %d: %d group updates", batch_id, n)
                 if self._next is None:
                     self._next = next_offsets(batch.sparkSession, self.topic)
                 write_topic(records.coalesce(1), self.topic, start_offsets=self._next)
@@ -179,15 +185,21 @@ def run_enrichment(
     key_fn: Callable[[str, int], str] = batch_key,
     on_progress: Callable[[int, str], None] | None = None,
     query_name: str | None = None,
+    report_dimension: bool = False,
 ) -> StreamingQuery:
     """Start the enrichment stream; returns the running query.
 
     ``available_now`` drains what the source holds and stops (a bounded run);
     otherwise the stream runs until stopped. The checkpoint keeps offsets and
     state, so a restart neither replays nor recounts read messages.
+    ``report_dimension`` prints the bio row count before and after the
+    measure test at start (one aggregate over the dimension).
     """
     if cache_dimension:
         bio = bio.cache()
+    if report_dimension:
+        counts = dimension_counts(bio).first()
+        print(f"bio rows: {counts['total']}, passing the measure test: {counts['valid']}")
     records = stream_topic(spark, source, max_per_trigger=max_per_trigger, files_per_trigger=files_per_trigger)
     means = running_means(decode_results(records), bio)
     fan_out = FanOut(topic_sink, table_sink, stream_id=checkpoint, key_fn=key_fn, on_progress=on_progress)
