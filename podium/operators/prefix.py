@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-CHUNK = 1 << 16
+CHUNK = 1 << 13
 
 _AGGS = {"sum": F.sum, "max": F.max}
 

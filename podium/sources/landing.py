@@ -28,18 +28,19 @@ Record boundaries of the standard dialect depend on the parity of the quote
 count before each line. That running count is a prefix sum over the file,
 computed in two levels: within chunks of ``CHUNK_LINES`` lines, then over the
 chunk totals of each file. Every window therefore holds a bounded number of
-rows however large a file is.
+rows however large a file is. (One record is still one group: a quote left
+open runs, as in any CSV reader, to the end of its file.)
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from podium.operators.prefix import running_before
 
 # Lines per chunk of the two-level prefix sums.
-CHUNK_LINES = 1 << 16
+CHUNK_LINES = 1 << 13
 
 # One field of the default dialect, preceded by its comma (a comma is
 # prepended to the line): a double-quoted run without inner quotes, or
@@ -132,17 +133,44 @@ def standard_records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFr
     it in the file; otherwise a non-empty line starts a record and an empty
     one is skipped. ``raw`` is the record's lines joined by line feeds.
     Record 0 is the header.
+
+    Both running values (quotes before a line, records started up to it) are
+    found in one windowed pass over chunks of ``chunk_lines`` lines: inside a
+    chunk the record starts are counted for both parities the chunk may begin
+    with, and one small pass over the chunk totals of each file fixes each
+    chunk's true starting parity and record count.
     """
+    nonempty = F.col("line") != ""
     quotes = F.length("line") - F.length(F.regexp_replace("line", '"', ""))
-    counted = lines.select("file", "line_no", "line", quotes.alias("_q"))
-    counted = _prefix_before(counted, "_q", "_q_before", chunk_lines)
-    inside = (F.col("_q_before") % 2) == 1
-    member = counted.where(inside | (F.col("line") != "")).withColumn(
-        "_start", F.when(~inside, 1).otherwise(0)
+    chunked = lines.select(
+        "file", "line_no", "line", quotes.alias("_q"), F.floor((F.col("line_no") - 1) / chunk_lines).alias("_chunk")
+    )
+    in_chunk = Window.partitionBy("file", "_chunk").orderBy("line_no")
+    before = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
+    upto = in_chunk.rowsBetween(Window.unboundedPreceding, 0)
+    chunked = chunked.withColumn("_q_in", F.coalesce(F.sum("_q").over(before), F.lit(0)))
+    odd_in = (F.col("_q_in") % 2) == 1
+    chunked = chunked.withColumns(
+        {
+            "_se": F.when(~odd_in & nonempty, 1).otherwise(0),
+            "_so": F.when(odd_in & nonempty, 1).otherwise(0),
+        }
+    ).withColumns({"_se_in": F.sum("_se").over(upto), "_so_in": F.sum("_so").over(upto)})
+
+    totals = chunked.groupBy("file", "_chunk").agg(
+        F.sum("_q").alias("_tq"), F.sum("_se").alias("_tse"), F.sum("_so").alias("_tso")
     )
-    numbered = _prefix_before(member, "_start", "_starts_before", chunk_lines)
-    numbered = numbered.withColumn("record_no", (F.col("_starts_before") + F.col("_start") - 1).cast("long"))
-    return numbered.groupBy("file", "record_no").agg(
+    over_chunks = Window.partitionBy("file").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.withColumn("_qb", F.coalesce(F.sum("_tq").over(over_chunks), F.lit(0)))
+    totals = totals.withColumn("_cs", F.when(F.col("_qb") % 2 == 0, F.col("_tse")).otherwise(F.col("_tso")))
+    totals = totals.withColumn("_rb", F.coalesce(F.sum("_cs").over(over_chunks), F.lit(0)))
+
+    joined = chunked.join(totals.select("file", "_chunk", "_qb", "_rb"), ["file", "_chunk"])
+    even_base = (F.col("_qb") % 2) == 0
+    inside = ((F.col("_qb") + F.col("_q_in")) % 2) == 1
+    starts_upto = F.col("_rb") + F.when(even_base, F.col("_se_in")).otherwise(F.col("_so_in"))
+    members = joined.where(inside | nonempty).withColumn("record_no", (starts_upto - 1).cast("long"))
+    return members.groupBy("file", "record_no").agg(
         F.min("line_no").alias("first_line_no"),
         F.array_join(
             F.transform(F.array_sort(F.collect_list(F.struct("line_no", "line"))), lambda s: s["line"]),
