@@ -466,6 +466,16 @@ def _drain(
     return table, sink_topic
 
 
+def sink_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drain the enrichment stream over the recorded results topic, then pair
+    its enriched-topic records with its enriched-table rows per micro-batch
+    and group."""
+    work = scratch_dir(spark, "enrichment")
+    source = Topic("athlete_results", path=f"{tables_dir.rstrip('/')}/result_messages.parquet")
+    table, sink_topic = _drain(spark, source, _bio(spark, tables_dir), work=work)
+    return enrichment.compare_sinks(read_topic(spark, sink_topic), table.read(spark), stream_id=f"{work}/checkpoint")
+
+
 def run_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The enrichment stream drained over the recorded results topic; final rows per group."""
     source = Topic("athlete_results", path=f"{tables_dir.rstrip('/')}/result_messages.parquet")

@@ -37,7 +37,7 @@ from podium import spec
 from podium.functions.messages import batch_key, encode_json, stamp_time
 from podium.operators.aggregates import mean_of, measure_sums
 from podium.operators.measures import filter_numeric, filter_required
-from podium.operators.messages import decode_results
+from podium.operators.messages import decode_enriched, decode_results
 from podium.operators.profiling import filter_counts
 from podium.sources.jdbc import JdbcConnection, append_jdbc
 from podium.sources.topic import Topic, next_offsets, stream_topic, write_topic
@@ -221,3 +221,71 @@ def final_versions(table: DataFrame) -> DataFrame:
     return table.groupBy(*spec.GROUP_KEYS).agg(pick.alias("_v")).select(
         *spec.GROUP_KEYS, *[F.col(f"_v.{c}").alias(c) for c in cols]
     )
+
+
+def compare_sinks(
+    topic_records: DataFrame,
+    table_rows: DataFrame,
+    stream_id: str,
+    key_fn: Callable[[str, int], str] = batch_key,
+) -> DataFrame:
+    """Pair the enriched topic with the enriched table, version by version.
+
+    The fan-out writes the topic, then the table, and is not atomic; this
+    lists every (micro-batch, group) with what each sink holds. A table row's
+    topic key is derived from its batch id, so the batch-to-key map has one
+    row per micro-batch. Each side is counted per (key, group) before one
+    full outer join; a null medal matches a null medal.
+
+    ``status``: ``same`` (both sinks, equal averages), ``differ``,
+    ``topic_only`` or ``table_only``.
+    """
+    spark = table_rows.sparkSession
+    batch_ids = [r["batch_id"] for r in table_rows.select("batch_id").distinct().collect()]
+    keys = spark.createDataFrame([(int(b), key_fn(stream_id, int(b))) for b in batch_ids], "batch_id long, key string")
+    groups = list(spec.GROUP_KEYS)
+    topic = (
+        decode_enriched(topic_records)
+        .where("decodable")
+        .groupBy("key", *groups)
+        .agg(
+            F.count(F.lit(1)).alias("topic_copies"),
+            F.max("avg_height").alias("topic_height"),
+            F.max("avg_weight").alias("topic_weight"),
+        )
+    )
+    table = (
+        table_rows.join(keys, "batch_id")
+        .groupBy("key", "batch_id", *groups)
+        .agg(
+            F.count(F.lit(1)).alias("table_copies"),
+            F.max("avg_height").alias("table_height"),
+            F.max("avg_weight").alias("table_weight"),
+        )
+    )
+    t, b = topic.alias("t"), table.alias("b")
+    cond = F.col("t.key") == F.col("b.key")
+    for g in groups:
+        cond = cond & F.col(f"t.{g}").eqNullSafe(F.col(f"b.{g}"))
+    joined = t.join(b, cond, "full_outer")
+    in_topic = F.col("t.key").isNotNull()
+    in_table = F.col("b.key").isNotNull()
+    equal = F.col("t.topic_height").eqNullSafe(F.col("b.table_height")) & F.col("t.topic_weight").eqNullSafe(
+        F.col("b.table_weight")
+    )
+    status = (
+        F.when(in_topic & in_table & equal, "same")
+        .when(in_topic & in_table, "differ")
+        .when(in_topic, "topic_only")
+        .otherwise("table_only")
+    )
+    return joined.select(
+        F.coalesce("t.key", "b.key").alias("key"),
+        F.col("b.batch_id").alias("batch_id"),
+        *[F.when(in_topic, F.col(f"t.{g}")).otherwise(F.col(f"b.{g}")).alias(g) for g in groups],
+        "topic_height", "topic_weight", "table_height", "table_weight",
+        F.coalesce("topic_copies", F.lit(0)).alias("topic_copies"),
+        F.coalesce("table_copies", F.lit(0)).alias("table_copies"),
+        status.alias("status"),
+    )
+

@@ -160,3 +160,34 @@ def test_filters_reach_the_scan(spark, tiny):
 def test_gold_needs_no_python(spark, tiny):
     plan = _plan(jobs.gold_from_tables(spark, tiny))
     assert "Python" not in plan
+
+
+def test_sinks_agree_after_a_failure_between_them(spark, small):
+    work = tempfile.mkdtemp(prefix="sinks-")
+    recorded = spark.read.schema(KAFKA_RECORD_SCHEMA).parquet(os.path.join(small, "result_messages.parquet"))
+    source = Topic("athlete_results", path=os.path.join(work, "segments"))
+    recorded.repartition(4).write.parquet(source.path)
+    bio = read_table(spark, small, spec.BIO_TABLE)
+    sink = Topic("athlete_enriched", path=os.path.join(work, "topic"))
+    table = enrichment.TableSink("t", path=os.path.join(work, "table"))
+    checkpoint = os.path.join(work, "ck")
+    failures = {1: "topic"}
+
+    def hook(batch_id, step):
+        if failures.get(batch_id) == step:
+            del failures[batch_id]
+            raise RuntimeError("failure made up for the test")
+
+    for _ in range(2):
+        q = enrichment.run_enrichment(spark, source, bio, sink, table, checkpoint, files_per_trigger=1,
+                                      available_now=True, on_progress=hook)
+        try:
+            q.awaitTermination()
+            break
+        except StreamingQueryException:
+            continue
+    rows = enrichment.compare_sinks(read_topic(spark, sink), table.read(spark), checkpoint).collect()
+    assert rows and all(r.status == "same" for r in rows)
+    redone = [r for r in rows if r.batch_id == 1]
+    assert redone and all(r.topic_copies == 2 and r.table_copies == 1 for r in redone)
+    assert all(r.topic_copies == 1 and r.table_copies == 1 for r in rows if r.batch_id != 1)
