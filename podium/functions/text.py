@@ -10,8 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters the silver scrub keeps: ASCII letters and digits, space (U+0020),
-# comma, period, apostrophe (U+0027) and double quote. Everything else is deleted.
-SCRUB_DELETE_PATTERN = "[^a-zA-Z0-9 ,.'\"]"
+# comma, period, apostrophe (U+0027) and double quote. Everything else is
+# deleted; a run of deleted characters goes in one replacement.
+SCRUB_DELETE_PATTERN = "[^a-zA-Z0-9 ,.'\"]+"
 
 # The text a null becomes before scrubbing, as the silver layer writes it.
 NULL_TEXT = "None"

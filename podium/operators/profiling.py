@@ -111,19 +111,22 @@ def country_mismatches(results: DataFrame, bio: DataFrame, id_col: str = "athlet
 def scrub_impact(df: DataFrame, text_cols: Sequence[str], name: str) -> DataFrame:
     """Per scrubbed column: rows changed, rows emptied, code points removed.
 
-    One aggregate over the table computes all columns' figures; nulls are
-    not counted.
+    Each column is scrubbed once in a projection, then one aggregate over
+    the table computes all columns' figures; nulls are not counted.
     """
+    cleaned = df.select(
+        *[F.col(c).alias(f"{c}__orig") for c in text_cols],
+        *[scrub_text(c, None).alias(f"{c}__clean") for c in text_cols],
+    )
     aggs = []
     for c in text_cols:
-        orig = F.col(c)
-        clean = scrub_text(orig, None)
+        orig, clean = F.col(f"{c}__orig"), F.col(f"{c}__clean")
         aggs += [
             F.count_if(orig.isNotNull() & (clean != orig)).alias(f"{c}__changed"),
             F.count_if(orig.isNotNull() & (clean == "") & (orig != "")).alias(f"{c}__emptied"),
             F.coalesce(F.sum(code_points(orig) - code_points(clean)), F.lit(0)).cast("long").alias(f"{c}__removed"),
         ]
-    totals = df.agg(*aggs)
+    totals = cleaned.agg(*aggs)
     rows = F.array(
         *[
             F.struct(
