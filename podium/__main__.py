@@ -9,9 +9,8 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from pyspark.sql import SparkSession
-
 from podium.plans import jobs
+from podium.session import builder
 
 
 def available() -> dict[str, object]:
@@ -31,12 +30,13 @@ def main() -> None:
     parser.add_argument("out", nargs="?")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument("--rows", type=int, default=20, help="rows to show without OUT")
+    parser.add_argument("--shuffle-partitions", type=int, default=None, help="initial shuffle partitions")
     args = parser.parse_args()
     if args.list or not args.job:
         for name in sorted(known):
             print(f"{name}: {(known[name].__doc__ or '').strip().splitlines()[0]}")
         return
-    spark = SparkSession.builder.appName(f"podium-{args.job}").getOrCreate()
+    spark = builder(f"podium-{args.job}", args.shuffle_partitions).getOrCreate()
     df = known[args.job](spark, args.tables_dir)
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)
