@@ -51,3 +51,26 @@ def lenient_int(col: Column | str) -> Column:
 def lenient_double(col: Column | str) -> Column:
     """The text read as a double the way the averages read it; junk gives null."""
     return _col(col).try_cast("double")
+
+
+def exact_long(col: Column | str) -> Column:
+    """A double as a ``long`` when it holds an integer value in range; null otherwise.
+
+    Equal ids compare as numbers through this key (``4456.0`` matches
+    ``4456``, ``4456.5`` matches nothing), and an integer key hashes and
+    partitions without the floating-point normalisation a double key needs.
+    """
+    c = _col(col)
+    whole = c.try_cast("long")
+    return F.when(whole.cast("double") == c, whole)
+
+
+def id_key(df, col: str) -> Column:
+    """The numeric id key of column ``col``: integers as they are, doubles
+    through :func:`exact_long`, text read as a number first."""
+    kind = df.schema[col].dataType.typeName()
+    if kind in ("long", "integer", "short", "byte"):
+        return F.col(col).cast("long")
+    if kind in ("double", "float"):
+        return exact_long(col)
+    return exact_long(F.col(col).try_cast("double"))

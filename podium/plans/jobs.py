@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium import spec
+from podium.functions.numbers import id_key
 from podium.operators import messages as msg
 from podium.operators import profiling
 from podium.operators.cleaning import map_text_columns, silver_rows
@@ -400,19 +401,23 @@ def enrich_result_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _bio_by_id(bio: DataFrame) -> DataFrame:
-    """Per numeric bio id: all rows, valid rows, valid rows with sex and country."""
+    """Per numeric bio id key: all rows, valid rows, valid rows with sex and country."""
     ok = measures_valid(spec.MEASURES)
-    return bio.groupBy(F.col("athlete_id").cast("double").alias("athlete_id")).agg(
+    return bio.groupBy(id_key(bio, "athlete_id").alias("_id")).agg(
         F.count(F.lit(1)).alias("_bio_rows"),
         F.count_if(ok).alias("_valid_rows"),
         F.count_if(ok & F.col("sex").isNotNull() & F.col("country_noc").isNotNull()).alias("_kept_rows"),
     )
 
 
+def _decoded_with_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    decoded = msg.decode_results(_result_records(spark, tables_dir))
+    return decoded.withColumn("_id", id_key(decoded, "athlete_id"))
+
+
 def orphan_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded results messages matching no valid bio, with the cause."""
-    decoded = msg.decode_results(_result_records(spark, tables_dir))
-    joined = decoded.join(_bio_by_id(_bio(spark, tables_dir)), "athlete_id", "left")
+    joined = _decoded_with_key(spark, tables_dir).join(_bio_by_id(_bio(spark, tables_dir)), "_id", "left")
     cause = (
         F.when(F.col("athlete_id").isNull(), F.lit("no_id"))
         .when(F.col("_bio_rows").isNull(), F.lit("no_bio"))
@@ -423,8 +428,7 @@ def orphan_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def enrichment_match_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the stream's input thins out from records read to rows averaged."""
-    decoded = msg.decode_results(_result_records(spark, tables_dir))
-    joined = decoded.join(_bio_by_id(_bio(spark, tables_dir)), "athlete_id", "left")
+    joined = _decoded_with_key(spark, tables_dir).join(_bio_by_id(_bio(spark, tables_dir)), "_id", "left")
     valid = F.coalesce(F.col("_valid_rows"), F.lit(0))
     kept = F.coalesce(F.col("_kept_rows"), F.lit(0))
     return joined.agg(

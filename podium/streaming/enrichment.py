@@ -16,7 +16,9 @@ Scale notes:
   sums and counts before the join, so repeated bio rows never multiply
   message rows and the state holds sums and counts per group only.
 * The dimension is a static DataFrame, re-read by every micro-batch so bio
-  updates are picked up; ``cache_dimension`` freezes it instead.
+  updates are picked up; ``cache_dimension`` freezes its summary instead,
+  cached and hash-partitioned on the join key, so micro-batches shuffle only
+  their own messages.
 * The aggregation state lives in the checkpoint, which also fixes the
   number of state partitions across restarts.
 * Delivery is at least once: a micro-batch redone after a failure between
@@ -35,6 +37,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from podium import spec
 from podium.functions.messages import batch_key, encode_json, stamp_time
+from podium.functions.numbers import id_key
 from podium.operators.aggregates import mean_of, measure_sums
 from podium.operators.measures import filter_numeric, filter_required
 from podium.operators.messages import decode_enriched, decode_results
@@ -84,28 +87,41 @@ def enrich_messages(decoded: DataFrame, bio: DataFrame) -> DataFrame:
     valid bio keeps one row with null bio fields. The message's own country
     is dropped in favour of the bio's.
     """
-    dim = valid_bio(bio).select(
-        F.col("athlete_id").cast("double").alias("_bio_id"), "sex", "country_noc", "height", "weight"
-    )
-    joined = decoded.drop("country_noc").join(dim, F.col("athlete_id") == F.col("_bio_id"), "left")
+    valid = valid_bio(bio)
+    dim = valid.select(id_key(valid, "athlete_id").alias("_id"), "sex", "country_noc", "height", "weight")
+    messages = decoded.drop("country_noc").withColumn("_id", id_key(decoded, "athlete_id"))
+    joined = messages.join(dim, "_id", "left")
     return joined.select("partition", "offset", "sport", "medal", "sex", "country_noc", "height", "weight")
 
 
 def bio_sums(bio: DataFrame) -> DataFrame:
-    """Valid bios summarised per numeric id, sex and country: measure sums and counts."""
-    dim = valid_bio(bio).withColumn("athlete_id", F.col("athlete_id").cast("double"))
-    return measure_sums(dim, ["athlete_id", "sex", "country_noc"], spec.MEASURES)
+    """Valid bios summarised per numeric id key, sex and country: measure sums and counts."""
+    valid = valid_bio(bio)
+    dim = valid.withColumn("_id", id_key(valid, "athlete_id"))
+    return measure_sums(dim, ["_id", "sex", "country_noc"], spec.MEASURES)
+
+
+def cached_bio_sums(bio: DataFrame, partitions: int | None = None) -> DataFrame:
+    """:func:`bio_sums` computed once, hash-partitioned on ``athlete_id`` and cached.
+
+    A stream joining this frozen summary shuffles only each micro-batch's
+    messages: the cached side already has the join's partitioning.
+    """
+    spark = bio.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return bio_sums(bio).repartition(n, "_id").cache()
 
 
-def running_means(decoded: DataFrame, bio: DataFrame, at=None) -> DataFrame:
+def running_means(decoded: DataFrame, bio: DataFrame, at=None, dim_sums: DataFrame | None = None) -> DataFrame:
     """Mean height and weight per group over messages joined to valid bios.
 
     Works on a stream (all-time running means) and on a batch (the final
     means of a drained stream). Unmatched messages cannot form a group,
     since their sex and country are null, so the join is an inner join.
+    ``dim_sums`` replaces the per-batch summary of ``bio`` with a frozen one.
     """
-    messages = decoded.select("athlete_id", "sport", "medal")
-    joined = messages.join(bio_sums(bio), "athlete_id", "inner")
+    messages = decoded.select(id_key(decoded, "athlete_id").alias("_id"), "sport", "medal")
+    joined = messages.join(dim_sums if dim_sums is not None else bio_sums(bio), "_id", "inner")
     kept = filter_required(joined, REQUIRED_KEYS)
     totals = []
     for m in spec.MEASURES:
@@ -195,13 +211,12 @@ def run_enrichment(
     ``report_dimension`` prints the bio row count before and after the
     measure test at start (one aggregate over the dimension).
     """
-    if cache_dimension:
-        bio = bio.cache()
+    dim_sums = cached_bio_sums(bio) if cache_dimension else None
     if report_dimension:
         counts = dimension_counts(bio).first()
         print(f"bio rows: {counts['total']}, passing the measure test: {counts['valid']}")
     records = stream_topic(spark, source, max_per_trigger=max_per_trigger, files_per_trigger=files_per_trigger)
-    means = running_means(decode_results(records), bio)
+    means = running_means(decode_results(records), bio, dim_sums=dim_sums)
     fan_out = FanOut(topic_sink, table_sink, stream_id=checkpoint, key_fn=key_fn, on_progress=on_progress)
     writer = means.writeStream.outputMode("update").foreachBatch(fan_out).option("checkpointLocation", checkpoint)
     if query_name:
