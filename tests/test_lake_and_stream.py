@@ -191,3 +191,34 @@ def test_sinks_agree_after_a_failure_between_them(spark, small):
     redone = [r for r in rows if r.batch_id == 1]
     assert redone and all(r.topic_copies == 2 and r.table_copies == 1 for r in redone)
     assert all(r.topic_copies == 1 and r.table_copies == 1 for r in rows if r.batch_id != 1)
+
+
+def test_frozen_dimension_gives_the_same_means_and_no_dimension_shuffle(spark, tiny):
+    recorded = spark.read.schema(KAFKA_RECORD_SCHEMA).parquet(os.path.join(tiny, "result_messages.parquet"))
+    bio = read_table(spark, tiny, spec.BIO_TABLE)
+    work = tempfile.mkdtemp(prefix="frozen-")
+    table = enrichment.TableSink("t", path=os.path.join(work, "table"))
+    q = enrichment.run_enrichment(
+        spark, Topic("r", path=os.path.join(tiny, "result_messages.parquet")), bio,
+        Topic("e", path=os.path.join(work, "topic")), table, os.path.join(work, "ck"),
+        available_now=True, cache_dimension=True,
+    )
+    q.awaitTermination()
+    batch = jobs.enrichment.running_means(jobs.msg.decode_results(recorded), bio)
+    want = sorted(
+        (tuple(round(v, 6) if isinstance(v, float) else v for v in r)
+         for r in batch.select("sport", "medal", "sex", "country_noc", "avg_height", "avg_weight").collect()),
+        key=repr,
+    )
+    assert _final(table, spark) == want
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        frozen = enrichment.cached_bio_sums(bio)
+        df = enrichment.running_means(jobs.msg.decode_results(recorded), bio, dim_sums=frozen)
+        df.collect()
+        lines = _plan(df).splitlines()
+        scan = next(i for i, line in enumerate(lines) if "InMemoryTableScan" in line)
+        assert "Exchange" not in lines[scan - 1]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
