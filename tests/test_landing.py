@@ -178,3 +178,37 @@ def test_id_text_mismatches_by_python(spark, tiny):
     }
     got = {(x.result_id, x.bio_id, x.value, x.results) for x in jobs.id_text_mismatches(spark, tiny).collect()}
     assert got == want
+
+
+def test_default_dialect_equals_spark_csv_reader(spark, small, tmp_path):
+    """On lines whose quoting is balanced and undoubled, records formed from
+    the line table equal Spark's CSV reader on the same text as files."""
+    lines = read_table(spark, small, "landing_lines")
+    settled = lines.where(
+        (F.col("line_no") == 1)
+        | (~F.col("line").contains('""') & ~F.col("line").contains("\\")
+           & ((F.length("line") - F.length(F.regexp_replace("line", '"', ""))) % 2 == 0))
+    )
+    for f, text in _files(settled.collect()).items():
+        path = tmp_path / f
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text("\n".join(text) + "\n", encoding="utf-8")
+    ours = jobs.medallion.bronze_frames(settled)
+    for table, cols in spec.LANDING_COLUMNS.items():
+        theirs = landing.read_csv_files(spark, str(tmp_path / table)).select(*cols)
+        mine = ours[table].select(*cols)
+        assert mine.count() == theirs.count()
+        assert mine.exceptAll(theirs).count() == 0 and theirs.exceptAll(mine).count() == 0
+
+
+def test_standard_dialect_equals_spark_multiline_reader(spark, small, tmp_path):
+    lines = read_table(spark, small, "landing_lines")
+    for f, text in _files(lines.collect()).items():
+        path = tmp_path / f
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text("\n".join(text) + "\n", encoding="utf-8")
+    for table, cols in spec.LANDING_COLUMNS.items():
+        theirs = landing.read_csv_files(spark, str(tmp_path / table), "standard").select(*cols)
+        mine = jobs.landing_records(spark, small, table).select(*cols)
+        assert mine.count() == theirs.count()
+        assert mine.exceptAll(theirs).count() == 0 and theirs.exceptAll(mine).count() == 0
