@@ -20,6 +20,7 @@ from podium.plans.publish import publish_table
 from podium.sources.topic import Topic
 from podium.streaming import enrichment
 
+# Bio and result rows made up for the test.
 BIO = [
     (1, "Zoë O'Neil-Ray", "Female", "171", "60.5", "UKR"),
     (1, "Zo O'NeilRay", "Female", "171", "60.5", "UKR"),
