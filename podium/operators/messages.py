@@ -134,11 +134,10 @@ def late_records(records: DataFrame) -> DataFrame:
     """Records stamped earlier than some lower offset of the same partition.
 
     The greatest earlier timestamp is a running max in offset order, computed
-    in two levels so one topic partition never becomes one window task.
-    Repeated copies of a record (same partition and offset) count once.
+    in two levels so one topic partition never becomes one window task. A
+    copy of a record carries its timestamp, so it never makes its twin late.
     """
-    base = records.select("topic", "partition", "offset", "timestamp").dropDuplicates(["topic", "partition", "offset"])
-    base = base.withColumn("_us", F.unix_micros("timestamp"))
+    base = records.select("topic", "partition", "offset", F.unix_micros("timestamp").alias("_us"), "timestamp")
     ran = running_before(base, ["topic", "partition"], "offset", "_us", "_max_before", "max")
     late = ran.where(F.col("_max_before") > F.col("_us"))
     return late.select(
