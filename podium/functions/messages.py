@@ -113,6 +113,25 @@ def batch_key(stream_id: str, batch_id: int) -> str:
     return str(uuid.uuid5(_BATCH_KEY_NAMESPACE, f"{stream_id}:{batch_id}"))
 
 
+def batch_key_column(stream_id: str, batch_id: Column | str) -> Column:
+    """:func:`batch_key` computed by Spark for a column of batch ids.
+
+    A name-based UUID is the first 16 bytes of the SHA-1 of the namespace
+    and the name, with the version nibble set to 5 and the variant bits to
+    ``10``; computing it per row keeps the batch-to-key map off the driver.
+    """
+    name = F.concat(F.lit(f"{stream_id}:"), _col(batch_id).cast("string"))
+    digest = F.sha1(F.concat(F.unhex(F.lit(_BATCH_KEY_NAMESPACE.hex)), F.encode(name, "UTF-8")))
+    variant = F.lower(F.hex(F.conv(F.substring(digest, 17, 1), 16, 10).cast("int").bitwiseAND(3).bitwiseOR(8)))
+    return F.concat(
+        F.substring(digest, 1, 8), F.lit("-"),
+        F.substring(digest, 9, 4), F.lit("-5"),
+        F.substring(digest, 14, 3), F.lit("-"),
+        variant, F.substring(digest, 18, 3), F.lit("-"),
+        F.substring(digest, 21, 12),
+    )
+
+
 def random_batch_key(stream_id: str, batch_id: int) -> str:
     """A fresh random UUID per call, for callers who want a new key per attempt."""
     return str(uuid.uuid4())

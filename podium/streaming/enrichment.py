@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from podium import spec
-from podium.functions.messages import batch_key, encode_json, stamp_time
+from podium.functions.messages import batch_key, batch_key_column, encode_json, stamp_time
 from podium.functions.numbers import id_key
 from podium.operators.aggregates import mean_of, measure_sums
 from podium.operators.measures import filter_numeric, filter_required
@@ -238,26 +238,18 @@ def final_versions(table: DataFrame) -> DataFrame:
     )
 
 
-def compare_sinks(
-    topic_records: DataFrame,
-    table_rows: DataFrame,
-    stream_id: str,
-    key_fn: Callable[[str, int], str] = batch_key,
-) -> DataFrame:
+def compare_sinks(topic_records: DataFrame, table_rows: DataFrame, stream_id: str) -> DataFrame:
     """Pair the enriched topic with the enriched table, version by version.
 
     The fan-out writes the topic, then the table, and is not atomic; this
     lists every (micro-batch, group) with what each sink holds. A table row's
-    topic key is derived from its batch id, so the batch-to-key map has one
-    row per micro-batch. Each side is counted per (key, group) before one
+    topic key is derived from its batch id (the default batch keys), computed
+    by Spark row by row. Each side is counted per (key, group) before one
     full outer join; a null medal matches a null medal.
 
     ``status``: ``same`` (both sinks, equal averages), ``differ``,
     ``topic_only`` or ``table_only``.
     """
-    spark = table_rows.sparkSession
-    batch_ids = [r["batch_id"] for r in table_rows.select("batch_id").distinct().collect()]
-    keys = spark.createDataFrame([(int(b), key_fn(stream_id, int(b))) for b in batch_ids], "batch_id long, key string")
     groups = list(spec.GROUP_KEYS)
     topic = (
         decode_enriched(topic_records)
@@ -270,7 +262,7 @@ def compare_sinks(
         )
     )
     table = (
-        table_rows.join(keys, "batch_id")
+        table_rows.withColumn("key", batch_key_column(stream_id, "batch_id"))
         .groupBy("key", "batch_id", *groups)
         .agg(
             F.count(F.lit(1)).alias("table_copies"),

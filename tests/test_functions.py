@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from podium.functions import (
+    batch_key,
     decode_json,
     encode_json,
     encode_json_with_nulls,
@@ -112,3 +113,13 @@ def test_row_keys_are_quoted_uuids_and_distinct(spark):
     rows = keys.select("k", is_quoted_uuid("k").alias("ok"), F.length("k").alias("n")).collect()
     assert all(r.ok and r.n == 38 for r in rows)
     assert len({r.k for r in rows}) == 500
+
+
+def test_batch_key_column_equals_python_keys(spark):
+    from podium.functions.messages import batch_key_column
+
+    stream = "s3a://checkpoints/enrichment"
+    ids = [0, 1, 2, 9, 10, 255, 4096, 10**12]
+    df = spark.createDataFrame([(i,) for i in ids], "b long")
+    got = {r.b: r.k for r in df.select("b", batch_key_column(stream, "b").alias("k")).collect()}
+    assert got == {i: batch_key(stream, i) for i in ids}
