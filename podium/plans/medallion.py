@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +42,17 @@ class StageFailed(RuntimeError):
         self.stage = stage
 
 
+def write_tables(lake: Lake, frames: dict[str, DataFrame], layer: str, run_id: str) -> dict[str, tuple[str, int]]:
+    """Write a stage's tables as concurrent Spark jobs; returns paths and counts.
+
+    The tables of one stage do not depend on each other, so their jobs run
+    side by side and fill each other's idle slots at stage boundaries.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(frames))) as pool:
+        futures = {t: pool.submit(lake.write, df, layer, t, run_id) for t, df in frames.items()}
+        return {t: f.result() for t, f in futures.items()}
+
+
 def bronze_frames(lines: DataFrame, tables: dict[str, Sequence[str]] = spec.LANDING_COLUMNS) -> dict[str, DataFrame]:
     """Bronze DataFrames from a landing line table, one per source table.
 
@@ -62,7 +74,7 @@ def bronze_frames(lines: DataFrame, tables: dict[str, Sequence[str]] = spec.LAND
 
 def build_bronze(lake: Lake, lines: DataFrame, run_id: str) -> dict[str, int]:
     """Write bronze from landing lines; returns each table's row count."""
-    written = {t: lake.write(df, "bronze", t, run_id) for t, df in bronze_frames(lines).items()}
+    written = write_tables(lake, bronze_frames(lines), "bronze", run_id)
     lake.commit("bronze", written, run_id)
     for t, (_, n) in written.items():
         report(f"bronze {t}", lake.read("bronze", t), n)
@@ -89,7 +101,7 @@ def silver_frames(lake: Lake) -> dict[str, DataFrame]:
 
 def build_silver(lake: Lake, run_id: str) -> dict[str, int]:
     """Write silver from bronze; returns each table's row count."""
-    written = {t: lake.write(df, "silver", t, run_id) for t, df in silver_frames(lake).items()}
+    written = write_tables(lake, silver_frames(lake), "silver", run_id)
     lake.commit("silver", written, run_id)
     for t, (_, n) in written.items():
         report(f"silver {t}", lake.read("silver", t), n)
