@@ -222,3 +222,12 @@ def test_frozen_dimension_gives_the_same_means_and_no_dimension_shuffle(spark, t
         assert "Exchange" not in lines[scan - 1]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_scratch_folders_live_under_the_session_checkpoint_location(spark):
+    from podium.sources.lake import scratch_dir
+
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    a, b = scratch_dir(spark, "x"), scratch_dir(spark, "x")
+    assert a != b
+    assert a.startswith(base.rstrip("/") + "/x-") and b.startswith(base.rstrip("/") + "/x-")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from podium import spec
 from podium.plans import jobs
 from podium.sources import landing
+from podium.sources.lake import Lake, new_run_id
 from podium.sources.tables import read_table
 
 
@@ -212,3 +213,28 @@ def test_standard_dialect_equals_spark_multiline_reader(spark, small, tmp_path):
         mine = jobs.landing_records(spark, small, table).select(*cols)
         assert mine.count() == theirs.count()
         assert mine.exceptAll(theirs).count() == 0 and theirs.exceptAll(mine).count() == 0
+
+
+def test_bronze_from_csv_files_equals_bronze_from_lines(spark, small, tmp_path):
+    """Bronze from landing files on storage and from their line table agree
+    where the default dialect's result is settled."""
+    lines = read_table(spark, small, "landing_lines")
+    settled = lines.where(
+        (F.col("line_no") == 1)
+        | (~F.col("line").contains('""') & ~F.col("line").contains("\\")
+           & ((F.length("line") - F.length(F.regexp_replace("line", '"', ""))) % 2 == 0))
+    )
+    landing_root = tmp_path / "landing"
+    for f, text in _files(settled.collect()).items():
+        path = landing_root / f
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text("\n".join(text) + "\n", encoding="utf-8")
+    from_files = Lake(spark, str(tmp_path / "lake_files"))
+    from_lines = Lake(spark, str(tmp_path / "lake_lines"))
+    a = jobs.medallion.build_bronze_from_csv(from_files, str(landing_root), new_run_id())
+    b = jobs.medallion.build_bronze(from_lines, settled, new_run_id())
+    assert a == b
+    for table, cols in spec.LANDING_COLUMNS.items():
+        x = from_files.read("bronze", table).select(*cols)
+        y = from_lines.read("bronze", table).select(*cols)
+        assert x.exceptAll(y).count() == 0 and y.exceptAll(x).count() == 0
