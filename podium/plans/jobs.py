@@ -85,12 +85,17 @@ def run_medallion(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ----------------------------------------------------------- landing profiles
 
 
-def landing_records(spark: SparkSession, tables_dir: str, table: str = spec.BIO_TABLE) -> DataFrame:
-    """Records of one table's landing files parsed as standard CSV."""
+def landing_records(
+    spark: SparkSession, tables_dir: str, table: str = spec.BIO_TABLE, columns: tuple[str, ...] | None = None
+) -> DataFrame:
+    """Records of one table's landing files parsed as standard CSV.
+
+    ``columns`` limits the fields extracted (all of the table's by default).
+    """
     lines = _lines(spark, tables_dir).where(F.col("file").startswith(f"{table}/"))
     head = landing.headers(lines, "standard")
     records = landing.standard_records(lines).where(F.col("record_no") >= 1)
-    cols = spec.LANDING_COLUMNS[table]
+    cols = columns or spec.LANDING_COLUMNS[table]
     return landing.records_to_columns(records, head, cols, "standard", keep=("file", "record_no"))
 
 
@@ -159,23 +164,31 @@ def landing_file_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def id_text_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Result id texts that equal a bio id text only as numbers."""
-    bio_ids = landing_records(spark, tables_dir, spec.BIO_TABLE).select(F.col("athlete_id").alias("bio_id"))
-    bio_ids = bio_ids.where(F.col("bio_id").isNotNull()).distinct()
-    res = (
-        landing_records(spark, tables_dir, spec.RESULTS_TABLE)
-        .where(F.col("athlete_id").isNotNull())
-        .groupBy(F.col("athlete_id").alias("result_id"))
-        .agg(F.count(F.lit(1)).alias("results"))
-    )
+    """Result id texts that equal a bio id text only as numbers.
 
-    def numeric(c):
-        t = F.trim(F.col(c))
-        return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("long"))
-
-    unmatched = res.join(bio_ids, res["result_id"] == bio_ids["bio_id"], "left_anti")
-    r = unmatched.withColumn("value", numeric("result_id")).where(F.col("value").isNotNull())
-    b = bio_ids.withColumn("_bio_value", numeric("bio_id")).where(F.col("_bio_value").isNotNull())
+    Both tables' id texts are gathered in one aggregate (per text: whether a
+    bio holds it and how many results do); its numeric value joins result
+    texts no bio holds to the bio texts of the same value.
+    """
+    bio = landing_records(spark, tables_dir, spec.BIO_TABLE, ("athlete_id",)).select(
+        F.col("athlete_id").alias("text"), F.lit(1).alias("_bio"), F.lit(0).alias("_res")
+    )
+    res = landing_records(spark, tables_dir, spec.RESULTS_TABLE, ("athlete_id",)).select(
+        F.col("athlete_id").alias("text"), F.lit(0).alias("_bio"), F.lit(1).alias("_res")
+    )
+    trimmed = F.trim(F.col("text"))
+    per_text = (
+        bio.unionByName(res)
+        .where(F.col("text").isNotNull())
+        .groupBy("text")
+        .agg(F.max("_bio").alias("_in_bio"), F.sum("_res").cast("long").alias("results"))
+        .withColumn("value", F.when(trimmed.rlike(r"^[+-]?[0-9]+$"), trimmed.try_cast("long")))
+        .where(F.col("value").isNotNull())
+    )
+    r = per_text.where((F.col("_in_bio") == 0) & (F.col("results") > 0)).select(
+        F.col("text").alias("result_id"), "value", "results"
+    )
+    b = per_text.where(F.col("_in_bio") == 1).select(F.col("text").alias("bio_id"), F.col("value").alias("_bio_value"))
     return r.join(b, (r["value"] == b["_bio_value"]) & (r["result_id"] != b["bio_id"])).select(
         "result_id", "bio_id", "value", "results"
     )
