@@ -46,6 +46,9 @@ CASES = [
     (jobs.orphan_messages, q.ORPHAN_MESSAGES_SQL, None),
     (jobs.enrichment_match_counts, q.MATCH_COUNTS_SQL, None),
     (jobs.stream_final_means, q.TABLE_STREAM_MEANS_SQL, ["sport", "medal", "sex", "country_noc", "avg_height", "avg_weight"]),
+    (jobs.run_enrichment, q.TOPIC_STREAM_MEANS_SQL, ["sport", "medal", "sex", "country_noc", "avg_height", "avg_weight"]),
+    (jobs.stream_means_from_tables, q.TABLE_STREAM_MEANS_SQL,
+     ["sport", "medal", "sex", "country_noc", "avg_height", "avg_weight"]),
     (jobs.batch_vs_stream_gaps, q.BATCH_VS_STREAM_SQL, None),
     (jobs.landing_header_check, q.HEADER_CHECK_SQL, None),
     (jobs.build_bronze, q.BRONZE_COUNTS_SQL, None),
@@ -57,3 +60,9 @@ CASES = [
 def test_job_matches_sql(spark, request, table_set, job, sql, columns):
     tables_dir = request.getfixturevalue(table_set)
     assert_same_rows(job(spark, tables_dir), duck(tables_dir), sql, columns)
+
+
+@pytest.mark.parametrize("table_set", ["tiny", "odd"])
+def test_sinks_hold_the_same_versions(spark, request, table_set):
+    rows = jobs.sink_consistency(spark, request.getfixturevalue(table_set)).collect()
+    assert rows and all(r.status == "same" and r.topic_copies == 1 and r.table_copies == 1 for r in rows)
