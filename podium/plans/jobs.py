@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium import spec
+from podium.functions.messages import encode_json
 from podium.functions.numbers import id_key
 from podium.operators import messages as msg
 from podium.operators import profiling
@@ -532,7 +533,7 @@ def stream_final_means(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encode_enriched_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each final stream group encoded as an enriched-topic JSON value."""
     final = stream_final_means(spark, tables_dir)
-    return final.select(*spec.GROUP_KEYS, enrichment.encode_json(*spec.AVERAGE_COLUMNS).alias("value"))
+    return final.select(*spec.GROUP_KEYS, encode_json(*spec.AVERAGE_COLUMNS).alias("value"))
 
 
 def batch_vs_stream_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
