@@ -231,3 +231,17 @@ def test_scratch_folders_live_under_the_session_checkpoint_location(spark):
     a, b = scratch_dir(spark, "x"), scratch_dir(spark, "x")
     assert a != b
     assert a.startswith(base.rstrip("/") + "/x-") and b.startswith(base.rstrip("/") + "/x-")
+
+
+def test_restart_of_a_drained_stream_emits_nothing_old(spark, tiny):
+    work = tempfile.mkdtemp(prefix="drained-")
+    source = Topic("r", path=os.path.join(tiny, "result_messages.parquet"))
+    bio = read_table(spark, tiny, spec.BIO_TABLE)
+    sink = Topic("e", path=os.path.join(work, "topic"))
+    table = enrichment.TableSink("t", path=os.path.join(work, "table"))
+    counts = []
+    for _ in range(2):
+        q = enrichment.run_enrichment(spark, source, bio, sink, table, os.path.join(work, "ck"), available_now=True)
+        q.awaitTermination()
+        counts.append((table.read(spark).count(), read_topic(spark, sink).count()))
+    assert counts[0][0] > 0 and counts[1] == counts[0]
