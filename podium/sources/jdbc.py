@@ -64,6 +64,19 @@ def range_predicates(column: str, lower: int, upper: int, n: int) -> list[str]:
     return preds
 
 
+def jdbc_bounds(spark: SparkSession, conn: JdbcConnection, table: str, column: str) -> tuple[int, int]:
+    """``[lower, upper)`` of a numeric column, answered by the database.
+
+    One aggregate query is pushed to the database; only its single row
+    comes back.
+    """
+    query = f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) bounds"
+    row = spark.read.format("jdbc").options(dbtable=query, **conn.reader_options()).load().first()
+    lo = int(row["lo"]) if row["lo"] is not None else 0
+    hi = int(row["hi"]) + 1 if row["hi"] is not None else lo + 1
+    return lo, hi
+
+
 def scan_jdbc(
     spark: SparkSession,
     conn: JdbcConnection,
@@ -74,10 +87,17 @@ def scan_jdbc(
     num_partitions: int = 1,
     fetchsize: int = 10_000,
 ) -> DataFrame:
-    """Read a database table, in parallel ranges of ``partition_column`` if given."""
+    """Read a database table, in parallel ranges of ``partition_column`` if given.
+
+    Each range is one parallel read; without ``lower`` and ``upper`` the
+    bounds come from :func:`jdbc_bounds`. Null ids and ids outside the
+    bounds still land in the first and last range.
+    """
     opts = {**conn.reader_options(), "fetchsize": str(fetchsize)}
     if partition_column is None or num_partitions <= 1:
         return spark.read.format("jdbc").options(dbtable=table, **opts).load()
+    if lower is None or upper is None:
+        lower, upper = jdbc_bounds(spark, conn, table, partition_column)
     preds = range_predicates(partition_column, lower, upper, num_partitions)
     props = {k: v for k, v in opts.items() if k != "url"}
     return spark.read.jdbc(conn.url, table, predicates=preds, properties=props)
