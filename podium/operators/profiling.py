@@ -140,3 +140,20 @@ def scrub_impact(df: DataFrame, text_cols: Sequence[str], name: str) -> DataFram
         ]
     )
     return totals.select(F.inline(rows))
+
+
+MEDALS = ("Gold", "Silver", "Bronze")
+
+
+def medal_table(results: DataFrame) -> DataFrame:
+    """Medals per edition and country: gold, silver, bronze and total.
+
+    Each (edition, sport, event, country, medal) counts once, so a team's
+    medal counts once however many athletes shared it. Rows without one of
+    the three medals are left out. Planned as two aggregates: distinct
+    medals (partial map-side), then counts per edition and country.
+    """
+    won = results.where(F.col("medal").isin(*MEDALS)).select("edition", "sport", "event", "country_noc", "medal")
+    distinct = won.dropDuplicates()
+    counts = [F.count_if(F.col("medal") == m).alias(m.lower()) for m in MEDALS]
+    return distinct.groupBy("edition", "country_noc").agg(*counts, F.count(F.lit(1)).alias("total"))

@@ -169,6 +169,15 @@ FROM r JOIN b USING (athlete_id, country_noc)
 GROUP BY r.sport, r.medal, b.sex, country_noc
 """
 
+MEDAL_TABLE_SQL = f"""
+WITH m AS (SELECT DISTINCT edition, sport, event, country_noc, medal FROM ({_RESULTS_SILVER})
+           WHERE medal IN ('Gold', 'Silver', 'Bronze'))
+SELECT edition, country_noc, count(*) FILTER (WHERE medal = 'Gold') AS gold,
+       count(*) FILTER (WHERE medal = 'Silver') AS silver, count(*) FILTER (WHERE medal = 'Bronze') AS bronze,
+       count(*) AS total
+FROM m GROUP BY edition, country_noc
+"""
+
 # ------------------------------------------------------------------ topics
 
 def _str_field(name: str) -> str:

@@ -334,6 +334,12 @@ def country_mismatch_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.country_mismatches(_results(spark, tables_dir), _bio(spark, tables_dir))
 
 
+def medal_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold, silver and bronze medals per edition and country from silver results."""
+    _, res = _silver_tables(spark, tables_dir)
+    return profiling.medal_table(res)
+
+
 def scrub_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the scrub changes in each scrubbed column of both tables."""
     bio = profiling.scrub_impact(_bio(spark, tables_dir), spec.BIO_TEXT_COLUMNS, spec.BIO_TABLE)
