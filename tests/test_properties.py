@@ -46,3 +46,38 @@ def test_silver_again_changes_nothing(spark, odd):
         twice = silver_rows(once, cols)
         assert once.count() == twice.count()
         assert once.exceptAll(twice).count() == 0
+
+
+# Field text with the characters that make CSV hard: commas, quotes, line
+# breaks and spaces; generated, so made up for the test.
+field_text = st.text(alphabet=list('ab ,"\n'), max_size=6)
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.lists(field_text, min_size=3, max_size=3), min_size=1, max_size=8))
+def test_standard_records_read_back_what_csv_writes(spark, rows):
+    import csv
+    import io
+
+    from podium.sources import landing
+
+    buf = io.StringIO()
+    writer = csv.writer(buf, lineterminator="\n")
+    writer.writerow(["a", "b", "c"])
+    writer.writerows(rows)
+    text_lines = buf.getvalue().split("\n")[:-1]
+    lines = spark.createDataFrame(
+        [("t/part-0.csv", i + 1, t) for i, t in enumerate(text_lines)], "file string, line_no bigint, line string"
+    )
+    head = landing.headers(lines, "standard")
+    records = landing.standard_records(lines, chunk_lines=2).where("record_no >= 1")
+    got = [
+        (r.a, r.b, r.c)
+        for r in sorted(
+            landing.records_to_columns(records, head, ("a", "b", "c"), "standard", keep=("record_no",)).collect(),
+            key=lambda r: r.record_no,
+        )
+    ]
+    # Three fields always make a non-empty line (",," at least); empty
+    # fields read back as null.
+    assert got == [tuple(v if v != "" else None for v in row) for row in rows]
