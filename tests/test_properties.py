@@ -81,3 +81,53 @@ def test_standard_records_read_back_what_csv_writes(spark, rows):
     # Three fields always make a non-empty line (",," at least); empty
     # fields read back as null.
     assert got == [tuple(v if v != "" else None for v in row) for row in rows]
+
+
+_absent = object()
+_text_field = st.one_of(st.just(_absent), st.none(), st.text(alphabet=list("abcÉ×"), max_size=4))
+_id_field = st.one_of(
+    st.just(_absent), st.none(), st.booleans(), st.integers(-(2**62), 2**62),
+    st.floats(allow_nan=False, allow_infinity=False, width=64), st.text(alphabet=list("0123456789."), max_size=4),
+)
+
+
+@st.composite
+def result_messages(draw):
+    """JSON values of results messages, some truncated; made up for the test."""
+    obj = {}
+    for name, strategy in (("country_noc", _text_field), ("athlete_id", _id_field),
+                           ("sport", _text_field), ("medal", _text_field)):
+        value = draw(strategy)
+        if value is not _absent:
+            obj[draw(st.sampled_from([name, name, name.upper()]))] = value
+    if draw(st.booleans()):
+        obj["edition"] = "1960 Summer Games"
+    text = __import__("json").dumps(obj, ensure_ascii=draw(st.booleans()))
+    cut = draw(st.one_of(st.none(), st.integers(0, max(0, len(text) - 1))))
+    return text if cut is None else text[:cut]
+
+
+def _expected_fields(text):
+    import json
+
+    try:
+        obj = json.loads(text)
+    except ValueError:
+        return (None, None, None, None)
+    if not isinstance(obj, dict):
+        return (None, None, None, None)
+    ident = obj.get("athlete_id")
+    number = float(ident) if isinstance(ident, (int, float)) and not isinstance(ident, bool) else None
+    return (obj.get("country_noc"), number, obj.get("sport"), obj.get("medal"))
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(result_messages(), min_size=1, max_size=25))
+def test_message_decoding_follows_the_rules(spark, texts):
+    from podium.operators.messages import decode_results
+
+    rows = [(b'"k"', t.encode("utf-8"), "athlete_results", 0, i) for i, t in enumerate(texts)]
+    records = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long")
+    got = {r.offset: (r.country_noc, r.athlete_id, r.sport, r.medal) for r in decode_results(records).collect()}
+    for i, t in enumerate(texts):
+        assert got[i] == _expected_fields(t), t
