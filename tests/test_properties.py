@@ -131,3 +131,36 @@ def test_message_decoding_follows_the_rules(spark, texts):
     got = {r.offset: (r.country_noc, r.athlete_id, r.sport, r.medal) for r in decode_results(records).collect()}
     for i, t in enumerate(texts):
         assert got[i] == _expected_fields(t), t
+
+
+def _expected_reason(text):
+    import json
+
+    if text is None or text == "":
+        return "null_value"
+    try:
+        obj = json.loads(text)
+    except ValueError:
+        return "bad_json"
+    if not isinstance(obj, dict):
+        return "bad_json"
+    if obj.get("athlete_id") is None:
+        return "no_athlete_id"
+    ident = obj["athlete_id"]
+    if isinstance(ident, bool) or not isinstance(ident, (int, float)):
+        return "bad_athlete_id"
+    if set(obj) - {"country_noc", "athlete_id", "sport", "medal"}:
+        return "extra_fields"
+    return None
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.one_of(result_messages(), st.just(""), st.none()), min_size=1, max_size=25))
+def test_message_problems_take_the_first_reason(spark, texts):
+    from podium.operators.messages import message_problems
+
+    rows = [(b'"k"', None if t is None else t.encode("utf-8"), "athlete_results", 0, i) for i, t in enumerate(texts)]
+    records = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long")
+    got = {r.offset: r.reason for r in message_problems(records).collect()}
+    for i, t in enumerate(texts):
+        assert got.get(i) == _expected_reason(t), t
