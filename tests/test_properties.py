@@ -164,3 +164,58 @@ def test_message_problems_take_the_first_reason(spark, texts):
     got = {r.offset: r.reason for r in message_problems(records).collect()}
     for i, t in enumerate(texts):
         assert got.get(i) == _expected_reason(t), t
+
+
+@st.composite
+def enriched_values(draw):
+    """Enriched-topic JSON values, some truncated; made up for the test."""
+    import datetime as dt
+    import json
+
+    obj = {}
+    for name in ("sport", "medal", "sex", "country_noc"):
+        value = draw(st.one_of(st.none(), st.text(alphabet=list("abÉ "), max_size=3)))
+        if value is not None:
+            obj[name] = value
+    for name in ("avg_height", "avg_weight"):
+        value = draw(st.one_of(st.none(), st.floats(allow_nan=False, allow_infinity=False, width=64)))
+        if value is not None:
+            obj[name] = value
+    if draw(st.booleans()):
+        at = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc) + dt.timedelta(milliseconds=draw(st.integers(0, 10**9)))
+        obj["timestamp"] = at.isoformat(timespec="milliseconds").replace("+00:00", "Z")
+    text = json.dumps(obj)
+    cut = draw(st.one_of(st.none(), st.integers(0, max(0, len(text) - 1))))
+    return text if cut is None else text[:cut]
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(enriched_values(), min_size=1, max_size=20))
+def test_enriched_decoding_follows_the_rules(spark, texts):
+    import datetime as dt
+    import json
+
+    from podium.operators.messages import decode_enriched
+
+    rows = [(b"k", t.encode("utf-8"), "athlete_enriched", 0, i, dt.datetime(2026, 5, 1)) for i, t in enumerate(texts)]
+    records = spark.createDataFrame(
+        rows, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    )
+    got = {r.offset: r for r in decode_enriched(records).collect()}
+    for i, t in enumerate(texts):
+        try:
+            obj = json.loads(t)
+        except ValueError:
+            obj = None
+        r = got[i]
+        if not isinstance(obj, dict):
+            assert (r.sport, r.avg_height, r.emitted, r.decodable) == (None, None, None, False), t
+            continue
+        assert r.decodable
+        assert (r.sport, r.medal, r.sex, r.country_noc) == tuple(obj.get(k) for k in ("sport", "medal", "sex", "country_noc"))
+        assert (r.avg_height, r.avg_weight) == (obj.get("avg_height"), obj.get("avg_weight"))
+        if "timestamp" in obj:
+            want = dt.datetime.fromisoformat(obj["timestamp"].replace("Z", "+00:00")).replace(tzinfo=None)
+            assert r.emitted == want, t
+        else:
+            assert r.emitted is None
