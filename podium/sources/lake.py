@@ -17,7 +17,9 @@ import datetime as _dt
 import logging
 import tempfile
 import uuid
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,11 +48,14 @@ def scratch_dir(spark: SparkSession, prefix: str = "podium") -> str:
     return f"{base.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists on the storage Spark is configured for."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+def read_if_present(read: Callable[[], DataFrame], empty: Callable[[], DataFrame]) -> DataFrame:
+    """``read()``, or ``empty()`` when the path it reads does not exist yet."""
+    try:
+        return read()
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return empty()
+        raise
 
 
 def new_run_id() -> str:
@@ -100,10 +105,10 @@ class Lake:
 
     def manifest(self) -> DataFrame:
         """Every committed manifest entry; empty when nothing was committed."""
-        folder = f"{self.root}/_manifest"
-        if not path_exists(self.spark, folder):
-            return self.spark.createDataFrame([], MANIFEST_SCHEMA)
-        return self.spark.read.schema(MANIFEST_SCHEMA).json(f"{folder}/*")
+        return read_if_present(
+            lambda: self.spark.read.schema(MANIFEST_SCHEMA).json(f"{self.root}/_manifest/*"),
+            lambda: self.spark.createDataFrame([], MANIFEST_SCHEMA),
+        )
 
     def current(self) -> dict[tuple[str, str], dict]:
         """Latest committed entry per (layer, table). Manifests are tiny.

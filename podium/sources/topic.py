@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.functions.messages import KAFKA_RECORD_SCHEMA
-from podium.sources.lake import path_exists
+from podium.sources.lake import read_if_present
 from podium.sources.tables import stream_glob
 
 
@@ -97,9 +97,10 @@ def stream_topic(
 
 def next_offsets(spark: SparkSession, topic: Topic) -> dict[int, int]:
     """Per partition of a segment folder, the offset the next record gets."""
-    if not topic.is_kafka and not path_exists(spark, topic._segments()):
-        return {}
-    rows = read_topic(spark, topic).groupBy("partition").agg(F.max("offset").alias("last")).collect()
+    records = read_if_present(
+        lambda: read_topic(spark, topic), lambda: spark.createDataFrame([], KAFKA_RECORD_SCHEMA)
+    )
+    rows = records.groupBy("partition").agg(F.max("offset").alias("last")).collect()
     return {r["partition"]: r["last"] + 1 for r in rows}
 
 
