@@ -219,3 +219,38 @@ def test_enriched_decoding_follows_the_rules(spark, texts):
             assert r.emitted == want, t
         else:
             assert r.emitted is None
+
+
+@st.composite
+def message_keys(draw):
+    """Record keys: well-formed quoted UUIDs and damaged ones; made up for the test."""
+    import uuid
+
+    text = f'"{uuid.UUID(int=draw(st.integers(0, 2**128 - 1)))}"'
+    damage = draw(st.sampled_from(["none", "upper", "bare", "cut", "space", "null", "char"]))
+    if damage == "upper":
+        text = text.upper()
+    elif damage == "bare":
+        text = text.strip('"')
+    elif damage == "cut":
+        text = text[: draw(st.integers(0, 37))]
+    elif damage == "space":
+        text = text + " "
+    elif damage == "char":
+        i = draw(st.integers(1, 36))
+        text = text[:i] + draw(st.sampled_from(list("g-Z{"))) + text[i + 1:]
+    return None if damage == "null" else text
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(message_keys(), min_size=1, max_size=30))
+def test_malformed_keys_are_exactly_the_damaged_ones(spark, keys):
+    import re
+
+    from podium.operators.messages import malformed_keys
+
+    well = re.compile(r'"[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}"')
+    rows = [(None if k is None else k.encode(), b"{}", "athlete_results", 0, i) for i, k in enumerate(keys)]
+    records = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long")
+    got = {r.offset for r in malformed_keys(records).collect()}
+    assert got == {i for i, k in enumerate(keys) if k is None or not well.fullmatch(k)}
