@@ -254,3 +254,39 @@ def test_malformed_keys_are_exactly_the_damaged_ones(spark, keys):
     records = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long")
     got = {r.offset for r in malformed_keys(records).collect()}
     assert got == {i for i, k in enumerate(keys) if k is None or not well.fullmatch(k)}
+
+
+@settings(max_examples=25, deadline=None)
+@given(
+    st.lists(
+        st.tuples(
+            st.sampled_from(["Judo", "Golf"]), st.sampled_from([None, "Gold"]), st.integers(0, 3), st.integers(0, 2),
+            st.integers(0, 1), st.floats(150, 200, allow_nan=False),
+        ),
+        min_size=1, max_size=30,
+    )
+)
+def test_latest_version_is_the_brute_force_pick(spark, recs):
+    import datetime as dt
+
+    from podium.operators.messages import latest_versions
+
+    base = dt.datetime(2026, 5, 1)
+    rows = [
+        (0 if i % 2 else 1, i, sport, medal, "F", "ABC", h, None,
+         None if e == 0 else base + dt.timedelta(seconds=e), base + dt.timedelta(seconds=rt), True)
+        for i, (sport, medal, e, rt, _, h) in enumerate(recs)
+    ]
+    schema = ("partition int, offset long, sport string, medal string, sex string, country_noc string, "
+              "avg_height double, avg_weight double, emitted timestamp, record_time timestamp, decodable boolean")
+    got = {(r.sport, r.medal): (r.avg_height, r.versions) for r in latest_versions(spark.createDataFrame(rows, schema)).collect()}
+    want = {}
+    for row in rows:
+        key = (row[2], row[3])
+        order = (row[8] is not None, row[8] or base, row[9], row[0], row[1])
+        best = want.get(key)
+        if best is None or order > best[0]:
+            want[key] = (order, row[6], (best[2] if best else 0) + 1)
+        else:
+            want[key] = (best[0], best[1], best[2] + 1)
+    assert got == {k: (v[1], v[2]) for k, v in want.items()}
