@@ -2,15 +2,61 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.llm import exact_dedup, licenses, line_dedup, pii, sharding
+from podium.llm import (
+    decontamination,
+    exact_dedup,
+    licenses,
+    line_dedup,
+    near_dedup,
+    packing,
+    pii,
+    sharding,
+    toxicity,
+)
 from podium.sources.tables import read_table
 
 SHARDS = 8
 
 
+def tokenizer_path() -> str:
+    """The word tokenizer's file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document that holds a passage of a benchmark item, with the item."""
+    return decontamination.benchmark_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in training sequences of 2,048 tokens."""
+    return packing.pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_path())
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its class of near duplicates."""
+    return near_dedup.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def held_out(doc_id: Column) -> Column:
+    """True for the fifth of the documents whose labels are only used to measure accuracy."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's toxicity score, learned from labelled documents outside the held-out fifth."""
+    docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    model = toxicity.trained_on(docs, labels.where(~held_out(F.col("doc_id"))))
+    return toxicity.score_texts(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
 def shuffled_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's place in eight shuffled shards of equal row counts."""
     text = F.coalesce("text", F.lit(""))
