@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 
@@ -36,6 +37,7 @@ class WordTokenizer:
     """
 
     def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already.
         self.whole = Tokenizer.from_str(definition)
         self.words = Tokenizer.from_str(definition)
         self.words.normalizer = normalizers.Sequence([])
@@ -51,8 +53,8 @@ class WordTokenizer:
             # Latin letters, whose composed and lower-case forms are final.
             if stem.isalpha() and max(stem) < "\u0250":
                 made_of[part] = stem, mark
-        stems = list({stem for stem, _ in made_of.values()} - self.known.keys())
-        other = list((parts | {".", ","}) - made_of.keys() - self.known.keys())
+        stems = [w for w in {stem for stem, _ in made_of.values()} if w not in self.known]
+        other = [w for w in parts | {".", ","} if w not in made_of and w not in self.known]
         for tokenizer, batch in ((self.words, stems), (self.whole, other)):
             for part, made in zip(batch, tokenizer.encode_batch_fast(batch, add_special_tokens=False)):
                 self.known[part] = np.array(made.ids, "<u4").tobytes()
@@ -64,7 +66,7 @@ class WordTokenizer:
         """The ids of each text as little-endian 32-bit numbers."""
         for text in texts:
             parts = text.replace("\n", " ").split(" ")
-            new = set(parts) - self.known.keys()
+            new = {p for p in parts if p not in self.known}
             if new:
                 if len(self.known) > CACHED_WORDS:
                     self.known.clear()
