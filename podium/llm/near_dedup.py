@@ -6,7 +6,8 @@
 2. Candidates are verified by the exact Jaccard similarity of their shingles.
 3. Verified links join texts into classes. In a bucket of texts that share a
    band, each is first compared with one pivot. Pairs in one class by then need
-   no comparison; what remains is compared pair by pair, so no link is lost.
+   no comparison. All others of the bucket are compared, first by how many
+   registers agree and then exactly, so no link is lost to the size of a bucket.
 """
 
 from __future__ import annotations
@@ -25,10 +26,8 @@ WORDS = 5
 SIMILARITY = 0.8
 #: A pair at the least similarity shares none of 24 bands once in 1,500 times.
 BANDS, ROWS = 24, 6
-#: Pivot rounds before all remaining pairs of a bucket are compared.
-PIVOT_ROUNDS = 3
-#: Remaining pairs per text at which pivot rounds end early.
-FEW_PAIRS = 4
+#: Registers that a pair at the least similarity agrees in, all but once in a million times.
+AGREEING = 92
 _UNIT = 2.0**-53
 
 
@@ -72,6 +71,8 @@ def _banded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for a, b in sliced(texts):
             hashes, ends = shingles(texts[a:b], WORDS)
             found = signatures(hashes, ends, BANDS * ROWS).reshape(b - a, BANDS, ROWS)
+            # A register's number and seven bits of what it holds.
+            sketch = (np.arange(BANDS * ROWS) * 128 + (found & np.uint64(127)).astype(np.int64).reshape(b - a, -1)).astype(np.int16)
             keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (b - a, BANDS))
             for r in range(ROWS):
                 keys = mixed(keys * np.uint64(31) + found[:, :, r])
@@ -80,6 +81,7 @@ def _banded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 "id": batch["id"].iloc[a:b].to_numpy(),
                 "digest": batch["digest"].iloc[a:b].to_numpy(),
                 "bands": [row if s else [] for row, s in zip(keys.view(np.int64), some)],
+                "sketch": list(sketch),
             })
 
 
@@ -125,14 +127,25 @@ def connected(links: DataFrame) -> DataFrame:
             return labels
 
 
-def _labelled(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Bucket members with their class so far, in buckets that still hold several classes."""
+def remaining_pairs(members: DataFrame, links: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Pairs that share a bucket and may be similar, but aren't in one class by ``links``.
+
+    In each bucket, the texts outside its largest class are compared with all
+    others, so a bucket of copies that are linked already costs nothing.
+    """
     labels = connected(links)
-    named = members.select("key", "id").join(labels, "id", "left").select(
-        "key", "id", F.coalesce("label", "id").alias("label"))
-    named = settle(named)
-    mixed_keys = named.groupBy("key").agg(F.min("label").alias("lo"), F.max("label").alias("hi")).where("lo < hi")
-    return settle(named.join(settle(mixed_keys.select("key")), "key"))
+    named = settle(members.select("key", "id").join(labels, "id", "left").select(
+        "key", "id", F.coalesce("label", "id").alias("label")))
+    classes = named.groupBy("key", "label").agg(F.count(F.lit(1)).alias("n"))
+    main = settle(classes.groupBy("key").agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.count(F.lit(1)).alias("classes"))
+                  .where("classes > 1").select("key", "main"))
+    open_rows = settle(named.join(main, "key").join(sketches, "id").select("key", "id", "label", "main", "sketch"))
+    outside = open_rows.where("label != main").select("key", F.struct("id", "label", "sketch").alias("x"))
+    every = open_rows.select(F.col("key").alias("other_key"), F.struct("id", "label", "main", "sketch").alias("y"))
+    once = (F.col("y.label") == F.col("y.main")) | (F.col("x.id") < F.col("y.id"))
+    alike = F.size(F.array_intersect("x.sketch", "y.sketch")) >= AGREEING
+    found = outside.join(every, (F.col("key") == F.col("other_key")) & (F.col("x.label") != F.col("y.label")) & once & alike)
+    return found.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -149,7 +162,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     text = F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit(""))
     texts = docs.select(F.col(f"`{id_col}`").cast("bigint").alias("id"), text.alias("text")).where("id IS NOT NULL")
     banded = settle(texts.select("id", F.md5("text").alias("digest"), "text").mapInPandas(
-        _banded, "id bigint, digest string, bands array<bigint>"))
+        _banded, "id bigint, digest string, bands array<bigint>, sketch array<smallint>"))
     same = settle(banded.groupBy("digest").agg(F.min("id").alias("first")))
     copies = banded.select("id", "digest").join(same, "digest").select("id", "first")
 
@@ -163,26 +176,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     pairs = settle(members.where("id != pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct())
     links = settle(verified(pairs, sets, similarity))
-    tried = pairs
-    for turn in range(PIVOT_ROUNDS + 1):
-        left = _labelled(members, links)
-        counts = left.groupBy("key", "label").agg(F.count(F.lit(1)).alias("n")).groupBy("key").agg(
-            ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs"))
-        remaining = counts.agg(F.sum("pairs")).first()[0] or 0
-        last = turn == PIVOT_ROUNDS or remaining <= FEW_PAIRS * wanted.count()
-        if last:
-            other = left.select("key", F.col("id").alias("other"), F.col("label").alias("other_label"))
-            pairs = left.join(other, "key").where("id < other AND label != other_label").select(
-                F.col("id").alias("a"), F.col("other").alias("b"))
-        else:
-            chosen = settle(left.groupBy("key").agg(F.min_by(F.struct("id", "label"), F.xxhash64("id", F.lit(turn))).alias("p")))
-            pairs = left.join(chosen, "key").where("label != p.label").select(
-                F.least("id", "p.id").alias("a"), F.greatest("id", "p.id").alias("b"))
-        pairs = settle(pairs.distinct().join(tried, ["a", "b"], "left_anti"))
-        tried = tried.union(pairs)
-        links = settle(links.union(verified(pairs, sets, similarity)))
-        if last:
-            break
+    sketches = banded.select("id", "sketch").join(wanted, F.col("id") == F.col("member")).select("id", "sketch").dropDuplicates(["id"])
+    rest = settle(remaining_pairs(members, links, settle(sketches)).join(pairs, ["a", "b"], "left_anti"))
+    links = settle(links.union(verified(rest, sets, similarity)))
     labels = connected(links).select(F.col("id").alias("node"), "label")
     classed = copies.join(labels, F.col("first") == F.col("node"), "left").select(
         "id", F.coalesce("label", "first").alias("class_id"))
