@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -18,8 +19,8 @@ from podium.llm.storage import settle
 LENGTH = 2048
 #: The id put after each document.
 SEPARATOR = 0
-#: Words whose ids a task remembers.
-CACHED_WORDS = 400_000
+#: Words whose ids a Python worker remembers, about 250 MB.
+CACHED_WORDS = 1_000_000
 #: Pieces that one task packs after an exchange.
 PIECES_PER_TASK = 200_000
 #: Times that partitions with gaps exchange documents.
@@ -75,6 +76,12 @@ class WordTokenizer:
             yield b"".join([self.known[p] for p in parts])
 
 
+@lru_cache(maxsize=1)
+def _worker_tokenizer(definition: str) -> WordTokenizer:
+    """The tokenizer of this Python worker, with the words that its earlier tasks met."""
+    return WordTokenizer(definition)
+
+
 def token_pieces(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH) -> DataFrame:
     """The documents' pieces: ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32``.
 
@@ -85,7 +92,7 @@ def token_pieces(docs: DataFrame, definition: str, id_col: str = "doc_id", text_
     end = np.array([SEPARATOR], "<u4").tobytes()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = WordTokenizer(shared.value)
+        tokenizer = _worker_tokenizer(shared.value)
         for batch in batches:
             rows = []
             for doc, ids in zip(batch["id"], tokenizer.ids(batch["text"])):
