@@ -108,13 +108,20 @@ def train(texts: list[str], toxic: np.ndarray, seed: int = 7) -> Model:
 
     Labels belong to texts, not words. The first round takes each word as toxic
     as the texts it occurs in; later ones take the most toxic word of each toxic
-    text as toxic and all words of other texts as harmless.
+    text as toxic and all words of other texts as harmless. Every fifth text is
+    kept back to find the logit from which a text counts as toxic.
     """
     rng = np.random.default_rng(seed)
     vectors, softmax = rng.normal(0, 0.1, (BUCKETS, WIDTH)), rng.normal(0, 0.1, (WIDTH, 2))
     toxic = np.asarray(toxic, np.float64)
     if not len(texts) or toxic.min() == toxic.max():
         return Model(np.zeros(BUCKETS, np.float32), 0.0, 4.0 if len(texts) and toxic.max() else -4.0)
+    back = np.arange(len(texts)) % 5 == 4
+    if back.any() and toxic[back].min() < toxic[back].max() and toxic[~back].min() < toxic[~back].max():
+        kept, kept_toxic = [t for t, b in zip(texts, back) if b], toxic[back]
+        texts, toxic = [t for t, b in zip(texts, back) if not b], toxic[~back]
+    else:
+        kept, kept_toxic = texts, toxic
     words = Words(texts)
     text_of = np.repeat(np.arange(len(texts)), np.diff(words.begin))
     _, example, kind = np.unique(words.hashes, return_index=True, return_inverse=True)
@@ -149,8 +156,9 @@ def train(texts: list[str], toxic: np.ndarray, seed: int = 7) -> Model:
         _fitted(ids, count, goal, weight, vectors, softmax)
         by_gram = vectors @ (softmax[:, 1] - softmax[:, 0])
 
+    words = Words(kept)
     worst = words.greatest(words.logits(by_gram))
-    return Model(by_gram.astype(np.float32), *_calibrated(worst[np.isfinite(worst)], toxic[np.isfinite(worst)]))
+    return Model(by_gram.astype(np.float32), *_calibrated(worst[np.isfinite(worst)], kept_toxic[np.isfinite(worst)]))
 
 
 def _calibrated(logits: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
