@@ -26,7 +26,7 @@ BUCKETS, WIDTH = 1 << 17, 8
 TRAINING_TEXTS = 1_200
 #: Words of harmless texts in each round: the most toxic so far, and others.
 HARD_WORDS, OTHER_WORDS = 10_000, 30_000
-ROUNDS, STEPS, RATE = 4, 25, 0.3
+ROUNDS, STEPS, RATE = 3, 25, 0.3
 
 
 class Model(NamedTuple):
@@ -42,6 +42,7 @@ class Words:
 
     def __init__(self, texts: list[str]):
         self.codes, starts = coded(texts)
+        self.lengths = np.diff(starts)
         space = self.codes == 32
         self.first = np.flatnonzero(space[:-1] & ~space[1:]) + 1
         self.last = np.flatnonzero(~space[:-1] & space[1:]) + 1
@@ -61,6 +62,15 @@ class Words:
         order = np.argsort(owners, kind="stable")
         return np.concatenate(found)[order], np.bincount(owners, minlength=len(words))
 
+    def odds(self, toxic: np.ndarray) -> np.ndarray:
+        """How much likelier each n-gram is in toxic texts than in others, as a logarithm."""
+        text_of = np.repeat(np.arange(len(toxic)), self.lengths)
+        both = np.zeros((2, BUCKETS))
+        for buckets in self.buckets.values():
+            seen = np.unique(text_of[: len(buckets)] * BUCKETS + buckets)
+            both += [np.bincount(seen % BUCKETS, w[seen // BUCKETS], BUCKETS) for w in (toxic, 1 - toxic)]
+        return np.log((both[0] + 1) / (toxic.sum() + 2)) - np.log((both[1] + 1) / ((1 - toxic).sum() + 2))
+
     def logits(self, by_gram: np.ndarray) -> np.ndarray:
         """Mean of the words' n-gram logits."""
         total, count = np.zeros(len(self.first)), np.zeros(len(self.first))
@@ -106,9 +116,9 @@ def _fitted(ids: np.ndarray, count: np.ndarray, toxic: np.ndarray, weight: np.nd
 def train(texts: list[str], toxic: np.ndarray, seed: int = 7) -> Model:
     """A model of texts labelled toxic (1) or not (0).
 
-    Labels belong to texts, not words. The first round takes each word as toxic
-    as the texts it occurs in; later ones take the most toxic word of each toxic
-    text as toxic and all words of other texts as harmless. Every fifth text is
+    Labels belong to texts, not words. Each round takes the most toxic word of
+    each toxic text as toxic and all words of other texts as harmless. Before
+    the first, an n-gram is as toxic as the texts it occurs in. Every fifth text is
     kept back to find the logit from which a text counts as toxic.
     """
     rng = np.random.default_rng(seed)
@@ -130,25 +140,16 @@ def train(texts: list[str], toxic: np.ndarray, seed: int = 7) -> Model:
     in_toxic = np.bincount(pairs % len(example), toxic[pairs // len(example)], len(example))
     harmless = np.flatnonzero(in_toxic < in_texts)
 
-    by_gram = np.zeros(BUCKETS)
-    for turn in range(ROUNDS):
-        if turn == 0:
-            chosen = np.flatnonzero(in_texts > 1)
-            chosen = rng.permutation(chosen)[: HARD_WORDS + OTHER_WORDS]
-            goal = in_toxic[chosen] / in_texts[chosen]
-            base = toxic.mean()
-            goal = np.clip((goal - base) / (1 - base), 0, 1) ** 2
-        else:
-            logits = words.logits(by_gram)
-            worst = words.greatest(logits)
-            top = np.flatnonzero((logits == worst[text_of]) & (toxic[text_of] == 1))
-            top = np.unique(kind[top])
-            top = top[in_toxic[top] > 0.8 * in_texts[top]]
-            hard = harmless[np.argsort(-logits[example[harmless]])[:HARD_WORDS]]
-            other = rng.permutation(harmless)[:OTHER_WORDS]
-            safe = np.setdiff1d(np.union1d(hard, other), top)
-            chosen = np.concatenate((top, safe))
-            goal = np.concatenate((np.ones(len(top)), np.zeros(len(safe))))
+    by_gram = words.odds(toxic)
+    for _ in range(ROUNDS):
+        logits = words.logits(by_gram)
+        worst = words.greatest(logits)
+        top = np.unique(kind[(logits == worst[text_of]) & (toxic[text_of] == 1)])
+        top = top[in_toxic[top] > 0.8 * in_texts[top]]
+        hard = harmless[np.argsort(-logits[example[harmless]])[:HARD_WORDS]]
+        safe = np.setdiff1d(np.union1d(hard, rng.permutation(harmless)[:OTHER_WORDS]), top)
+        chosen = np.concatenate((top, safe))
+        goal = np.concatenate((np.ones(len(top)), np.zeros(len(safe))))
         if not len(chosen):
             continue
         weight = np.where(goal > 0.5, 0.5 / max(1, (goal > 0.5).sum()), 0.5 / max(1, (goal <= 0.5).sum()))
