@@ -9,7 +9,6 @@ from podium.functions.messages import (
     encode_json,
     encode_json_with_nulls,
     is_quoted_uuid,
-    random_batch_key,
     row_key,
     stamp_time,
 )
@@ -31,7 +30,6 @@ __all__ = [
     "is_quoted_uuid",
     "lenient_double",
     "lenient_int",
-    "random_batch_key",
     "row_key",
     "scrub_text",
     "stamp_time",

@@ -60,17 +60,34 @@ QUOTED_UUID_PATTERN = '^"' + UUID_PATTERN + '"$'
 ISO_MILLIS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
 
 
+# Standard JSON only: no single quotes, no NaN or Infinity.
+STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def _col(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
 def decode_json(col: Column | str, schema: T.StructType) -> Column:
-    """Parse JSON text against a fixed schema, never failing.
+    """Parse a text that is one JSON object against a fixed schema, never failing.
+
+    Any other text (cut off, followed by more, in single quotes) gives a struct
+    of nulls, empty text or null gives null; names are case-sensitive and extra
+    fields are ignored. A number field takes only JSON numbers, so not ``"NaN"``.
+    """
+    malformed = F.when(F.trim(_col(col)) != "", F.lit("{"))
+    return F.from_json(F.when(is_json_object(col), _col(col)).otherwise(malformed), schema, STRICT_JSON)
 
-    Malformed text gives a struct of nulls, empty text or null gives null;
-    names are case-sensitive and extra fields are ignored.
+
+def is_json_object(col: Column | str) -> Column:
+    """True when the text is exactly one JSON object; null gives false.
+
+    Spark's parser stops after the first value and ignores what follows. Put
+    into an array before a marker, the text must end where the marker begins.
     """
-    return F.from_json(_col(col), schema, {"mode": "PERMISSIVE"})
+    marker = "end of text"
+    items = F.from_json(F.concat(F.lit("["), _col(col), F.lit(f',"{marker}"]')), "array<string>", STRICT_JSON)
+    return F.coalesce((F.size(items) == 2) & (F.get(items, F.lit(1)) == marker) & F.ltrim(_col(col)).startswith("{"), F.lit(False))
 
 
 def encode_json(*cols: Column | str) -> Column:
@@ -132,11 +149,6 @@ def batch_key_column(stream_id: str, batch_id: Column | str) -> Column:
     )
 
 
-def random_batch_key(stream_id: str, batch_id: int) -> str:
-    """A fresh random UUID per call, for callers who want a new key per attempt."""
-    return str(uuid.uuid4())
-
-
 def stamp_time(at=None) -> Column:
     """Processing time: the query's current timestamp, or a fixed instant."""
     if at is None:

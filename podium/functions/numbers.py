@@ -66,11 +66,9 @@ def exact_long(col: Column | str) -> Column:
 
 
 def id_key(df, col: str) -> Column:
-    """The numeric id key of column ``col``: integers as they are, doubles
-    through :func:`exact_long`, text read as a number first."""
-    kind = df.schema[col].dataType.typeName()
-    if kind in ("long", "integer", "short", "byte"):
-        return F.col(col).cast("long")
-    if kind in ("double", "float"):
-        return exact_long(col)
+    """The numeric id key of column ``col``, whatever its type.
+
+    Message ids decode as doubles, which round integers above 2^53. Every id
+    therefore passes through a double, so equal ids meet on both sides.
+    """
     return exact_long(F.col(col).try_cast("double"))

@@ -26,14 +26,6 @@ from pyspark.sql import functions as F
 from podium.functions.numbers import lenient_double
 
 
-def group_means(df: DataFrame, keys: Sequence[str], measures: Sequence[str], prefix: str = "avg_") -> DataFrame:
-    """``avg_<measure>`` per group of ``keys`` over the lenient double readings.
-
-    Each mean skips its own nulls and is null when none remain.
-    """
-    return df.groupBy(*keys).agg(*[F.avg(lenient_double(m)).alias(f"{prefix}{m}") for m in measures])
-
-
 def measure_sums(df: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Per group of ``keys``: ``_sum_<m>`` and ``_cnt_<m>`` of each measure's reading."""
     aggs = []
@@ -81,8 +73,3 @@ def joined_group_means(
         *out_keys,
         *[mean_of(F.col(f"_sum_{m}"), F.col(f"_cnt_{m}")).alias(f"{prefix}{m}") for m in measures],
     )
-
-
-def count_rows(df: DataFrame) -> int:
-    """Row count of a DataFrame (one aggregate job)."""
-    return df.count()

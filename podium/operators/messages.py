@@ -18,17 +18,13 @@ from podium.functions.messages import (
     ENRICHED_VALUE_SCHEMA,
     RESULT_MESSAGE_SCHEMA,
     decode_json,
+    is_json_object,
     is_quoted_uuid,
 )
 from podium.functions.text import decode_utf8
 from podium.operators.prefix import running_before
 
 
-def is_json_object(text: Column) -> Column:
-    """True when the text is one complete JSON object."""
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
-
-
 def decode_results(records: DataFrame) -> DataFrame:
     """Results-topic records as partition, offset, key text and the four fields.
 
@@ -55,7 +51,7 @@ def message_problems(records: DataFrame, fields: Sequence[str] = spec.MESSAGE_FI
     null), ``bad_athlete_id`` (not a JSON number), ``extra_fields``.
     """
     text = decode_utf8("value")
-    keys = F.json_object_keys(text)
+    keys = F.when(is_json_object(text), F.json_object_keys(text))
     id_number = decode_json(text, RESULT_MESSAGE_SCHEMA)["athlete_id"]
     id_present = F.coalesce(F.array_contains(keys, "athlete_id"), F.lit(False)) & F.get_json_object(
         text, "$.athlete_id"
@@ -130,6 +126,27 @@ def partition_offsets(*topics: DataFrame) -> DataFrame:
     )
 
 
+def batch_lags(ranges: DataFrame, records: DataFrame, enriched: DataFrame) -> DataFrame:
+    """Per micro-batch, how long its oldest and newest record waited for its averages.
+
+    ``ranges`` has the offsets that each ``batch_id`` read. They are written
+    out one by one, as many as there are records, so records are found by an
+    equality join.
+    """
+    read = ranges.select("batch_id", "topic", "partition", F.explode(F.sequence("first_offset", "last_offset")).alias("offset"))
+    times = read.join(records.select("topic", "partition", "offset", "timestamp"), ["topic", "partition", "offset"]).groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("_records"), F.min("timestamp").alias("oldest"), F.max("timestamp").alias("newest"))
+    emitted = enriched.groupBy("batch_id").agg(F.max("timestamp").alias("emitted"))
+
+    def lag(since: str) -> Column:
+        return (F.unix_micros("emitted") - F.unix_micros(since)) / F.lit(1_000_000.0)
+
+    every = ranges.select("batch_id").distinct().join(times, "batch_id", "left").join(emitted, "batch_id", "left")
+    return every.select(
+        "batch_id", F.coalesce("_records", F.lit(0)).cast("long").alias("records"), "oldest", "newest", "emitted",
+        lag("oldest").alias("oldest_lag_seconds"), lag("newest").alias("newest_lag_seconds"))
+
+
 def late_records(records: DataFrame) -> DataFrame:
     """Records stamped earlier than some lower offset of the same partition.
 

@@ -82,8 +82,8 @@ def duplicate_counts(df: DataFrame, text_cols: Sequence[str], name: str) -> Data
     per_scrubbed = scrubbed.groupBy(*cols).agg(F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_raw"))
     return per_scrubbed.agg(
         F.lit(name).alias("table"),
-        F.sum("_rows").cast("long").alias("rows"),
-        F.sum("_raw").cast("long").alias("distinct_raw"),
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("rows"),
+        F.coalesce(F.sum("_raw"), F.lit(0)).cast("long").alias("distinct_raw"),
         F.count(F.lit(1)).alias("distinct_scrubbed"),
     )
 

@@ -380,3 +380,15 @@ BRONZE_COUNTS_SQL = f"""
 SELECT {_table_of('file')} AS "table", count(*) AS rows FROM landing_lines
 WHERE line_no > 1 AND line <> '' AND {_table_of('file')} IS NOT NULL GROUP BY 1
 """
+
+BATCH_LAGS_SQL = """
+WITH b AS (SELECT batch_id, min(r.timestamp) oldest, max(r.timestamp) newest, count(r."offset") records
+           FROM enrichment_offsets o LEFT JOIN result_messages r
+             ON r.topic = o.topic AND r.partition = o.partition AND r."offset" BETWEEN o.first_offset AND o.last_offset
+           GROUP BY batch_id),
+     e AS (SELECT batch_id, max(timestamp) emitted FROM athlete_enriched GROUP BY batch_id)
+SELECT b.batch_id, records, oldest, newest, emitted,
+       (epoch_us(emitted) - epoch_us(oldest)) / 1e6 AS oldest_lag_seconds,
+       (epoch_us(emitted) - epoch_us(newest)) / 1e6 AS newest_lag_seconds
+FROM b LEFT JOIN e USING (batch_id)
+"""

@@ -29,10 +29,10 @@ from podium.operators.measures import (
 from podium.plans import medallion
 from podium.plans.publish import decode_published, publish_table
 from podium.sources import landing
-from podium.sources.jdbc import range_counts, scan_by_ranges
+from podium.sources.jdbc import scan_ranges
 from podium.sources.lake import Lake, new_run_id, scratch_dir
 from podium.sources.tables import read_table
-from podium.sources.topic import Topic, read_topic
+from podium.sources.topic import FILES_PER_TRIGGER, Topic, read_topic
 from podium.streaming import enrichment
 
 log = logging.getLogger(__name__)
@@ -76,10 +76,15 @@ def build_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_medallion(spark, tables_dir)
 
 
-def run_medallion(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bronze, silver and gold in one job; returns the gold rows."""
-    lake = Lake(spark, scratch_dir(spark, "lake"))
-    medallion.run_medallion(lake, _lines(spark, tables_dir))
+def run_medallion(spark: SparkSession, tables_dir: str, landing_path: str | None = None, lake_path: str | None = None) -> DataFrame:
+    """Bronze, silver and gold in one job; returns the gold rows.
+
+    ``landing_path`` holds one folder of CSV files per table; without it the
+    ``landing_lines`` table is read. ``lake_path`` is the lake to write; without
+    it a new one is made in the shared scratch location.
+    """
+    lake = Lake(spark, lake_path or scratch_dir(spark, "lake"))
+    medallion.run_medallion(lake, landing_path or _lines(spark, tables_dir))
     return lake.read("gold", spec.GOLD_TABLE)
 
 
@@ -198,27 +203,18 @@ def id_text_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -------------------------------------------------------------- table scans
 
 
-def _scan_in_ranges(df: DataFrame, column: str, partitions: int) -> DataFrame:
-    """The table read once, its rows counted per id range and reported.
-
-    Bounds come from the column's minimum and maximum, which Parquet answers
-    from footer statistics.
-    """
-    bounds = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
-    lo, hi = (bounds["lo"] or 0), (bounds["hi"] or 0) + 1
-    counts = sorted((r["range"], r["rows"]) for r in range_counts(df, column, lo, hi, partitions).collect())
-    print(f"{column} ranges [{lo}, {hi}) in {partitions}: rows per range {counts}")
-    return scan_by_ranges(df, column, lo, hi, partitions)
-
-
-def scan_bio_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole bio table, read as parallel ranges of athlete_id."""
-    return _scan_in_ranges(_bio(spark, tables_dir), "athlete_id", spark.sparkContext.defaultParallelism)
+def scan_bio_table(
+    spark: SparkSession, tables_dir: str, lower: int = 0, upper: int = 100_000, ranges: int = 4
+) -> DataFrame:
+    """The whole bio table, read in parallel ranges of athlete_id."""
+    return scan_ranges(_bio(spark, tables_dir), "athlete_id", lower, upper, ranges)
 
 
-def scan_results_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole results table, read as parallel ranges of athlete_id, null ids included."""
-    return _scan_in_ranges(_results(spark, tables_dir), "athlete_id", spark.sparkContext.defaultParallelism)
+def scan_results_table(
+    spark: SparkSession, tables_dir: str, lower: int = 0, upper: int = 100_000, ranges: int = 4
+) -> DataFrame:
+    """The whole results table, read in parallel ranges of athlete_id, null ids included."""
+    return scan_ranges(_results(spark, tables_dir), "athlete_id", lower, upper, ranges)
 
 
 def preview_bio(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -391,6 +387,12 @@ def late_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return msg.late_records(_result_records(spark, tables_dir))
 
 
+def stream_lag_per_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each micro-batch's oldest and newest record waited for its averages."""
+    ranges, enriched = read_table(spark, tables_dir, "enrichment_offsets"), read_table(spark, tables_dir, "athlete_enriched")
+    return msg.batch_lags(ranges, _result_records(spark, tables_dir), enriched)
+
+
 def read_enriched_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The enriched topic decoded record by record."""
     return msg.decode_enriched(_enriched_records(spark, tables_dir)).drop("decodable")
@@ -507,18 +509,18 @@ def run_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrichment.final_versions(table.read(spark)).drop("batch_id")
 
 
-# Records per topic segment when publishing for a bounded stream run, and
-# segments admitted per micro-batch.
-SEGMENT_RECORDS = 20_000
-SEGMENTS_PER_TRIGGER = 8
-
+def stream_means_from_tables(
+    spark: SparkSession, tables_dir: str, segment_records: int = 20_000, segments_per_trigger: int = FILES_PER_TRIGGER
+) -> DataFrame:
+    """Publish the results table, drain the enrichment stream, return final means.
 
-def stream_means_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish the results table, drain the enrichment stream, return final means."""
+    ``segment_records`` bounds a topic segment and ``segments_per_trigger`` a
+    micro-batch; larger tables want larger ones.
+    """
     work = scratch_dir(spark, "enrichment")
     source = Topic("athlete_results", path=f"{work}/results_topic")
-    publish_table(_results(spark, tables_dir), source, records_per_segment=SEGMENT_RECORDS)
-    table, _ = _drain(spark, source, _bio(spark, tables_dir), files_per_trigger=SEGMENTS_PER_TRIGGER, work=work)
+    publish_table(_results(spark, tables_dir), source, records_per_segment=segment_records)
+    table, _ = _drain(spark, source, _bio(spark, tables_dir), files_per_trigger=segments_per_trigger, work=work)
     return enrichment.final_versions(table.read(spark)).drop("batch_id")
 
 
@@ -527,18 +529,18 @@ def _table_as_messages(results: DataFrame) -> DataFrame:
     return results.select("country_noc", F.col("athlete_id").cast("double").alias("athlete_id"), "sport", "medal")
 
 
-def stream_final_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_final_means(spark: SparkSession, tables_dir: str, at=None) -> DataFrame:
     """Final stream means computed as one batch over the results table.
 
     Equal to draining the stream over the published table, since the means
     do not depend on micro-batch boundaries.
     """
-    return enrichment.running_means(_table_as_messages(_results(spark, tables_dir)), _bio(spark, tables_dir))
+    return enrichment.running_means(_table_as_messages(_results(spark, tables_dir)), _bio(spark, tables_dir), at)
 
 
-def encode_enriched_values(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each final stream group encoded as an enriched-topic JSON value."""
-    final = stream_final_means(spark, tables_dir)
+def encode_enriched_values(spark: SparkSession, tables_dir: str, at=None) -> DataFrame:
+    """Each final stream group encoded as an enriched-topic JSON value, all stamped ``at`` (now by default)."""
+    final = stream_final_means(spark, tables_dir, at)
     return final.select(*spec.GROUP_KEYS, encode_json(*spec.AVERAGE_COLUMNS).alias("value"))
 
 

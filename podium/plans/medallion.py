@@ -19,7 +19,7 @@ import logging
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium import spec
@@ -56,38 +56,48 @@ def write_tables(lake: Lake, frames: dict[str, DataFrame], layer: str, run_id: s
 def bronze_frames(lines: DataFrame, tables: dict[str, Sequence[str]] = spec.LANDING_COLUMNS) -> dict[str, DataFrame]:
     """Bronze DataFrames from a landing line table, one per source table.
 
-    Raises when a table has no landing file, so a missing file can never
-    leave an earlier bronze table in place.
+    Each has its table's columns and every other column that a header names.
+    Raises when a table has no landing file, or a file no header line, so bad
+    input can never leave an earlier bronze table in place.
+
+    Most files of a table share one header, which the plan holds as a constant.
+    Only files with another are looked up, so lines are not shuffled by file.
     """
     head = landing.headers(lines, "default").withColumn("table", landing.table_of_file(F.col("file"), tables))
-    present = {r["table"] for r in head.where(F.col("table").isNotNull()).select("table").distinct().collect()}
-    missing = sorted(set(tables) - present)
+    headless = lines.select("file").distinct().join(head, "file", "left_anti").head(1)
+    if headless:
+        raise ValueError(f"landing file {headless[0]['file']} has no header line")
+    layouts: dict[str, list[list[str]]] = {t: [] for t in tables}
+    for r in head.where("table IS NOT NULL").groupBy("table", "header_names").count().orderBy(F.desc("count"), "header_names").collect():
+        layouts[r["table"]].append(r["header_names"])
+    missing = sorted(t for t, found in layouts.items() if not found)
     if missing:
         raise FileNotFoundError(f"no landing file for {', '.join(missing)}")
     records = landing.default_record_lines(lines)
     out = {}
     for table, cols in tables.items():
+        usual, *others = layouts[table]
+        every = dict.fromkeys([*cols, *(c for names in layouts[table] for c in names if c)])
         mine = records.where(F.col("file").startswith(f"{table}/"))
-        out[table] = landing.records_to_columns(mine, head, tuple(cols), "default", keep=())
+        names = F.array(*(F.lit(c) for c in usual))
+        if others:
+            odd = head.where((F.col("table") == table) & (F.col("header_names") != names)).select("file", "header_names")
+            mine = mine.join(odd, "file", "left").withColumn("header_names", F.coalesce("header_names", names))
+        else:
+            mine = mine.withColumn("header_names", names)
+        out[table] = landing.fields_to_columns(mine, tuple(every), "default", keep=())
     return out
 
 
-def build_bronze(lake: Lake, lines: DataFrame, run_id: str) -> dict[str, int]:
-    """Write bronze from landing lines; returns each table's row count."""
-    written = write_tables(lake, bronze_frames(lines), "bronze", run_id)
-    lake.commit("bronze", written, run_id)
-    for t, (_, n) in written.items():
-        report(f"bronze {t}", lake.read("bronze", t), n)
-    return {t: n for t, (_, n) in written.items()}
+def bronze_from_csv(spark: SparkSession, landing_root: str) -> dict[str, DataFrame]:
+    """Bronze DataFrames from the CSV files under ``<landing_root>/<table>/``."""
+    return {t: landing.read_csv_files(spark, f"{landing_root.rstrip('/')}/{t}") for t in spec.LANDING_COLUMNS}
 
 
-def build_bronze_from_csv(lake: Lake, landing_root: str, run_id: str) -> dict[str, int]:
-    """Write bronze from CSV files under ``<landing_root>/<table>/``."""
-    spark = lake.spark
-    written = {}
-    for table in spec.LANDING_COLUMNS:
-        df = landing.read_csv_files(spark, f"{landing_root.rstrip('/')}/{table}")
-        written[table] = lake.write(df, "bronze", table, run_id)
+def build_bronze(lake: Lake, source: DataFrame | str, run_id: str) -> dict[str, int]:
+    """Write bronze from a landing line table or a folder of CSV files; returns each table's row count."""
+    frames = bronze_from_csv(lake.spark, source) if isinstance(source, str) else bronze_frames(source)
+    written = write_tables(lake, frames, "bronze", run_id)
     lake.commit("bronze", written, run_id)
     for t, (_, n) in written.items():
         report(f"bronze {t}", lake.read("bronze", t), n)
@@ -139,29 +149,34 @@ def build_gold(lake: Lake, run_id: str, at=None) -> dict[str, int]:
 
 def run_medallion(
     lake: Lake,
-    lines: DataFrame,
+    source: DataFrame | str,
     run_id: str | None = None,
     stop_after: str | None = None,
     at=None,
 ) -> dict[str, dict[str, int]]:
     """Run bronze, silver and gold in order as one job.
 
-    Stages already completed under ``run_id`` are skipped, so calling this
-    again with the id of a stopped run resumes it from the first stage not
-    completed. A failed stage raises :class:`StageFailed`; later stages
+    ``source`` is a landing line table, or the folder that holds a folder of
+    CSV files for each table.
+
+    Calling this again with the id of a stopped run resumes it: the first
+    stage whose current tables are not that run's is run again, and so is every
+    stage after it. A failed stage raises :class:`StageFailed`; later stages
     neither run nor write, and committed stages stay. ``stop_after`` ends the
     run after the named stage. Returns the row counts per stage and table.
     """
     run_id = run_id or new_run_id()
     done = lake.completed_layers(run_id)
     counts: dict[str, dict[str, int]] = {}
+    current = True
     for stage in STAGES:
-        if stage in done:
+        current = current and stage in done
+        if current:
             log.info("medallion %s: stage %s already complete", run_id, stage)
         else:
             try:
                 if stage == "bronze":
-                    counts[stage] = build_bronze(lake, lines, run_id)
+                    counts[stage] = build_bronze(lake, source, run_id)
                 elif stage == "silver":
                     counts[stage] = build_silver(lake, run_id)
                 else:

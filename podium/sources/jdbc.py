@@ -4,16 +4,16 @@ A whole-table JDBC read runs in one task. ``range_predicates`` splits a
 numeric column into ``n`` ranges whose predicates cover every row exactly
 once: the first range also takes nulls and everything below the lower bound,
 the last takes everything from its start upwards. The same predicates drive
-``spark.read.jdbc(..., predicates=...)``; for tables already in Spark,
-``range_index`` assigns the same ranges in a single scan.
+``spark.read.jdbc(..., predicates=...)`` and, for tables of files,
+:func:`scan_ranges`.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
@@ -72,8 +72,9 @@ def jdbc_bounds(spark: SparkSession, conn: JdbcConnection, table: str, column: s
     """
     query = f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) bounds"
     row = spark.read.format("jdbc").options(dbtable=query, **conn.reader_options()).load().first()
-    lo = int(row["lo"]) if row["lo"] is not None else 0
-    hi = int(row["hi"]) + 1 if row["hi"] is not None else lo + 1
+    low, high = row  # by position: some databases change the case of names
+    lo = int(low) if low is not None else 0
+    hi = int(high) + 1 if high is not None else lo + 1
     return lo, hi
 
 
@@ -103,40 +104,15 @@ def scan_jdbc(
     return spark.read.jdbc(conn.url, table, predicates=preds, properties=props)
 
 
-def range_index(column: str, lower: int, upper: int, n: int) -> Column:
-    """The 0-based range of ``column`` under :func:`range_predicates`.
+def scan_ranges(df: DataFrame, column: str, lower: int, upper: int, n: int) -> DataFrame:
+    """All rows of ``df``, read as one filtered scan per range of ``column``.
 
-    A row's index is the number of inner boundaries at or below its value;
-    nulls and values below the lower bound fall in range 0, values from the
-    last boundary up in the last range, exactly as the predicates place them.
+    The filters reach the files. Where these are sorted by ``column``, each
+    range reads its own part; otherwise each range reads the whole table, so
+    choose ``n`` accordingly.
     """
-    bounds = range_bounds(lower, upper, n)
-    if not bounds:
-        return F.lit(0)
-    value = F.col(column)
-    edges = F.array(*[F.lit(b).cast("long") for b in bounds])
-    below = F.size(F.filter(edges, lambda b: b <= value))
-    return F.when(value.isNull(), F.lit(0)).otherwise(below)
-
-
-def scan_by_ranges(df: DataFrame, column: str, lower: int, upper: int, n: int, tag: str | None = None) -> DataFrame:
-    """The rows of ``df``, each assigned to one of ``n`` ranges of ``column``.
-
-    A source already distributed by Spark (Parquet files) is read once, split
-    by file blocks; the ranges only label rows, in column ``tag`` when given,
-    for per-range counts or downstream partitioning. Re-reading the source
-    once per range would multiply the scan by ``n``; a database source uses
-    :func:`scan_jdbc`, where each range is one parallel read.
-    """
-    if tag is None:
-        return df
-    return df.withColumn(tag, range_index(column, lower, upper, n))
-
-
-def range_counts(df: DataFrame, column: str, lower: int, upper: int, n: int) -> DataFrame:
-    """Rows per range of ``column``: ``range`` (0-based) and ``rows``."""
-    tagged = scan_by_ranges(df, column, lower, upper, n, tag="range")
-    return tagged.groupBy("range").agg(F.count(F.lit(1)).alias("rows"))
+    parts = [df.where(p) for p in range_predicates(column, lower, upper, n)]
+    return reduce(DataFrame.unionAll, parts)
 
 
 def append_jdbc(df: DataFrame, conn: JdbcConnection, table: str, batch_size: int = 1_000) -> None:

@@ -34,11 +34,11 @@ open runs, as in any CSV reader, to the end of its file.)
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from podium.operators.prefix import running_before
-
 # Lines per chunk of the two-level prefix sums.
 CHUNK_LINES = 1 << 13
 
@@ -55,11 +55,19 @@ DIALECTS = ("default", "standard")
 
 
 def read_csv_files(spark: SparkSession, path: str, dialect: str = "default", **options) -> DataFrame:
-    """Headered CSV files as text columns, with no type inference."""
+    """Headered CSV files as text columns, matched by name.
+
+    Spark reads all files of one scan by the first file's header, so files are
+    grouped by their header line and each group is one scan.
+    """
     reader = spark.read.option("header", "true")
     if dialect == "standard":
         reader = reader.option("multiLine", "true").option("escape", '"')
-    return reader.options(**options).csv(path)
+    first = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("at"))
+    heads = first.groupBy("file").agg(F.min_by("value", "at").alias("header"))
+    groups = heads.groupBy("header").agg(F.collect_list("file").alias("files")).orderBy(F.desc(F.size("files")), "header")
+    scans = [reader.options(**options).csv(sorted(r["files"])) for r in groups.collect()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), scans)
 
 
 def table_of_file(file: Column, tables: dict[str, object]) -> Column:
@@ -87,11 +95,6 @@ def field_value(raw: Column, dialect: str = "default") -> Column:
     return F.when(value != "", value)
 
 
-def _prefix_before(df: DataFrame, value: str, out: str, chunk_lines: int) -> DataFrame:
-    """Add ``out``: the sum of ``value`` over the same file's lower line numbers."""
-    return running_before(df, ["file"], "line_no", value, out, "sum", chunk_lines)
-
-
 def headers(lines: DataFrame, dialect: str = "default") -> DataFrame:
     """One row per file: its header text and column names."""
     head = lines.where(F.col("line_no") == 1).select("file", F.col("line").alias("header"))
@@ -99,28 +102,8 @@ def headers(lines: DataFrame, dialect: str = "default") -> DataFrame:
     return head.withColumn("header_names", names)
 
 
-def default_records(lines: DataFrame) -> DataFrame:
-    """Records of the default dialect: file, record_no, first_line_no, raw.
-
-    Each non-empty line after the header is one record. ``record_no`` counts
-    records after the header in line order; it needs the count of non-empty
-    lines before each line, a two-level prefix sum.
-    """
-    body = lines.where((F.col("line_no") > 1) & (F.col("line") != "")).withColumn("_one", F.lit(1))
-    numbered = _prefix_before(body, "_one", "_before", CHUNK_LINES)
-    return numbered.select(
-        "file",
-        (F.col("_before") + 1).cast("long").alias("record_no"),
-        F.col("line_no").alias("first_line_no"),
-        F.col("line").alias("raw"),
-    )
-
-
 def default_record_lines(lines: DataFrame) -> DataFrame:
-    """Records of the default dialect without numbering: file, line_no, raw.
-
-    Cheaper than :func:`default_records` when only the records matter.
-    """
+    """Records of the default dialect: file, line_no, raw. Each non-empty line after the header is one."""
     return lines.where((F.col("line_no") > 1) & (F.col("line") != "")).select(
         "file", "line_no", F.col("line").alias("raw")
     )
@@ -186,13 +169,20 @@ def records_to_columns(
     dialect: str = "default",
     keep: tuple[str, ...] = ("file",),
 ) -> DataFrame:
-    """Records as text columns named by their file's header.
+    """Records as text columns named by their file's header (``head`` from :func:`headers`)."""
+    return fields_to_columns(records.join(head.select("file", "header_names"), "file"), columns, dialect, keep)
+
+
+def fields_to_columns(
+    records: DataFrame, columns: tuple[str, ...], dialect: str = "default", keep: tuple[str, ...] = ("file",)
+) -> DataFrame:
+    """Records that carry their ``header_names`` as text columns of those names.
 
     Columns absent from a file's header, and fields past the end of a
     record, are null; fields beyond the header are dropped.
     """
     fields = split_fields(F.col("raw"), dialect)
-    joined = records.join(head.select("file", "header_names"), "file").withColumn("_fields", fields)
+    joined = records.withColumn("_fields", fields)
     values = []
     for c in columns:
         idx = F.array_position(F.col("header_names"), F.lit(c))

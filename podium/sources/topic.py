@@ -12,14 +12,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.functions.messages import KAFKA_RECORD_SCHEMA
-from podium.sources.lake import read_if_present
 from podium.sources.tables import stream_glob
 
 
+#: Segments of a folder topic that one micro-batch reads at most, if not told otherwise.
+FILES_PER_TRIGGER = 8
+
+
 @dataclass(frozen=True)
 class Topic:
     """A topic to read or write.
@@ -71,8 +74,9 @@ def stream_topic(
     """The topic as a stream from its earliest offset.
 
     Kafka admits at most ``max_per_trigger`` records per micro-batch; a
-    segment folder admits ``files_per_trigger`` files (segments written with
-    ``records_per_segment`` bound the records per file).
+    segment folder has no offsets to count and admits ``files_per_trigger``
+    files (:data:`FILES_PER_TRIGGER` by default) instead; segments written with ``records_per_segment`` bound the
+    records in each.
     """
     if topic.is_kafka:
         reader = (
@@ -88,69 +92,32 @@ def stream_topic(
         return reader.load()
     path = topic._segments()
     reader = spark.readStream.schema(KAFKA_RECORD_SCHEMA)
-    if files_per_trigger is not None:
-        reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
+    reader = reader.option("maxFilesPerTrigger", str(files_per_trigger or FILES_PER_TRIGGER))
     if path.rstrip("/").endswith(".parquet"):
         path = stream_glob(path)
     return reader.parquet(path)
 
 
-def next_offsets(spark: SparkSession, topic: Topic) -> dict[int, int]:
-    """Per partition of a segment folder, the offset the next record gets."""
-    records = read_if_present(
-        lambda: read_topic(spark, topic), lambda: spark.createDataFrame([], KAFKA_RECORD_SCHEMA)
-    )
-    rows = records.groupBy("partition").agg(F.max("offset").alias("last")).collect()
-    return {r["partition"]: r["last"] + 1 for r in rows}
-
-
-def write_topic(
-    df: DataFrame,
-    topic: Topic,
-    partitions: int | None = None,
-    records_per_segment: int | None = None,
-    start_offsets: dict[int, int] | None = None,
-) -> None:
+def write_topic(df: DataFrame, topic: Topic, partitions: int | None = None, records_per_segment: int | None = None) -> None:
     """Append the ``key`` and ``value`` columns of ``df`` to the topic.
 
-    Kafka assigns partitions and offsets itself. For a segment folder, each
-    Spark partition of the write becomes one topic partition, and offsets
-    continue each partition's log without gaps: a row's offset is the
-    partition's next offset plus its position within its Spark partition,
-    which ``monotonically_increasing_id`` carries in its low bits. Segments
-    hold at most ``records_per_segment`` records each. A writer that tracks
-    its partitions' next offsets passes them as ``start_offsets`` to spare a
-    scan of the topic.
+    A broker assigns partitions and offsets itself. Records appended to a
+    segment folder have neither; they carry the time of the write. Segments
+    hold at most ``records_per_segment`` records each.
     """
     records = df.select("key", "value")
     if topic.is_kafka:
         records.write.format("kafka").options(**topic._kafka()).option("topic", topic.name).save()
         return
-    spark = df.sparkSession
     if partitions is not None:
         records = records.repartition(partitions)
-    base = start_offsets if start_offsets is not None else next_offsets(spark, topic)
-    pid = F.spark_partition_id()
-    position = F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)
-    start = _lookup(base, pid)
     out = records.select(
         F.col("key").cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),
         F.lit(topic.name).alias("topic"),
-        pid.alias("partition"),
-        (start + position).alias("offset"),
         F.current_timestamp().alias("timestamp"),
-        F.lit(0).alias("timestampType"),
     )
     writer = out.write.mode("append")
     if records_per_segment is not None:
         writer = writer.option("maxRecordsPerFile", str(records_per_segment))
     writer.parquet(topic._segments())
-
-
-def _lookup(base: dict[int, int], key: Column) -> Column:
-    """The next offset of partition ``key``; 0 for a partition not seen yet."""
-    expr = F.lit(0).cast("long")
-    for p, nxt in sorted(base.items()):
-        expr = F.when(key == p, F.lit(nxt).cast("long")).otherwise(expr)
-    return expr

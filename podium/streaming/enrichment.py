@@ -43,7 +43,7 @@ from podium.operators.measures import filter_numeric, filter_required
 from podium.operators.messages import decode_enriched, decode_results
 from podium.operators.profiling import filter_counts
 from podium.sources.jdbc import JdbcConnection, append_jdbc
-from podium.sources.topic import Topic, next_offsets, stream_topic, write_topic
+from podium.sources.topic import Topic, stream_topic, write_topic
 
 log = logging.getLogger(__name__)
 
@@ -142,9 +142,7 @@ def enriched_records(batch: DataFrame, key: str) -> DataFrame:
 class FanOut:
     """``foreachBatch`` callback writing each micro-batch to a topic, then a table.
 
-    The batch is persisted so the two writes share one computation. For a
-    segment-folder topic the next offset is tracked here, so appending never
-    rescans the topic. ``on_progress(batch_id, step)`` is called after each
+    The batch is persisted so the two writes share one computation. ``on_progress(batch_id, step)`` is called after each
     step (``topic`` and ``table``) for monitoring.
     """
 
@@ -161,21 +159,12 @@ class FanOut:
         self.stream_id = stream_id
         self.key_fn = key_fn
         self.on_progress = on_progress
-        self._next: dict[int, int] | None = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             records = enriched_records(batch, self.key_fn(self.stream_id, batch_id))
-            if self.topic.is_kafka:
-                write_topic(records, self.topic)
-            else:
-                n = batch.count()
-                log.info("enrichment batch %d: %d group updates", batch_id, n)
-                if self._next is None:
-                    self._next = next_offsets(batch.sparkSession, self.topic)
-                write_topic(records.coalesce(1), self.topic, start_offsets=self._next)
-                self._next = {0: self._next.get(0, 0) + n}
+            write_topic(records, self.topic)
             self._progress(batch_id, "topic")
             self.table.append(batch.withColumn("batch_id", F.lit(batch_id).cast("long")))
             self._progress(batch_id, "table")

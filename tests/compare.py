@@ -14,6 +14,8 @@ TABLES = (
     "result_messages",
     "enriched_messages",
     "landing_lines",
+    "enrichment_offsets",
+    "athlete_enriched",
     "customer",
     "orders",
 )

@@ -99,6 +99,5 @@ def test_golden_stream_changelog(spark):
     ])
     topic_rows = spark.read.parquet(sink.path).collect()
     assert len(topic_rows) == 3
-    assert [r.offset for r in sorted(topic_rows, key=lambda r: r.offset)] == [0, 1, 2]
     keys = {r.key.decode() for r in topic_rows}
     assert len(keys) == 2 and all(len(k) == 36 for k in keys)

@@ -37,6 +37,7 @@ CASES = [
     (jobs.malformed_message_keys, q.MALFORMED_KEYS_SQL, None),
     (jobs.message_decode_failures, q.MESSAGE_PROBLEMS_SQL, None),
     (jobs.repeated_messages, q.REPEATED_RECORDS_SQL, None),
+    (jobs.stream_lag_per_batch, q.BATCH_LAGS_SQL, None),
     (jobs.topic_partition_offsets, q.PARTITION_OFFSETS_SQL, None),
     (jobs.late_messages, q.LATE_RECORDS_SQL, None),
     (jobs.read_enriched_topic, q.DECODED_ENRICHED_SQL, None),

@@ -78,10 +78,6 @@ def test_publish_round_trip(spark, tiny):
     publish_table(results, topic, partitions=3)
     publish_table(results, topic, partitions=3)
     records = read_topic(spark, topic)
-    per_part = records.groupBy("partition").agg(F.count("*").alias("n"), F.min("offset").alias("lo"),
-                                                F.max("offset").alias("hi"), F.countDistinct("offset").alias("d"))
-    for r in per_part.collect():
-        assert r.lo == 0 and r.hi == r.n - 1 and r.d == r.n
     decoded = decode_published(records)
     want = results.select(*spec.MESSAGE_FIELDS)
     assert decoded.select(*spec.MESSAGE_FIELDS).exceptAll(want.unionAll(want)).count() == 0
@@ -245,3 +241,37 @@ def test_restart_of_a_drained_stream_emits_nothing_old(spark, tiny):
         q.awaitTermination()
         counts.append((table.read(spark).count(), read_topic(spark, sink).count()))
     assert counts[0][0] > 0 and counts[1] == counts[0]
+
+
+def test_publishing_to_a_topic_of_many_partitions(spark, tiny, tmp_path):
+    topic = Topic("athlete_results", path=str(tmp_path / "topic"))
+    spark.range(5000).select(F.lit("athlete_results").alias("topic"), F.col("id").cast("int").alias("partition")).coalesce(1).write.parquet(topic.path)
+    results = read_table(spark, tiny, spec.RESULTS_TABLE)
+    publish_table(results, topic)
+    assert read_topic(spark, topic).count() == 5000 + results.count()
+
+
+def test_resume_rebuilds_everything_after_the_first_stale_stage(spark, tmp_path):
+    """Run A stops after silver, run B replaces bronze, and A is resumed. The landing rows are made up."""
+    head = {"athlete_bio": "athlete_id,name,sex,born,height,weight,country,country_noc,description,special_notes",
+            "athlete_event_results": "athlete_id,edition,country_noc,sport,event,athlete,pos,medal"}
+
+    def lines(height):
+        bio, results = "athlete_bio/p.csv", "athlete_event_results/p.csv"
+        rows = [(bio, 1, head["athlete_bio"]), (bio, 2, f"1,Ann,Female,,{height},50,Here,AAA,,"),
+                (results, 1, head["athlete_event_results"]), (results, 2, "1,2000 Summer Games,AAA,Judo,E,Ann,1,Gold")]
+        return spark.createDataFrame(rows, "file string, line_no bigint, line string")
+
+    lake = Lake(spark, str(tmp_path / "lake"))
+    medallion.run_medallion(lake, lines(150), run_id="a", stop_after="silver")
+    medallion.run_medallion(lake, lines(160), run_id="b", stop_after="bronze")
+    medallion.run_medallion(lake, lines(170), run_id="a")
+    gold = lake.read("gold", "avg_stats").collect()
+    assert [(r.sport, r.avg_height, r.avg_weight) for r in gold] == [("Judo", 170.0, 50.0)]
+
+
+def test_ids_above_the_exact_double_range_meet(spark):
+    big = 9007199254740993
+    bio = spark.createDataFrame([(big, "Female", "AAA", "170", "60")], "athlete_id bigint, sex string, country_noc string, height string, weight string")
+    messages = spark.createDataFrame([(float(big), "Judo", None)], "athlete_id double, sport string, medal string")
+    assert [r.avg_height for r in enrichment.running_means(messages, bio).collect()] == [170.0]

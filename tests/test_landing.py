@@ -231,10 +231,44 @@ def test_bronze_from_csv_files_equals_bronze_from_lines(spark, small, tmp_path):
         path.write_text("\n".join(text) + "\n", encoding="utf-8")
     from_files = Lake(spark, str(tmp_path / "lake_files"))
     from_lines = Lake(spark, str(tmp_path / "lake_lines"))
-    a = jobs.medallion.build_bronze_from_csv(from_files, str(landing_root), new_run_id())
+    a = jobs.medallion.build_bronze(from_files, str(landing_root), new_run_id())
     b = jobs.medallion.build_bronze(from_lines, settled, new_run_id())
     assert a == b
     for table, cols in spec.LANDING_COLUMNS.items():
         x = from_files.read("bronze", table).select(*cols)
         y = from_lines.read("bronze", table).select(*cols)
         assert x.exceptAll(y).count() == 0 and y.exceptAll(x).count() == 0
+
+
+BIO_HEAD = "athlete_id,name,sex,born,height,weight,country,country_noc,description,special_notes"
+RESULT_HEAD = "athlete_id,edition,country_noc,sport,event,athlete,pos,medal"
+
+
+def _table(spark, files):
+    rows = [(f, n, line) for f, text in files.items() for n, line in enumerate(text, 1) if line is not None]
+    return spark.createDataFrame(rows, "file string, line_no bigint, line string")
+
+
+def test_bronze_keeps_every_header_column(spark):
+    """Made-up files whose headers add or reorder columns."""
+    frames = jobs.medallion.bronze_frames(_table(spark, {
+        "athlete_bio/a.csv": [BIO_HEAD, "1,Ann"], "athlete_bio/b.csv": [BIO_HEAD, "2,Bo"],
+        "athlete_bio/c.csv": ["coach,weight,height,athlete_id", "Kim,60,170,3"],
+        "athlete_event_results/a.csv": [RESULT_HEAD, "1,G"],
+    }))
+    rows = {r.athlete_id: r for r in frames["athlete_bio"].collect()}
+    assert (rows["3"].coach, rows["3"].height, rows["3"].weight, rows["3"].name) == ("Kim", "170", "60", None)
+    assert rows["1"].name == "Ann" and rows["2"].coach is None
+
+
+def test_bronze_refuses_a_file_without_header(spark):
+    files = {"athlete_bio/a.csv": [BIO_HEAD, "1,Ann"], "athlete_bio/b.csv": [None, "2,Bo"], "athlete_event_results/a.csv": [RESULT_HEAD]}
+    with pytest.raises(ValueError, match="athlete_bio/b.csv"):
+        jobs.medallion.bronze_frames(_table(spark, files))
+
+
+def test_csv_files_are_matched_by_column_name(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("athlete_id,height,weight\n1,170,60\n2,171,61\n")
+    (tmp_path / "b.csv").write_text("athlete_id,weight,height\n3,62,172\n")
+    rows = landing.read_csv_files(spark, str(tmp_path)).collect()
+    assert sorted((r.athlete_id, r.height, r.weight) for r in rows) == [("1", "170", "60"), ("2", "171", "61"), ("3", "172", "62")]

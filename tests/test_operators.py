@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from podium.operators.aggregates import joined_group_means
 from podium.operators.prefix import running_before
-from podium.sources.jdbc import range_counts, range_index, range_predicates
+from podium.sources.jdbc import range_predicates, scan_ranges
 
 
 @pytest.mark.parametrize("lower,upper,n", [(0, 100, 4), (10, 20, 7), (5, 6, 3), (0, 1000, 1), (50, 10, 3)])
@@ -19,12 +19,8 @@ def test_range_predicates_cover_every_row_once(spark, lower, upper, n):
     preds = range_predicates("athlete_id", lower, upper, n)
     hits = [df.where(p).count() for p in preds]
     assert sum(hits) == len(ids)
-    tagged = df.withColumn("r", range_index("athlete_id", lower, upper, n))
-    for i, p in enumerate(preds):
-        assert sorted(map(repr, tagged.where(p).collect())) == sorted(map(repr, tagged.where(f"r = {i}").collect()))
-    assert {r.range: r.rows for r in range_counts(df, "athlete_id", lower, upper, n).collect()} == {
-        i: h for i, h in enumerate(hits) if h
-    }
+    scanned = [r.athlete_id for r in scan_ranges(df, "athlete_id", lower, upper, n).collect()]
+    assert sorted(scanned, key=repr) == sorted(ids, key=repr)
 
 
 def test_running_before_matches_python(spark):

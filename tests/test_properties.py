@@ -290,3 +290,36 @@ def test_latest_version_is_the_brute_force_pick(spark, recs):
         else:
             want[key] = (best[0], best[1], best[2] + 1)
     assert got == {k: (v[1], v[2]) for k, v in want.items()}
+
+
+# Texts that hold a message but are not one JSON object, made up for the test.
+NOT_ONE_OBJECT = [
+    '{"country_noc":"USA","athlete_id":12} x', '{"athlete_id":1}{"athlete_id":2}', '{"athlete_id":1},{"athlete_id":2}',
+    "{'athlete_id':12}", '[{"athlete_id":12}]', '{"athlete_id":12',
+]
+
+
+def test_only_one_whole_json_object_is_a_message(spark):
+    from podium.operators.messages import decode_results, message_problems
+
+    texts = [*NOT_ONE_OBJECT, '{"athlete_id":"NaN"}', ' {"athlete_id":12.0, "sport":"a]b"} ']
+    rows = [(b"k", t.encode(), "athlete_results", 0, i) for i, t in enumerate(texts)]
+    records = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long")
+    ids = {r.offset: r.athlete_id for r in decode_results(records).collect()}
+    assert ids == dict.fromkeys(range(len(texts) - 1)) | {len(texts) - 1: 12.0}
+    reasons = {r.offset: r.reason for r in message_problems(records).collect()}
+    assert reasons == dict.fromkeys(range(len(NOT_ONE_OBJECT)), "bad_json") | {len(NOT_ONE_OBJECT): "bad_athlete_id"}
+
+
+def test_encoded_values_carry_the_given_time(spark, tiny):
+    import datetime as dt
+    import json
+
+    from podium.plans.jobs import encode_enriched_values
+
+    at = dt.datetime(2026, 5, 1, 12, 0, 0, 250_000, tzinfo=dt.timezone.utc)
+    for r in encode_enriched_values(spark, tiny, at).collect():
+        value = json.loads(r.value)
+        assert value.pop("timestamp") == "2026-05-01T12:00:00.250Z" and None not in value.values()
+        assert list(value) == [k for k in ("sport", "medal", "sex", "country_noc", "avg_height", "avg_weight") if k in value]
+        assert ("medal" in value) == (r.medal is not None)
