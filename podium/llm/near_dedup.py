@@ -26,8 +26,8 @@ WORDS = 5
 SIMILARITY = 0.8
 #: A pair at the least similarity shares none of 24 bands once in 1,500 times.
 BANDS, ROWS = 24, 6
-#: Registers that a pair at the least similarity agrees in, all but once in a million times.
-AGREEING = 92
+#: Registers that a pair at the least similarity agrees in, but for once in 1,500 times (as with the bands).
+AGREEING = 100
 _UNIT = 2.0**-53
 
 
@@ -139,12 +139,14 @@ def remaining_pairs(members: DataFrame, links: DataFrame, sketches: DataFrame) -
     classes = named.groupBy("key", "label").agg(F.count(F.lit(1)).alias("n"))
     main = settle(classes.groupBy("key").agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.count(F.lit(1)).alias("classes"))
                   .where("classes > 1").select("key", "main"))
-    open_rows = settle(named.join(main, "key").join(sketches, "id").select("key", "id", "label", "main", "sketch"))
-    outside = open_rows.where("label != main").select("key", F.struct("id", "label", "sketch").alias("x"))
-    every = open_rows.select(F.col("key").alias("other_key"), F.struct("id", "label", "main", "sketch").alias("y"))
+    open_rows = settle(named.join(main, "key").join(sketches, "id").select("key", "id", "label", "main", "sketch", "bands"))
+    outside = open_rows.where("label != main").select("key", F.struct("id", "label", "sketch", "bands").alias("x"))
+    every = open_rows.select(F.col("key").alias("other_key"), F.struct("id", "label", "main", "sketch", "bands").alias("y"))
     once = (F.col("y.label") == F.col("y.main")) | (F.col("x.id") < F.col("y.id"))
     alike = F.size(F.array_intersect("x.sketch", "y.sketch")) >= AGREEING
-    found = outside.join(every, (F.col("key") == F.col("other_key")) & (F.col("x.label") != F.col("y.label")) & once & alike)
+    # A pair that shares several buckets is taken from one of them.
+    here = F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("key")
+    found = outside.join(every, (F.col("key") == F.col("other_key")) & (F.col("x.label") != F.col("y.label")) & once & alike & here)
     return found.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
 
 
@@ -176,7 +178,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     pairs = settle(members.where("id != pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct())
     links = settle(verified(pairs, sets, similarity))
-    sketches = banded.select("id", "sketch").join(wanted, F.col("id") == F.col("member")).select("id", "sketch").dropDuplicates(["id"])
+    sketches = banded.select("id", "sketch", "bands").join(wanted, F.col("id") == F.col("member")).drop("member").dropDuplicates(["id"])
     rest = settle(remaining_pairs(members, links, settle(sketches)).join(pairs, ["a", "b"], "left_anti"))
     links = settle(links.union(verified(rest, sets, similarity)))
     labels = connected(links).select(F.col("id").alias("node"), "label")
