@@ -392,3 +392,35 @@ SELECT b.batch_id, records, oldest, newest, emitted,
        (epoch_us(emitted) - epoch_us(newest)) / 1e6 AS newest_lag_seconds
 FROM b LEFT JOIN e USING (batch_id)
 """
+
+_TEXT = "FILTER (WHERE {0} <> 'None')"
+CAREERS_SQL = f"""
+WITH e AS (SELECT athlete_id, edition, sport, event, bool_or(medal = 'Gold') AS g, bool_or(medal = 'Silver') AS s,
+                  bool_or(medal = 'Bronze') AS b
+           FROM ({_RESULTS_SCRUBBED}) WHERE athlete_id IS NOT NULL GROUP BY ALL),
+     n AS (SELECT athlete_id, list_sort(list(DISTINCT name) FILTER (WHERE name IS NOT NULL)) AS names
+           FROM athlete_bio GROUP BY athlete_id)
+SELECT e.athlete_id, coalesce(any_value(names), []) AS names, count(DISTINCT edition) {_TEXT.format('edition')} AS games,
+       min(TRY_CAST(nullif(regexp_extract(edition, '^[0-9]{{4}}'), '') AS INTEGER)) AS first_year,
+       max(TRY_CAST(nullif(regexp_extract(edition, '^[0-9]{{4}}'), '') AS INTEGER)) AS last_year,
+       coalesce(list_sort(list(DISTINCT sport) {_TEXT.format('sport')}), []) AS sports, count(*) AS events,
+       count(*) FILTER (WHERE g) AS gold, count(*) FILTER (WHERE s) AS silver, count(*) FILTER (WHERE b) AS bronze
+FROM e LEFT JOIN n USING (athlete_id) GROUP BY e.athlete_id
+"""
+
+_SAME_NAME = "nullif(trim(regexp_replace(lower({0}), ' +', ' ', 'g'), ' '), '')"
+RELINKED_RESULTS_SQL = f"""
+WITH n AS (SELECT country_noc, {_SAME_NAME.format('name')} AS same, min(athlete_id) AS id, count(DISTINCT athlete_id) AS ids
+           FROM athlete_bio GROUP BY ALL),
+     r AS (SELECT r.*, n.id, CASE WHEN r.athlete_id IN (SELECT athlete_id FROM athlete_bio) THEN 'id' WHEN n.ids = 1 THEN 'name'
+                                  WHEN n.ids > 1 THEN 'ambiguous' ELSE 'unknown' END AS link
+           FROM athlete_event_results r LEFT JOIN n ON r.country_noc = n.country_noc AND {_SAME_NAME.format('r.athlete')} = n.same)
+SELECT CASE link WHEN 'name' THEN id ELSE athlete_id END AS athlete_id, edition, country_noc, sport, event, athlete, pos, medal,
+       athlete_id AS old_athlete_id, link FROM r
+"""
+
+HOURLY_COUNTS_SQL = f"""
+WITH m AS (SELECT r.*, d.sport, d.medal FROM result_messages r JOIN ({_DECODED_RESULTS}) d USING ("partition", "offset")),
+     f AS (SELECT * FROM m QUALIFY key IS NULL OR row_number() OVER (PARTITION BY key, value ORDER BY "offset", "partition") = 1)
+SELECT date_trunc('hour', timestamp) AS hour, sport, count(*) AS messages, count(medal) AS medals FROM f GROUP BY ALL
+"""

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from podium import spec
 from podium.functions.messages import encode_json
 from podium.functions.numbers import id_key
+from podium.operators import athletes
 from podium.operators import messages as msg
 from podium.operators import profiling
 from podium.operators.cleaning import map_text_columns, silver_rows
@@ -33,7 +34,7 @@ from podium.sources.jdbc import scan_ranges
 from podium.sources.lake import Lake, new_run_id, scratch_dir
 from podium.sources.tables import read_table
 from podium.sources.topic import FILES_PER_TRIGGER, Topic, read_topic
-from podium.streaming import enrichment
+from podium.streaming import enrichment, hourly
 
 log = logging.getLogger(__name__)
 
@@ -336,6 +337,32 @@ def medal_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.medal_table(res)
 
 
+def athlete_careers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One career line per athlete with results."""
+    return athletes.careers(_results(spark, tables_dir), _bio(spark, tables_dir))
+
+
+def relink_orphan_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every result row, unknown athlete ids replaced where name and country tell the athlete."""
+    return athletes.relink(_results(spark, tables_dir), _bio(spark, tables_dir))
+
+
+def refresh_bio_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bio table with the athletes of the landing bio files replaced by what those hold.
+
+    Records of the wrong width or without a whole-number id are written to a
+    table of their own, with their text, and replace nothing.
+    """
+    work = scratch_dir(spark, "refresh")
+    lines = _lines(spark, tables_dir).where(F.col("file").startswith(f"{spec.BIO_TABLE}/"))
+    landing.checked_records(lines, spec.BIO_COLUMNS, "athlete_id").write.parquet(f"{work}/records")
+    records = spark.read.parquet(f"{work}/records")
+    records.where("whole_id IS NULL").select("file", "record_no", "raw").write.parquet(f"{work}/rejected")
+    snapshot = records.where("whole_id IS NOT NULL").withColumn("athlete_id", F.col("whole_id"))
+    athletes.replace_athletes(_bio(spark, tables_dir), snapshot).write.parquet(f"{work}/{spec.BIO_TABLE}")
+    return spark.read.parquet(f"{work}/{spec.BIO_TABLE}")
+
+
 def scrub_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the scrub changes in each scrubbed column of both tables."""
     bio = profiling.scrub_impact(_bio(spark, tables_dir), spec.BIO_TEXT_COLUMNS, spec.BIO_TABLE)
@@ -509,6 +536,14 @@ def run_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrichment.final_versions(table.read(spark)).drop("batch_id")
 
 
+def results_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The recorded results topic streamed to its end; messages and medals per hour and sport."""
+    work = scratch_dir(spark, "hourly")
+    source = Topic("athlete_results", path=f"{tables_dir.rstrip('/')}/result_messages.parquet")
+    hourly.record_results(spark, source, f"{work}/received", f"{work}/checkpoint", available_now=True).awaitTermination()
+    return hourly.hourly_counts(spark.read.parquet(f"{work}/received"))
+
+
 def stream_means_from_tables(
     spark: SparkSession, tables_dir: str, segment_records: int = 20_000, segments_per_trigger: int = FILES_PER_TRIGGER
 ) -> DataFrame:

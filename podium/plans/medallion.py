@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from podium import spec
 from podium.functions.messages import stamp_time
 from podium.operators.aggregates import joined_group_means
-from podium.operators.cleaning import silver_rows
+from podium.operators.cleaning import dedup_rows, map_text_columns, silver_rows
 from podium.sources import landing
 from podium.sources.lake import Lake, new_run_id, report
 
@@ -94,10 +94,14 @@ def bronze_from_csv(spark: SparkSession, landing_root: str) -> dict[str, DataFra
     return {t: landing.read_csv_files(spark, f"{landing_root.rstrip('/')}/{t}") for t in spec.LANDING_COLUMNS}
 
 
+def _write_bronze(lake: Lake, source: DataFrame | str, run_id: str) -> dict[str, tuple[str, int]]:
+    frames = bronze_from_csv(lake.spark, source) if isinstance(source, str) else bronze_frames(source)
+    return write_tables(lake, frames, "bronze", run_id)
+
+
 def build_bronze(lake: Lake, source: DataFrame | str, run_id: str) -> dict[str, int]:
     """Write bronze from a landing line table or a folder of CSV files; returns each table's row count."""
-    frames = bronze_from_csv(lake.spark, source) if isinstance(source, str) else bronze_frames(source)
-    written = write_tables(lake, frames, "bronze", run_id)
+    written = _write_bronze(lake, source, run_id)
     lake.commit("bronze", written, run_id)
     for t, (_, n) in written.items():
         report(f"bronze {t}", lake.read("bronze", t), n)
@@ -189,3 +193,22 @@ def run_medallion(
         if stage == stop_after:
             break
     return counts
+
+
+def add_delivery(lake: Lake, source: DataFrame | str, run_id: str | None = None, at=None) -> None:
+    """Take newly delivered landing files into a lake that holds earlier ones.
+
+    Only the new files are read: their records are added to bronze, their silver
+    rows to those already there, and gold is built anew. Gold then equals that
+    of one run over all files. A delivery taken in again changes no averages, so
+    an interrupted one is simply repeated.
+    """
+    run_id = run_id or new_run_id()
+    bronze = _write_bronze(lake, source, run_id)
+    silver = {}
+    for table, (path, _) in bronze.items():
+        new = map_text_columns(lake.spark.read.parquet(path), spec.TEXT_COLUMNS[table])
+        silver[table] = dedup_rows(lake.read("silver", table).unionByName(new, allowMissingColumns=True))
+    lake.commit("silver", write_tables(lake, silver, "silver", run_id), run_id)
+    lake.commit("bronze", bronze, run_id, append=True)
+    build_gold(lake, run_id, at)

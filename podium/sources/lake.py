@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
-MANIFEST_SCHEMA = "layer string, tbl string, path string, rows bigint, run_id string, committed_at timestamp"
+MANIFEST_SCHEMA = "layer string, tbl string, path string, rows bigint, run_id string, committed_at timestamp, earlier array<string>"
 
 
 def scratch_dir(spark: SparkSession, prefix: str = "podium") -> str:
@@ -87,10 +87,17 @@ class Lake:
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
         return path, int(obs.get["rows"])
 
-    def commit(self, layer: str, tables: dict[str, tuple[str, int]], run_id: str) -> None:
-        """Make the given versions the layer's current tables, all at once."""
+    def commit(self, layer: str, tables: dict[str, tuple[str, int]], run_id: str, append: bool = False) -> None:
+        """Make the given versions the layer's current tables, all at once.
+
+        With ``append`` they are added to the current versions instead.
+        """
         now = _dt.datetime.now(_dt.timezone.utc)
-        rows = [(layer, t, p, n, run_id, now) for t, (p, n) in sorted(tables.items())]
+        rows = []
+        for t, (path, n) in sorted(tables.items()):
+            old = self.current().get((layer, t)) if append else None
+            earlier = [*(old["earlier"] or []), old["path"]] if old else []
+            rows.append((layer, t, path, n + (old["rows"] if old else 0), run_id, now, earlier))
         (
             self.spark.createDataFrame(rows, MANIFEST_SCHEMA)
             .coalesce(1)
@@ -98,9 +105,10 @@ class Lake:
             .json(f"{self.root}/_manifest/{layer}-{run_id}-{uuid.uuid4().hex[:8]}")
         )
         if self._latest is not None:
-            for layer_, t, p, n, run, at in rows:
+            for layer_, t, p, n, run, at, earlier in rows:
                 self._latest[(layer_, t)] = {
                     "layer": layer_, "tbl": t, "path": p, "rows": n, "run_id": run, "committed_at": at,
+                    "earlier": earlier,
                 }
 
     def manifest(self) -> DataFrame:
@@ -138,7 +146,8 @@ class Lake:
         entry = self.current().get((layer, table))
         if entry is None:
             raise FileNotFoundError(f"no committed {layer} table {table} under {self.root}")
-        return self.spark.read.parquet(entry["path"])
+        earlier = entry["earlier"] or []
+        return self.spark.read.option("mergeSchema", bool(earlier)).parquet(*earlier, entry["path"])
 
     def table_rows(self) -> DataFrame:
         """One row per current table: layer, table and rows."""

@@ -190,3 +190,17 @@ def fields_to_columns(
         raw = F.get(F.col("_fields"), (idx - 1).cast("int"))
         values.append(F.when(pos_ok, field_value(raw, dialect)).alias(c))
     return joined.select(*keep, *values)
+
+
+def checked_records(lines: DataFrame, columns: tuple[str, ...], id_column: str) -> DataFrame:
+    """Standard-CSV records as text columns, with ``file``, ``record_no``, ``raw`` and ``whole_id``.
+
+    ``whole_id`` is the id as a 64-bit integer. It is null if the id is none,
+    or if the record has more or fewer fields than its file's header.
+    """
+    records = standard_records(lines).where(F.col("record_no") >= 1).join(
+        headers(lines, "standard").select("file", "header_names"), "file")
+    width = F.size(split_fields(F.col("raw"), "standard")) == F.size("header_names")
+    found = fields_to_columns(records.withColumn("_width", width), columns, "standard", ("file", "record_no", "raw", "_width"))
+    whole = F.col("_width") & F.col(id_column).rlike(r"^ *[+-]?[0-9]+ *\z")
+    return found.withColumn("whole_id", F.when(whole, F.trim(id_column).try_cast("bigint"))).drop("_width")

@@ -31,6 +31,9 @@ CASES = [
     (jobs.country_mismatch_results, q.COUNTRY_MISMATCH_SQL, None),
     (jobs.scrub_impact, q.SCRUB_IMPACT_SQL, None),
     (jobs.medal_table, q.MEDAL_TABLE_SQL, None),
+    (jobs.athlete_careers, q.CAREERS_SQL, None),
+    (jobs.relink_orphan_results, q.RELINKED_RESULTS_SQL, None),
+    (jobs.results_per_hour, q.HOURLY_COUNTS_SQL, None),
     (jobs.silver_join, q.SILVER_JOIN_SQL, None),
     (jobs.gold_from_tables, q.GOLD_MEANS_SQL, ["sport", "medal", "sex", "country_noc", "avg_height", "avg_weight"]),
     (jobs.decode_result_messages, q.DECODED_RESULTS_SQL, None),
