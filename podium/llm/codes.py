@@ -14,13 +14,14 @@ _P = np.uint64(0x9E3779B97F4A7C15)
 def mixed(x: np.ndarray) -> np.ndarray:
     """Each 64-bit number scrambled (the finaliser of the SplitMix64 generator)."""
     x = x ^ (x >> np.uint64(30))
-    x = x * np.uint64(0xBF58476D1CE4E5B9)
-    x = x ^ (x >> np.uint64(27))
-    x = x * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
+    x *= np.uint64(0xBF58476D1CE4E5B9)
+    x ^= x >> np.uint64(27)
+    x *= np.uint64(0x94D049BB133111EB)
+    x ^= x >> np.uint64(31)
+    return x
 
 
-def sliced(texts: list[str], most: int = 4_000_000) -> Iterator[tuple[int, int]]:
+def sliced(texts: list[str], most: int = 1_000_000) -> Iterator[tuple[int, int]]:
     """Ranges of ``texts`` of about ``most`` characters each; a longer text stands alone."""
     start, held = 0, 0
     for i, text in enumerate(texts):
@@ -78,12 +79,13 @@ def word_hashes(codes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.n
     last = np.flatnonzero(~space[:-1] & space[1:]) + 1
     if not len(first):
         return np.zeros(0, np.uint64), np.zeros(len(starts), np.int64)
-    inside = np.arange(len(codes), dtype=np.int64)
     lengths = last - first
-    at = inside[: int(lengths.sum())] - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    letters = codes[~space].astype(np.uint64) + np.uint64(1)
-    powers = _P ** np.arange(int(lengths.max()), dtype=np.uint64)
-    summed = np.add.reduceat(letters * powers[at], np.cumsum(lengths) - lengths)
+    begin = np.cumsum(lengths) - lengths
+    at = np.arange(lengths.sum(), dtype=np.int32)
+    at -= np.repeat(begin.astype(np.int32), lengths)
+    weighted = (_P ** np.arange(int(lengths.max()), dtype=np.uint64))[at]
+    weighted *= codes[~space] + np.uint8(1)  # No byte of UTF-8 is 255.
+    summed = np.add.reduceat(weighted, begin)
     return mixed(summed + lengths.astype(np.uint64)), np.searchsorted(first, starts)
 
 

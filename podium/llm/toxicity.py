@@ -64,11 +64,11 @@ class Words:
 
     def odds(self, toxic: np.ndarray) -> np.ndarray:
         """How much likelier each n-gram is in toxic texts than in others, as a logarithm."""
-        text_of = np.repeat(np.arange(len(toxic)), self.lengths)
+        ends = np.concatenate(([0], np.cumsum(self.lengths)))
         both = np.zeros((2, BUCKETS))
         for buckets in self.buckets.values():
-            seen = np.unique(text_of[: len(buckets)] * BUCKETS + buckets)
-            both += [np.bincount(seen % BUCKETS, w[seen // BUCKETS], BUCKETS) for w in (toxic, 1 - toxic)]
+            for text, label in enumerate(toxic):
+                both[0 if label else 1, np.unique(buckets[ends[text] : ends[text + 1]])] += 1
         return np.log((both[0] + 1) / (toxic.sum() + 2)) - np.log((both[1] + 1) / ((1 - toxic).sum() + 2))
 
     def logits(self, by_gram: np.ndarray) -> np.ndarray:
@@ -99,12 +99,14 @@ def _fitted(ids: np.ndarray, count: np.ndarray, toxic: np.ndarray, weight: np.nd
     seen, seen_softmax = np.full((len(used), WIDTH), 1e-8), np.full(softmax.shape, 1e-8)
     local = vectors[used]
     for _ in range(STEPS):
-        means = np.add.reduceat(local[ids] * share[:, None], starts, axis=0)
+        by_gram = local[ids]
+        by_gram *= share[:, None]
+        means = np.add.reduceat(by_gram, starts, axis=0)
         scores = means @ softmax
         scores = np.exp(scores - scores.max(axis=1, keepdims=True))
         error = (scores / scores.sum(axis=1, keepdims=True) - target) * weight[:, None]
-        by_word = np.repeat(error @ softmax.T, count, axis=0) * share[:, None]
-        slope = np.stack([np.bincount(ids, by_word[:, d], len(used)) for d in range(WIDTH)], axis=1)
+        by_gram = np.repeat((error @ softmax.T) / count[:, None], count, axis=0)
+        slope = np.stack([np.bincount(ids, by_gram[:, d], len(used)) for d in range(WIDTH)], axis=1)
         slope_softmax = means.T @ error
         seen += slope**2
         seen_softmax += slope_softmax**2
