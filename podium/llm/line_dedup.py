@@ -1,4 +1,4 @@
-"""Dropping boilerplate lines: those that a large share of a site's pages hold."""
+"""Dropping boilerplate lines: those that many of a site's pages hold."""
 
 from __future__ import annotations
 
@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from podium.llm.storage import settle
 
-#: A line on more than this share of its site's pages is boilerplate.
-RATIO = 0.08
+#: A line on more than this share of its site's pages is boilerplate. Headers and
+#: footers of one section or language often stand on only 1 to 5 % of the pages;
+#: ordinary one-word lines, the most repeated text, stand on 0.5 % at most.
+RATIO = 0.01
 #: Pages that must hold a line before its share counts, so that small sites keep their text.
 MIN_PAGES = 10
 #: Boilerplate lines, over all sites, that are still sent to every executor.

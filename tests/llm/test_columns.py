@@ -55,6 +55,15 @@ def test_only_common_lines_of_a_site_go(spark):
     assert line_dedup.drop_boilerplate(docs.limit(0)).count() == 0
 
 
+def test_a_footer_of_one_section_goes(spark):
+    # The footer is on 3 % of the pages, the ordinary line on 0.5 %.
+    ends = ["section footer"] * 60 + ["Yes."] * 10 + [None] * 1930
+    rows = [(i, f"own line {i}" + (f"\n{end}" if end else ""), "a") for i, end in enumerate(ends)]
+    got = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(spark.createDataFrame(rows, DOCS)).collect()}
+    assert all(got[i] == f"own line {i}" for i in range(60))
+    assert all(got[i] == f"own line {i}\nYes." for i in range(60, 70))
+
+
 def base_places(text: str):
     lowered = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "")
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
