@@ -1,6 +1,7 @@
 """Finding passages of benchmark items in documents, allowing a few edits.
 
-Every item is cut into overlapping windows. By the q-gram lemma, a stretch of
+Every item is cut into overlapping windows, one of them from each word on, so
+that a passage of 13 words is found wherever it starts. By the q-gram lemma, a stretch of
 text within k edits of a window of length L shares at least L - q + 1 - k q of
 its character q-grams, and on diagonals (position in the text less position in
 the window) that differ by k at most. Shared q-grams are counted in bands of
@@ -23,6 +24,11 @@ from podium.llm.codes import coded, grams, sliced
 WINDOW, STRIDE = 80, 40
 #: Edits allowed in a window, and the length of the q-grams counted.
 EDITS, Q = 4, 12
+#: Every run of so many words is a window too (its first WINDOW bytes, if it is longer).
+WORDS = 13
+#: Q-grams that a full window shares with any text within EDITS of it. Shorter
+#: runs of words are allowed fewer edits, so that they share as many if they can.
+SHARED = WINDOW - Q + 1 - EDITS * Q
 #: Diagonals from one band to the next; a band spans twice as many.
 BAND = 16
 #: Characters of benchmark text compared with all documents at a time.
@@ -30,49 +36,71 @@ BLOCK_CHARS = 16_000_000
 RESULT = "doc_id bigint, item_id bigint, windows int, edits int, first_char bigint, last_char bigint"
 
 
+def _ranges(low: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The numbers from each ``low`` on, ``count`` of them, one range after the other."""
+    return np.arange(count.sum()) + np.repeat(low - (np.cumsum(count) - count), count)
+
+
 class WindowIndex:
-    """The q-grams of all windows of some benchmark items."""
+    """The windows of some benchmark items, and where each q-gram stands in the items."""
 
     def __init__(self, items: list[tuple[int, str]]):
         codes, ends = coded([text for _, text in items])
-        spans = []
+        none = np.zeros(0, np.int64)
+        owner, start, size, edits = [none], [none], [none], [none]
         for i, (item, _) in enumerate(items):
             a, b = int(ends[i]) + 1, int(ends[i + 1]) - 1
             if b <= a:
                 continue
-            size = min(WINDOW, b - a)
-            spans += [(item, s, size) for s in sorted({*range(a, b - size + 1, STRIDE), b - size})]
-        self.item = np.array([s[0] for s in spans], np.int64)
-        self.size = np.array([s[2] for s in spans], np.int64)
-        self.codes = np.zeros((len(spans), WINDOW), np.uint8)
-        hashes, window, place = [], [], []
-        for w, (_, start, size) in enumerate(spans):
-            self.codes[w, :size] = codes[start : start + size]
-            found = grams(codes[start : start + size], min(Q, size))
-            if size >= Q:
-                hashes.append(found)
-                window.append(np.full(len(found), w))
-                place.append(np.arange(len(found)))
-        #: Fewer edits are allowed in a window too short for the bound to tell.
-        self.edits = np.minimum(EDITS, np.maximum(0, (self.size - Q) // Q))
+            whole = min(WINDOW, b - a)
+            even = np.array(sorted({*range(a, b - whole + 1, STRIDE), b - whole}))
+            first = a + np.flatnonzero(codes[a - 1 : b - 1] == 32)
+            last = np.append(first[1:] - 1, b)[WORDS - 1 :]
+            runs = np.minimum(WINDOW, last - first[: len(last)])
+            start += [even, first[: len(last)]]
+            size += [np.full(len(even), whole), runs]
+            # Fewer edits are allowed in a window too short for the bound to tell.
+            edits += [np.full(len(even), min(EDITS, max(0, (whole - Q) // Q))), np.clip((runs - Q + 1 - SHARED) // Q, 0, EDITS)]
+            owner.append(np.full(len(even) + len(last), item, np.int64))
+        starts, sizes = np.concatenate(start), np.concatenate(size)
+        _, kept = np.unique(starts * (WINDOW + 1) + sizes, return_index=True)
+        self.start, self.size = starts[kept], sizes[kept]
+        self.item, self.edits = np.concatenate(owner)[kept], np.concatenate(edits)[kept]
         self.least = np.maximum(1, self.size - Q + 1 - self.edits * Q)
-        joined = np.concatenate(hashes) if hashes else np.zeros(0, np.uint64)
-        order = np.argsort(joined, kind="stable")
-        self.hashes = joined[order]
-        self.window = np.concatenate(window)[order] if hashes else np.zeros(0, np.int64)
-        self.place = np.concatenate(place)[order] if hashes else np.zeros(0, np.int64)
+        self.codes = np.concatenate((codes, np.zeros(WINDOW, np.uint8)))
+        hashes = grams(codes, Q)
+        self.place = np.argsort(hashes, kind="stable")
+        self.hashes = hashes[self.place]
         self.maybe = np.zeros(1 << 22, bool)
         self.maybe[(self.hashes >> np.uint64(42)).astype(np.int64)] = True
 
-    def candidates(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Windows, and the first diagonals of their bands, with enough shared q-grams."""
+    def shared(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places in the text and in the items of q-grams that both have, if enough lie on near diagonals."""
         hashes = grams(codes, Q)
         at = np.flatnonzero(self.maybe[(hashes >> np.uint64(42)).astype(np.int64)])
         low = np.searchsorted(self.hashes, hashes[at], "left")
         count = np.searchsorted(self.hashes, hashes[at], "right") - low
-        entry = np.arange(count.sum()) + np.repeat(low - (np.cumsum(count) - count), count)
-        window = self.window[entry]
-        band = (np.repeat(at, count) - self.place[entry] + WINDOW) // BAND
+        place = self.place[_ranges(low, count)]
+        at = np.repeat(at, count)
+        band = (at - place + len(self.codes)) // BAND
+        bands, number, size = np.unique(band, return_inverse=True, return_counts=True)
+        near = np.zeros((2, len(bands)), np.int64)
+        next_to = np.diff(bands) == 1
+        near[0, 1:][next_to] = size[:-1][next_to]
+        near[1, :-1][next_to] = size[1:][next_to]
+        enough = (size + near.max(axis=0) >= self.least.min(initial=WINDOW))[number]
+        return at[enough], place[enough]
+
+    def candidates(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Windows, and the first diagonals of their bands, with enough shared q-grams."""
+        at, place = self.shared(codes)
+        low = np.searchsorted(self.start, place - WINDOW + Q, "left")
+        count = np.searchsorted(self.start, place, "right") - low
+        window = _ranges(low, count)
+        offset = np.repeat(place, count) - self.start[window]
+        inside = offset + Q <= self.size[window]
+        window = window[inside]
+        band = (np.repeat(at, count)[inside] - offset[inside] + WINDOW) // BAND
         span = len(codes) // BAND + 16
         keys = np.concatenate((window * span + band, window * span + band - 1))
         keys, shared = np.unique(keys[keys >= 0], return_counts=True)
@@ -90,7 +118,7 @@ class WindowIndex:
         result = cost.copy()
         for i in range(WINDOW):
             text = padded[start[:, None] + lanes + i]
-            match = cost + (text != self.codes[window, i][:, None])
+            match = cost + (text != self.codes[self.start[window] + i][:, None])
             skip = np.concatenate((cost[:, 1:], np.full((len(window), 1), far)), axis=1) + 1
             cost = np.minimum(match, skip)
             cost = np.minimum.accumulate(cost - lanes, axis=1) + lanes
@@ -120,6 +148,9 @@ def _leaks(index: WindowIndex, ids: np.ndarray, texts: list[str]) -> pd.DataFram
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document and benchmark item of which the document holds a passage.
 
+    A passage is any 13 words of the item in a row, the whole of a shorter item, or
+    one of its windows with a few edits.
+
     Columns: ``doc_id``, ``item_id``, ``windows`` (how many of the item's
     windows were found), ``edits`` (fewest in a window), ``first_char`` and
     ``last_char`` (where they lie in the normalised text). Texts are compared in

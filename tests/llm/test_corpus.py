@@ -63,6 +63,19 @@ def test_passages_are_found_despite_edits(spark):
     assert decontamination.benchmark_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_passages_of_13_words_are_found_wherever_they_start(spark):
+    rng = random.Random(8)
+    short = " ".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=40))
+    long = " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=14)) for _ in range(40))
+    items = [" ".join(prose(rng, 40)), " ".join(prose(rng, 40)), short, long]
+    cut = [(i, item.split()[at : at + 13]) for i, item in enumerate(items) for at in range(28)]
+    texts = [" ".join([*prose(rng, 50), *passage, *prose(rng, 50)]) for _, passage in cut]
+    docs = spark.createDataFrame([*enumerate(texts), (999, " ".join(prose(rng, 500)))], DOCS)
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    got = {(r.doc_id, r.item_id) for r in decontamination.benchmark_leaks(docs, benchmark).collect()}
+    assert got == {(doc, i) for doc, (i, _) in enumerate(cut)}
+
+
 def test_packing_round_trip(spark):
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR is not set")
