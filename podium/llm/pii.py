@@ -158,7 +158,7 @@ class Format(NamedTuple):
 
 FORMATS = (
     Format("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", email),
-    Format("secret", r"""(?:password|passwd|token|secret|api_key)\s*[=:]\s*["']?[A-Za-z0-9_\-]{8,}""", secret),
+    Format("secret", r"""(?i:password|passwd|token|secret|api_key)\s*[=:]\s*["']?[A-Za-z0-9_\-]{8,}""", secret),
     Format("card", r"(?<![0-9])[0-9](?:[ -]?[0-9]){15}(?![0-9])", card),
     Format("phone", r"(?<![0-9])(?:\+?1[-. ]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[-. ])[0-9]{3}[-. ][0-9]{4}(?![0-9])", phone),
     Format("ip", r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\.?[0-9])", address),

@@ -127,6 +127,17 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert got[90].text is None and got[91].text == "" and got[92].n_private == len(values)
 
 
+def test_secrets_with_upper_case_names_are_replaced(spark):
+    # Invented credentials.
+    lines = ['TOKEN = "9F3A77C0D1E2"', "API_KEY=ab12CD34ef56", "PASSWORD: hunter2hunter2", "Secret=0123456789ab"]
+    rows = [(i, f"export {x}\n", None) for i, x in enumerate(lines)]
+    got = {r.doc_id: r for r in pii.pseudonymise(spark.createDataFrame(rows, DOCS), key=5).collect()}
+    for i, line in enumerate(lines):
+        name = re.match(r"\w+\W+", line)[0]
+        assert got[i].n_private == 1 and got[i].text.startswith(f"export {name}")
+        assert line[len(name) :] not in got[i].text and len(got[i].text) == len(rows[i][1])
+
+
 def test_pseudonyms_of_one_format_stay_different(spark):
     rows = [(i, f"10.0.{i // 250}.{i % 250}", None) for i in range(500)]
     got = Counter(r.text for r in pii.pseudonymise(spark.createDataFrame(rows, DOCS), key=3).collect())
