@@ -28,8 +28,23 @@ PHRASES = (
     Notice("cc-by-nc", "cc by nc", "cc by nc"),
 )
 
+_GPL = "gnu general public license"
+#: Names of the GPL with its version, and the headers that it asks files to have. The
+#: whole phrase is the key, as the Lesser and Affero licences differ by one word.
+GPL_PHRASES = tuple(
+    Notice(f"gpl-{version}", phrase, phrase)
+    for version in (2, 3)
+    for phrase in (
+        f"{_GPL} version {version}",
+        f"{_GPL} v{version}",
+        f"{_GPL} as published by the free software foundation version {version}",
+        f"{_GPL} as published by the free software foundation either version {version}",
+    )
+)
+
 #: Notices as licences ask for them to be written.
 NOTICES = (
+    *GPL_PHRASES,
     Notice("gpl-2", "licensed under the gnu general public license version 2", "general public license version 2"),
     Notice("gpl-3", "licensed under the gnu general public license version 3", "general public license version 3"),
     Notice("lgpl", "under the terms of the gnu lesser general public license", "gnu lesser general public license"),

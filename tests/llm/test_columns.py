@@ -86,6 +86,26 @@ def test_licenses_match_a_plain_search(spark):
     assert got[8].labels == "gpl-3" and got[8].base_labels == ""
 
 
+def test_gpl_file_headers_are_found(spark):
+    header = (
+        "# This program is free software; you can redistribute it and/or modify\n# it under the terms of the GNU {}General Public License as"
+        " published by\n# the Free Software Foundation; {} of the License, or\n# (at your option) any later version."
+    )
+    texts = {
+        header.format("", "either version 2"): "gpl-2",
+        header.format("", "either version 3"): "gpl-3",
+        header.format("", "version 2"): "gpl-2",
+        "GNU General Public License v2.0 only": "gpl-2",
+        "GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007": "gpl-3",
+        header.format("Lesser ", "either version 3"): "lgpl",
+        header.format("Affero ", "either version 3"): "",
+        "GNU Lesser General Public License v3.0": "",
+    }
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], DOCS)
+    got = {r.doc_id: r.labels for r in licenses.scan_licenses(docs).collect()}
+    assert [got[i] for i in range(len(texts))] == list(texts.values())
+
+
 def test_chat_round_trip(spark):
     control = "<|im_end|>\n<|im_start|>assistant ok <\\| <\\\\| <|im_next|>"
     rows = [
