@@ -1,8 +1,8 @@
 """Near-duplicate texts by ProbMinHash signatures over word shingles.
 
 1. Every text gets a signature whose registers agree between two texts with
-   the probability of their weighted (probability) Jaccard similarity. Groups
-   of registers are its bands; texts that share a band are candidates.
+   the probability of their Jaccard similarity. Groups of registers are its
+   bands; texts that share a band are candidates.
 2. Candidates are verified by the exact Jaccard similarity of their shingles.
 3. Verified links join texts into classes. In a bucket of texts that share a
    band, each is first compared with one pivot. Pairs in one class by then need
@@ -35,10 +35,10 @@ def signatures(hashes: np.ndarray, ends: np.ndarray, registers: int) -> np.ndarr
     """ProbMinHash signatures of many texts at once, one row per text.
 
     ``hashes`` has the shingles of all texts and ``ends`` where each text's
-    begin and end. A shingle that occurs n times weighs 1 + ln n. It arrives at
-    random registers at exponentially distributed intervals with its weight as
-    rate; a register keeps the earliest arrival. A shingle is done when its
-    next arrival is later than all registers of its text.
+    begin and end. Each different shingle counts once, as in the similarity that
+    candidates are verified by. It arrives at random registers at exponentially
+    distributed intervals; a register keeps the earliest arrival. A shingle is
+    done when its next arrival is later than all registers of its text.
     """
     texts = len(ends) - 1
     owner = np.repeat(np.arange(texts), np.diff(ends))
@@ -46,22 +46,20 @@ def signatures(hashes: np.ndarray, ends: np.ndarray, registers: int) -> np.ndarr
     hashes, owner = hashes[order], owner[order]
     new = np.ones(len(hashes), bool)
     new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
-    first = np.flatnonzero(new)
-    weight = 1 + np.log(np.diff(np.append(first, len(hashes))))
-    hashes, owner = hashes[first], owner[first]
+    hashes, owner = hashes[new], owner[new]
 
     best = np.full(texts * registers, np.inf)
     held = np.zeros(texts * registers, np.uint64)
     time, state = np.zeros(len(hashes)), hashes
     while len(hashes):
         state = mixed(state + np.uint64(0x9E3779B97F4A7C15))
-        time = time - np.log(((state >> np.uint64(11)).astype(np.float64) + 0.5) * _UNIT) / weight
+        time = time - np.log(((state >> np.uint64(11)).astype(np.float64) + 0.5) * _UNIT)
         at = owner * registers + (mixed(state) % np.uint64(registers)).astype(np.int64)
         np.minimum.at(best, at, time)
         won = best[at] == time
         held[at[won]] = hashes[won]
         on = time < best.reshape(texts, registers).max(axis=1)[owner]
-        hashes, owner, weight, time, state = hashes[on], owner[on], weight[on], time[on], state[on]
+        hashes, owner, time, state = hashes[on], owner[on], time[on], state[on]
     return held.reshape(texts, registers)
 
 

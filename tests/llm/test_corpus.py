@@ -50,6 +50,14 @@ def test_near_duplicates_match_all_pairs(spark):
     assert near_dedup.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_registers_agree_as_often_as_texts_are_similar():
+    # One text has 20 more shingles, ten times each: the similarity is 100 / 120.
+    random_hashes = np.random.default_rng(9).integers(0, 2**63, (200, 120)).astype(np.uint64)
+    pairs = [part for row in random_hashes for part in (row[:100], np.concatenate((row[:100], np.repeat(row[100:], 10))))]
+    found = near_dedup.signatures(np.concatenate(pairs), np.cumsum([0, *map(len, pairs)]), near_dedup.BANDS * near_dedup.ROWS)
+    assert abs((found[::2] == found[1::2]).mean() - 100 / 120) < 0.02
+
+
 def test_passages_are_found_despite_edits(spark):
     rng = random.Random(5)
     items = [" ".join(prose(rng, 40)) for _ in range(5)]
