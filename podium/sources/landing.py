@@ -196,10 +196,14 @@ def checked_records(lines: DataFrame, columns: tuple[str, ...], id_column: str)
     """Standard-CSV records as text columns, with ``file``, ``record_no``, ``raw`` and ``whole_id``.
 
     ``whole_id`` is the id as a 64-bit integer. It is null if the id is none,
-    or if the record has more or fewer fields than its file's header.
+    or if the record has more or fewer fields than its file's header. Raises
+    for a file without a header line, whose records could not be read.
     """
-    records = standard_records(lines).where(F.col("record_no") >= 1).join(
-        headers(lines, "standard").select("file", "header_names"), "file")
+    head = headers(lines, "standard").select("file", "header_names")
+    headless = lines.select("file").distinct().join(head, "file", "left_anti").head(1)
+    if headless:
+        raise ValueError(f"landing file {headless[0]['file']} has no header line")
+    records = standard_records(lines).where(F.col("record_no") >= 1).join(head, "file")
     width = F.size(split_fields(F.col("raw"), "standard")) == F.size("header_names")
     found = fields_to_columns(records.withColumn("_width", width), columns, "standard", ("file", "record_no", "raw", "_width"))
     whole = F.col("_width") & F.col(id_column).rlike(r"^ *[+-]?[0-9]+ *\z")

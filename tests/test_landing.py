@@ -267,6 +267,12 @@ def test_bronze_refuses_a_file_without_header(spark):
         jobs.medallion.bronze_frames(_table(spark, files))
 
 
+def test_checked_records_refuse_a_file_without_header(spark):
+    files = {"athlete_bio/a.csv": [BIO_HEAD, "1,Ann"], "athlete_bio/b.csv": [None, "2,Bo"]}
+    with pytest.raises(ValueError, match="athlete_bio/b.csv"):
+        landing.checked_records(_table(spark, files), spec.BIO_COLUMNS, "athlete_id")
+
+
 def test_csv_files_are_matched_by_column_name(spark, tmp_path):
     (tmp_path / "a.csv").write_text("athlete_id,height,weight\n1,170,60\n2,171,61\n")
     (tmp_path / "b.csv").write_text("athlete_id,weight,height\n3,62,172\n")
