@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from podium.llm import (
@@ -12,11 +12,13 @@ from podium.llm import (
     exact_dedup,
     licenses,
     line_dedup,
+    mixing,
     near_dedup,
     packing,
     pii,
     sharding,
     toxicity,
+    vector_clusters,
 )
 from podium.sources.tables import read_table
 
@@ -86,3 +88,29 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pseudonymous_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its personal data replaced by pseudonyms."""
     return pii.pseudonymise(read_table(spark, tables_dir, "documents"), key=2_718_281)
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document go into a mix half as large again as the corpus.
+
+    Sources weigh 5, 2 and 1 in turn and repeat twice at most.
+    """
+    docs = read_table(spark, tables_dir, "documents")
+    number = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
+    weight = F.element_at(F.array(F.lit(5), F.lit(2), F.lit(1)), number % 3 + 1)
+    weights = docs.select("source").distinct().select("source", weight.alias("weight"))
+    plan = mixing.plan_mix(docs, weights, share=1.5, epochs=2.0)
+    taken = F.col("copies") * F.col("size") + F.col("part")
+    return plan.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source", "copies", "part")
+
+
+def clustered_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding of 64 components with its cluster, and a digest of the cluster's centroid."""
+    found = vector_clusters.cluster_vectors(read_table(spark, tables_dir, "embeddings"))
+    parts = F.transform("centroid", lambda c: c.cast("string"))
+    centroids = found.centroids.select(
+        "cluster", "cluster_inertia", "inertia", F.sha2(F.array_join(parts, ","), 256).alias("centroid_sha256")
+    )
+    return found.vectors.join(F.broadcast(centroids), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
