@@ -70,7 +70,7 @@ def test_summary_takes_the_run_with_most_periods(spark):
     text = "a b " * 15 + "- " + "c " * 29 + "- " + "d e " * 30 + "- " + "f " * 30
     found = periodic_runs.find_runs(spark.createDataFrame([(1, text), (2, "plain")], "doc_id int, text string"))
     one, none = sorted(periodic_runs.run_summary(found).collect())
-    assert (one.n_runs, one.start, one.length, one.period, one.exponent_milli) == (4, 61 + 30, 60, 2, 30_000)
+    assert (one.n_runs, one.start, one.length, one.period, one.exponent_milli) == (4, 61, 60, 2, 30_000)
     lines = "0,30,2\n31,29,1\n61,60,2\n122,30,1\n"
     assert one.runs_sha256 == hashlib.sha256(lines.encode()).hexdigest()
     assert (none.n_runs, none.start, none.exponent_milli, none.runs_sha256) == (0, None, None, hashlib.sha256(b"").hexdigest())
