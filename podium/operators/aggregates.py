@@ -40,7 +40,7 @@ def mean_of(total: Column, count: Column) -> Column:
     return F.when(count > 0, total / count)
 
 
-def joined_group_means(
+def joined_group_sums(
     facts: DataFrame,
     dims: DataFrame,
     join_keys: Sequence[str],
@@ -48,12 +48,11 @@ def joined_group_means(
     dim_keys: Sequence[str],
     measures: Sequence[str],
     group_order: Sequence[str] | None = None,
-    prefix: str = "avg_",
 ) -> DataFrame:
-    """Means of dimension measures over the inner join of facts and dimension.
+    """Sums and counts of dimension measures over the inner join of facts and dimension.
 
     Equivalent to joining on ``join_keys``, grouping by ``fact_keys`` and
-    ``dim_keys`` (a join key may be listed in either) and averaging each
+    ``dim_keys`` (a join key may be listed in either) and adding up each
     measure, with rows weighted by fact row. Null join keys match nothing.
     """
     fact_groups = [k for k in fact_keys if k not in join_keys]
@@ -62,14 +61,33 @@ def joined_group_means(
     dim_sums = measure_sums(dims, [*join_keys, *dim_groups], measures)
     joined = fact_counts.join(dim_sums, list(join_keys), "inner")
     out_keys = list(group_order) if group_order else [*fact_keys, *[k for k in dim_keys if k not in fact_keys]]
-    totals = []
-    for m in measures:
-        totals += [
-            F.sum(F.col("_rows") * F.col(f"_sum_{m}")).alias(f"_sum_{m}"),
-            F.sum(F.col("_rows") * F.col(f"_cnt_{m}")).alias(f"_cnt_{m}"),
-        ]
-    grouped = joined.groupBy(*out_keys).agg(*totals)
-    return grouped.select(
-        *out_keys,
-        *[mean_of(F.col(f"_sum_{m}"), F.col(f"_cnt_{m}")).alias(f"{prefix}{m}") for m in measures],
-    )
+    weighted = joined.select(*out_keys, *[(F.col("_rows") * F.col(c)).alias(c) for c in sum_columns(measures)])
+    return added_up(weighted, out_keys, measures)
+
+
+def sum_columns(measures: Sequence[str]) -> list[str]:
+    """Names of the sum and count columns of each measure."""
+    return [f"_{kind}_{m}" for m in measures for kind in ("sum", "cnt")]
+
+
+def added_up(sums: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Partial sums and counts added up per group of ``keys``."""
+    return sums.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sum_columns(measures)])
+
+
+def means(sums: DataFrame, keys: Sequence[str], measures: Sequence[str], prefix: str = "avg_") -> DataFrame:
+    """Each group's means from its sums and counts."""
+    return sums.select(*keys, *[mean_of(F.col(f"_sum_{m}"), F.col(f"_cnt_{m}")).alias(f"{prefix}{m}") for m in measures])
+
+
+def joined_group_means(
+    facts: DataFrame,
+    dims: DataFrame,
+    join_keys: Sequence[str],
+    fact_keys: Sequence[str],
+    dim_keys: Sequence[str],
+    measures: Sequence[str],
+) -> DataFrame:
+    """Means of dimension measures over the same join and groups as :func:`joined_group_sums`."""
+    sums = joined_group_sums(facts, dims, join_keys, fact_keys, dim_keys, measures)
+    return means(sums, [c for c in sums.columns if c not in sum_columns(measures)], measures)

@@ -7,6 +7,11 @@
   scrubbed country code and writes ``avg_stats``: mean height and weight per
   sport, medal, sex and country, stamped with the run's time.
 
+Bronze and silver are dealt to buckets by athlete. For each bucket the lake also
+keeps the sums and counts behind gold's means. They let later deliveries change
+gold without a new join of everything: :func:`add_delivery` adds what new rows
+contribute, and :func:`correct_delivery` replaces the buckets of corrected athletes.
+
 Each stage reads only what the previous stage committed and replaces its own
 output atomically (see :class:`podium.sources.lake.Lake`). A run has an id;
 a run that stopped can be resumed under the same id, rerunning from the
@@ -18,21 +23,27 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium import spec
 from podium.functions.messages import stamp_time
-from podium.operators.aggregates import joined_group_means
+from podium.operators.aggregates import added_up, joined_group_sums, means
 from podium.operators.cleaning import dedup_rows, map_text_columns, silver_rows
 from podium.sources import landing
-from podium.sources.lake import Lake, new_run_id, report
+from podium.sources.lake import BUCKET, Change, Lake, new_run_id, report
 
 log = logging.getLogger(__name__)
 
 STAGES = ("bronze", "silver", "gold")
 
+#: Layer of the sums and counts behind gold's means, per bucket of athletes.
+SUMS = "sums"
+#: Key of all bucketed tables.
+ATHLETE = "athlete_id"
+
 
 class StageFailed(RuntimeError):
     """A medallion stage failed; later stages were skipped."""
@@ -49,7 +60,7 @@ def write_tables(lake: Lake, frames: dict[str, DataFrame], layer: str, run_id: s
     side by side and fill each other's idle slots at stage boundaries.
     """
     with ThreadPoolExecutor(max_workers=max(1, len(frames))) as pool:
-        futures = {t: pool.submit(lake.write, df, layer, t, run_id) for t, df in frames.items()}
+        futures = {t: pool.submit(lake.write, df, layer, t, run_id, ATHLETE) for t, df in frames.items()}
         return {t: f.result() for t, f in futures.items()}
 
 
@@ -130,25 +141,49 @@ def gold_frame(bio: DataFrame, results: DataFrame, at=None) -> DataFrame:
     of the lenient double readings of height and weight per sport, medal,
     sex and country, each skipping its own unreadable values.
     """
-    means = joined_group_means(
-        facts=results,
+    return stamped_means(athlete_sums(bio, results), at)
+
+
+def athlete_sums(bio: DataFrame, results: DataFrame, buckets: Column | None = None) -> DataFrame:
+    """Sums and counts behind the gold means per group, and per bucket if ``buckets`` tells each result's.
+
+    Those of several pairs of tables add up to those of all the pairs' joined rows.
+    """
+    keys = [BUCKET] if buckets is not None else []
+    return joined_group_sums(
+        facts=results.withColumn(BUCKET, buckets) if keys else results,
         dims=bio,
         join_keys=spec.BATCH_JOIN_KEYS,
-        fact_keys=("sport", "medal"),
+        fact_keys=(*keys, "sport", "medal"),
         dim_keys=("sex",),
         measures=spec.MEASURES,
-        group_order=spec.GROUP_KEYS,
+        group_order=(*keys, *spec.GROUP_KEYS),
     )
-    return means.withColumn("timestamp", stamp_time(at))
+
+
+def stamped_means(sums: DataFrame, at=None) -> DataFrame:
+    """Gold ``avg_stats`` from one row of sums and counts per group."""
+    return means(sums, spec.GROUP_KEYS, spec.MEASURES).withColumn("timestamp", stamp_time(at))
 
 
 def build_gold(lake: Lake, run_id: str, at=None) -> dict[str, int]:
-    """Write gold ``avg_stats`` from silver; returns its row count."""
-    gold = gold_frame(lake.read("silver", spec.BIO_TABLE), lake.read("silver", spec.RESULTS_TABLE), at)
-    written = {spec.GOLD_TABLE: lake.write(gold, "gold", spec.GOLD_TABLE, run_id)}
-    lake.commit("gold", written, run_id)
-    report(f"gold {spec.GOLD_TABLE}", lake.read("gold", spec.GOLD_TABLE), written[spec.GOLD_TABLE][1])
-    return {t: n for t, (_, n) in written.items()}
+    """Write gold ``avg_stats`` and the sums behind it from silver; returns its row count."""
+    sums = athlete_sums(lake.read("silver", spec.BIO_TABLE), lake.read("silver", spec.RESULTS_TABLE), lake.bucket_of(ATHLETE))
+    return _commit_gold(lake, Change([lake.write(sums, SUMS, spec.GOLD_TABLE, run_id)]), {}, run_id, at)
+
+
+def _commit_gold(lake: Lake, sums: Change, others: dict[tuple[str, str], Change], run_id: str, at=None) -> dict[str, int]:
+    """Write gold from the stored sums after the change ``sums``, and commit it with ``others`` at once."""
+    parts = [lake.read_version(path) for path, _ in sums.versions]
+    if sums.replaces is not None:
+        kept = set(range(lake.buckets)) - set(sums.replaces)
+        parts.append(lake.read(SUMS, spec.GOLD_TABLE, kept if sums.replaces else None))
+    total = added_up(reduce(DataFrame.unionByName, parts), spec.GROUP_KEYS, spec.MEASURES)
+    gold = lake.write(stamped_means(total, at), "gold", spec.GOLD_TABLE, run_id)
+    changes = {(SUMS, spec.GOLD_TABLE): sums, ("gold", spec.GOLD_TABLE): Change([gold])}
+    lake.commit_changes(changes | others, run_id)
+    report(f"gold {spec.GOLD_TABLE}", lake.read("gold", spec.GOLD_TABLE), gold[1])
+    return {spec.GOLD_TABLE: gold[1]}
 
 
 def run_medallion(
@@ -195,20 +230,73 @@ def run_medallion(
     return counts
 
 
+def _same_athletes(rows: DataFrame, others: DataFrame, how: str = "left_semi") -> DataFrame:
+    """``rows`` whose athlete id occurs in ``others``, null ids too; ``left_anti`` gives the rest."""
+    ids = others.select(F.col(ATHLETE).alias("_id")).distinct()
+    return rows.join(ids, F.col(ATHLETE).eqNullSafe(F.col("_id")), how)
+
+
+def _buckets_in(lake: Lake, rows: DataFrame) -> set[int]:
+    return {r[0] for r in rows.select(lake.bucket_of(ATHLETE)).distinct().collect()}
+
+
 def add_delivery(lake: Lake, source: DataFrame | str, run_id: str | None = None, at=None) -> None:
     """Take newly delivered landing files into a lake that holds earlier ones.
 
-    Only the new files are read: their records are added to bronze, their silver
-    rows to those already there, and gold is built anew. Gold then equals that
-    of one run over all files. A delivery taken in again changes no averages, so
-    an interrupted one is simply repeated.
+    Gold then equals that of one run over all files. Only the new files are read,
+    and of silver the buckets of their athletes. Files of earlier deliveries stay as
+    they are: new records are added to bronze, and silver rows that it doesn't hold
+    yet to silver. What these add to gold's sums is found by two joins, of new
+    results with all bios of their athletes and of new bios with the results from before.
+
+    All tables change at once, and a delivery taken in again changes no averages,
+    so an interrupted one is simply repeated.
     """
     run_id = run_id or new_run_id()
     bronze = _write_bronze(lake, source, run_id)
-    silver = {}
+    old, new = {}, {}
     for table, (path, _) in bronze.items():
-        new = map_text_columns(lake.spark.read.parquet(path), spec.TEXT_COLUMNS[table])
-        silver[table] = dedup_rows(lake.read("silver", table).unionByName(new, allowMissingColumns=True))
-    lake.commit("silver", write_tables(lake, silver, "silver", run_id), run_id)
-    lake.commit("bronze", bronze, run_id, append=True)
-    build_gold(lake, run_id, at)
+        rows = silver_rows(lake.read_version(path), spec.TEXT_COLUMNS[table])
+        old[table] = lake.read("silver", table, _buckets_in(lake, rows))
+        known = _same_athletes(old[table], rows)
+        missing = [c for c in rows.columns if c not in known.columns]
+        known = known.withColumns({c: F.lit(None).cast("string") for c in missing})
+        rows = rows.withColumns({c: F.lit(None).cast("string") for c in known.columns if c not in rows.columns})
+        new[table] = lake.write(rows.select(known.columns).subtract(known), "silver", table, run_id, ATHLETE)
+    bio, results = (lake.read_version(new[t][0]) for t in (spec.BIO_TABLE, spec.RESULTS_TABLE))
+    old_bio = _same_athletes(lake.read("silver", spec.BIO_TABLE, _buckets_in(lake, results)), results)
+    old_results = _same_athletes(lake.read("silver", spec.RESULTS_TABLE, _buckets_in(lake, bio)), bio)
+    buckets = lake.bucket_of(ATHLETE)
+    sums = athlete_sums(old_bio.unionByName(bio, allowMissingColumns=True), results, buckets).unionByName(athlete_sums(bio, old_results, buckets))
+    changes = {("silver", t): Change([version], ()) for t, version in new.items()}
+    changes |= {("bronze", t): Change([version], ()) for t, version in bronze.items()}
+    _commit_gold(lake, Change([lake.write(sums, SUMS, spec.GOLD_TABLE, run_id)], ()), changes, run_id, at)
+
+
+def correct_delivery(lake: Lake, source: DataFrame | str, run_id: str | None = None, at=None) -> None:
+    """Take corrected landing files into a lake: the athletes they hold are replaced.
+
+    In each table the records of an athlete id that the new files hold go, and the
+    new ones come in. Ids are compared as text; records without one replace nothing
+    and are not replaced. Gold then equals that of one run over the records that now stand.
+
+    Only buckets with a corrected athlete are read and written again; the files of
+    all others stay as they are. All tables change at once, and a correction taken
+    in again changes no averages.
+    """
+    run_id = run_id or new_run_id()
+    changes, touched, silver = {}, {}, {}
+    for table, (path, count) in _write_bronze(lake, source, run_id).items():
+        new = lake.read_version(path)
+        touched[table] = _buckets_in(lake, new)
+        named = new.where(F.col(ATHLETE).isNotNull())
+        kept = _same_athletes(lake.read("bronze", table, touched[table]), named, "left_anti")
+        changes["bronze", table] = Change([(path, count), lake.write(kept, "bronze", table, run_id, ATHLETE)], touched[table])
+        kept = _same_athletes(lake.read("silver", table, touched[table]), named, "left_anti")
+        new = map_text_columns(new, spec.TEXT_COLUMNS[table])
+        silver[table] = lake.write(dedup_rows(kept.unionByName(new, allowMissingColumns=True)), "silver", table, run_id, ATHLETE)
+        changes["silver", table] = Change([silver[table]], touched[table])
+    every = set().union(*touched.values())
+    now = {t: lake.read_version(path).unionByName(lake.read("silver", t, every - touched[t]), allowMissingColumns=True) for t, (path, _) in silver.items()}
+    sums = athlete_sums(now[spec.BIO_TABLE], now[spec.RESULTS_TABLE], lake.bucket_of(ATHLETE))
+    _commit_gold(lake, Change([lake.write(sums, SUMS, spec.GOLD_TABLE, run_id)], every), changes, run_id, at)

@@ -24,12 +24,14 @@ null; extra fields are dropped; other values keep case and white space.
 Fields are matched to columns by the file's own header, so files of one table
 may order their columns differently.
 
-Record boundaries of the standard dialect depend on the parity of the quote
-count before each line. That running count is a prefix sum over the file,
-computed in two levels: within chunks of ``CHUNK_LINES`` lines, then over the
-chunk totals of each file. Every window therefore holds a bounded number of
-rows however large a file is. (One record is still one group: a quote left
-open runs, as in any CSV reader, to the end of its file.)
+A quote opens a quoted field only at the field's start; inside an unquoted field
+it is text, and so is what follows a quoted field's closing quote. Whether a line
+starts inside a quoted field therefore depends on all lines before it. Each line is
+a function from that answer at its start to the answer at its end, and functions of
+consecutive lines compose. They are composed in two levels: within chunks of
+``CHUNK_LINES`` lines, then over the chunks of each file. Every window therefore holds
+a bounded number of rows however large a file is. (One record is still one group: a
+quoted field left open runs, as in any CSV reader, to the end of its file.)
 """
 
 from __future__ import annotations
@@ -47,9 +49,12 @@ CHUNK_LINES = 1 << 13
 # anything up to the next comma.
 _DEFAULT_FIELD = r',("[^"]*"|[^,]*)'
 # One field of the standard dialect: a quoted run in which doubled quotes
-# stand for one quote (line breaks allowed), or anything up to the next comma.
-# Possessive quantifiers keep an unterminated quote from backtracking.
-_STANDARD_FIELD = r',("(?:[^"]++|"")*+"|[^,]*)'
+# stand for one quote (line breaks allowed) and what follows its closing quote,
+# or anything up to the next comma. Possessive quantifiers keep an
+# unterminated quote from backtracking.
+_STANDARD_FIELD = r',("(?:[^"]++|"")*+(?:"[^,]*+)?|[^,]*)'
+# The quoted run of such a field, and the text behind it.
+_QUOTED = r'(?s)\A"((?:[^"]++|"")*+)"?(.*)\z'
 
 DIALECTS = ("default", "standard")
 
@@ -87,10 +92,12 @@ def split_fields(text: Column, dialect: str = "default") -> Column:
 def field_value(raw: Column, dialect: str = "default") -> Column:
     """A raw field's value: quotes removed (doubled quotes undone in the
     standard dialect) and empty text as null."""
-    quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
-    inner = F.substring(raw, F.lit(2), F.length(raw) - 2)
     if dialect == "standard":
-        inner = F.regexp_replace(inner, '""', '"')
+        quoted = raw.startswith('"')
+        inner = F.concat(F.replace(F.regexp_extract(raw, _QUOTED, 1), F.lit('""'), F.lit('"')), F.regexp_extract(raw, _QUOTED, 2))
+    else:
+        quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
+        inner = F.substring(raw, F.lit(2), F.length(raw) - 2)
     value = F.when(quoted, inner).otherwise(raw)
     return F.when(value != "", value)
 
@@ -109,50 +116,86 @@ def default_record_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+# Where a parser stands between two characters of a line.
+_AT_START, _IN_TEXT, _QUOTED_TEXT, _AFTER_QUOTE = range(4)
+
+
+def _ends_quoted(line: Column, inside: bool) -> Column:
+    """Whether a line ends inside a quoted field, if it starts inside one or at a field's start.
+
+    Only quotes and the character before them matter, so the line is followed from quote to quote.
+    """
+
+    def behind(state: Column, text: Column) -> Column:
+        at_start = F.when(text.endswith(","), _AT_START).otherwise(_IN_TEXT)
+        return F.when((state == _QUOTED_TEXT) | (text == ""), state).otherwise(at_start)
+
+    def quote(state: Column) -> Column:
+        after = F.array(*map(F.lit, (_QUOTED_TEXT, _IN_TEXT, _AFTER_QUOTE, _QUOTED_TEXT)))
+        return F.get(after, state)
+
+    texts = F.split(line, '"', -1)
+    start = F.lit(_QUOTED_TEXT if inside else _AT_START)
+    last = F.aggregate(F.slice(texts, F.lit(1), F.size(texts) - 1), start, lambda state, text: quote(behind(state, text)))
+    return F.when(line.contains('"'), behind(last, F.element_at(texts, -1)) == _QUOTED_TEXT).otherwise(inside)
+
+
+def _with_state_before(rows: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """Add ``_before_out`` and ``_before_in``: whether a row starts inside a quoted field.
+
+    That holds if the first row of its ``keys`` starts outside or inside of one;
+    ``_from_out`` and ``_from_in`` tell the same for each row's end. A row that ends
+    alike from both fixes the answer. Rows after it may swap it or keep it.
+    """
+    before = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    fixes = F.col("_from_out") == F.col("_from_in")
+    swaps = F.col("_from_out") & ~F.col("_from_in")
+    rows = rows.withColumn("_swaps", F.coalesce(F.count_if(swaps).over(before), F.lit(0)))
+    fixed = F.last(F.when(fixes, F.struct("_from_out", "_swaps")), ignorenulls=True).over(before)
+    rows = rows.withColumn("_fixed", fixed)
+    odd = (F.col("_swaps") - F.coalesce("_fixed._swaps", F.lit(0))) % 2 == 1
+    known = F.col("_fixed._from_out")
+    return rows.withColumns({"_before_out": F.coalesce(known, F.lit(False)) != odd, "_before_in": F.coalesce(known, F.lit(True)) != odd}).drop("_swaps", "_fixed")
+
+
+def _state_after(before: str) -> Column:
+    return F.when(F.col(before), F.col("_from_in")).otherwise(F.col("_from_out"))
+
+
 def standard_records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     """Records of the standard dialect: file, record_no, first_line_no, raw.
 
-    A line continues the current record when an odd number of quotes precede
-    it in the file; otherwise a non-empty line starts a record and an empty
-    one is skipped. ``raw`` is the record's lines joined by line feeds.
-    Record 0 is the header.
+    A line that starts inside a quoted field continues the current record;
+    otherwise a non-empty line starts a record and an empty one is skipped.
+    ``raw`` is the record's lines joined by line feeds. Record 0 is the header.
 
-    Both running values (quotes before a line, records started up to it) are
-    found in one windowed pass over chunks of ``chunk_lines`` lines: inside a
-    chunk the record starts are counted for both parities the chunk may begin
-    with, and one small pass over the chunk totals of each file fixes each
-    chunk's true starting parity and record count.
+    Inside a chunk of ``chunk_lines`` lines, the record starts are counted both for
+    a chunk that starts inside a quoted field and for one that doesn't. One small
+    pass over each file's chunks then tells which count holds.
     """
-    nonempty = F.col("line") != ""
-    quotes = F.length("line") - F.length(F.regexp_replace("line", '"', ""))
     chunked = lines.select(
-        "file", "line_no", "line", quotes.alias("_q"), F.floor((F.col("line_no") - 1) / chunk_lines).alias("_chunk")
+        "file", "line_no", "line", F.floor((F.col("line_no") - 1) / chunk_lines).alias("_chunk"),
+        _ends_quoted(F.col("line"), False).alias("_from_out"), _ends_quoted(F.col("line"), True).alias("_from_in"),
     )
-    in_chunk = Window.partitionBy("file", "_chunk").orderBy("line_no")
-    before = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
-    upto = in_chunk.rowsBetween(Window.unboundedPreceding, 0)
-    chunked = chunked.withColumn("_q_in", F.coalesce(F.sum("_q").over(before), F.lit(0)))
-    odd_in = (F.col("_q_in") % 2) == 1
+    chunked = _with_state_before(chunked, ["file", "_chunk"], "line_no")
+    upto = Window.partitionBy("file", "_chunk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    nonempty = F.col("line") != ""
     chunked = chunked.withColumns(
-        {
-            "_se": F.when(~odd_in & nonempty, 1).otherwise(0),
-            "_so": F.when(odd_in & nonempty, 1).otherwise(0),
-        }
-    ).withColumns({"_se_in": F.sum("_se").over(upto), "_so_in": F.sum("_so").over(upto)})
-
+        {f"_starts_{s}": F.count_if(nonempty & ~F.col(f"_before_{s}")).over(upto) for s in ("out", "in")}
+    )
     totals = chunked.groupBy("file", "_chunk").agg(
-        F.sum("_q").alias("_tq"), F.sum("_se").alias("_tse"), F.sum("_so").alias("_tso")
+        F.max_by(_state_after("_before_out"), "line_no").alias("_from_out"),
+        F.max_by(_state_after("_before_in"), "line_no").alias("_from_in"),
+        F.max("_starts_out").alias("_total_out"), F.max("_starts_in").alias("_total_in"),
     )
     over_chunks = Window.partitionBy("file").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.withColumn("_qb", F.coalesce(F.sum("_tq").over(over_chunks), F.lit(0)))
-    totals = totals.withColumn("_cs", F.when(F.col("_qb") % 2 == 0, F.col("_tse")).otherwise(F.col("_tso")))
-    totals = totals.withColumn("_rb", F.coalesce(F.sum("_cs").over(over_chunks), F.lit(0)))
-
-    joined = chunked.join(totals.select("file", "_chunk", "_qb", "_rb"), ["file", "_chunk"])
-    even_base = (F.col("_qb") % 2) == 0
-    inside = ((F.col("_qb") + F.col("_q_in")) % 2) == 1
-    starts_upto = F.col("_rb") + F.when(even_base, F.col("_se_in")).otherwise(F.col("_so_in"))
-    members = joined.where(inside | nonempty).withColumn("record_no", (starts_upto - 1).cast("long"))
+    totals = _with_state_before(totals, ["file"], "_chunk").withColumnRenamed("_before_out", "_inside")
+    starts = F.when(F.col("_inside"), F.col("_total_in")).otherwise(F.col("_total_out"))
+    totals = totals.withColumn("_starts", starts).withColumn("_earlier", F.coalesce(F.sum("_starts").over(over_chunks), F.lit(0)))
+    joined = chunked.join(totals.select("file", "_chunk", "_inside", "_earlier"), ["file", "_chunk"])
+    continues = F.when(F.col("_inside"), F.col("_before_in")).otherwise(F.col("_before_out"))
+    started = F.when(F.col("_inside"), F.col("_starts_in")).otherwise(F.col("_starts_out"))
+    members = joined.where(continues | nonempty).withColumn("record_no", (F.col("_earlier") + started - 1).cast("long"))
     return members.groupBy("file", "record_no").agg(
         F.min("line_no").alias("first_line_no"),
         F.array_join(

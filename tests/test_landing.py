@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import csv
 import io
+import random
 from collections import defaultdict
 
 import pytest
@@ -92,6 +93,26 @@ def test_standard_records_match_python_csv(spark, chunk):
         assert [next(csv.reader(io.StringIO(raw, newline=""))) for raw in ordered] == want
 
 
+@pytest.mark.parametrize("chunk", [landing.CHUNK_LINES, 3])
+def test_quotes_anywhere_match_python_csv(spark, chunk):
+    """Made-up lines with quotes inside unquoted fields, behind closing quotes, and left open."""
+    rng = random.Random(chunk)
+    pieces = ['"', '"', '""', ",", "a", " ", '5 ft 6"', '"x"', ',"', '",']
+    files = {f"f{n}": ["h1,h2", *("".join(rng.choices(pieces, k=rng.randint(0, 6))) for _ in range(rng.randint(1, 12)))] for n in range(400)}
+    files["heights"] = ["h1,h2", '1,5 ft 6"', "2,180", '3,6 ft 1"', "4,170", '5,"' + 'so ""called"" ' * 700 + '"']
+    rows = [(f, i, t) for f, lines in files.items() for i, t in enumerate(lines, 1)]
+    lines = spark.createDataFrame(rows, "file string, line_no bigint, line string")
+    records = landing.standard_records(lines, chunk_lines=chunk).where("record_no >= 1")
+    values = F.transform(landing.split_fields(F.col("raw"), "standard"), lambda f: F.coalesce(landing.field_value(f, "standard"), F.lit("")))
+    got = defaultdict(dict)
+    for r in records.select("file", "record_no", values.alias("values")).collect():
+        got[r.file][r.record_no] = r["values"]
+    for f, text in files.items():
+        _, want = standard_records_by_python(text)
+        assert [got[f][n] for n in range(1, len(want) + 1)] == want, text
+        assert len(got[f]) == len(want)
+
+
 def test_standard_records_on_table_lines(spark, tiny):
     lines = read_table(spark, tiny, "landing_lines")
     files = _files(lines.collect())
