@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from podium import spec
 from podium.functions.messages import encode_json
 from podium.functions.numbers import id_key
-from podium.operators import athletes
+from podium.operators import athletes, identities
 from podium.operators import messages as msg
-from podium.operators import profiling
+from podium.operators import profiling, rollups
 from podium.operators.cleaning import map_text_columns, silver_rows
 from podium.operators.measures import (
     measures_valid,
@@ -28,13 +28,13 @@ from podium.operators.measures import (
     with_lenient_ints,
 )
 from podium.plans import medallion
-from podium.plans.publish import decode_published, publish_table
+from podium.plans.publish import decode_changes, decode_published, publish_changes, publish_table
 from podium.sources import landing
 from podium.sources.jdbc import scan_ranges
 from podium.sources.lake import Lake, new_run_id, scratch_dir
 from podium.sources.tables import read_table
 from podium.sources.topic import FILES_PER_TRIGGER, Topic, read_topic
-from podium.streaming import enrichment, hourly
+from podium.streaming import enrichment, hourly, medians
 
 log = logging.getLogger(__name__)
 
@@ -347,6 +347,27 @@ def relink_orphan_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return athletes.relink(_results(spark, tables_dir), _bio(spark, tables_dir))
 
 
+def match_misspelt_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names on results that no bio of their country has, with the bio names they probably misspell."""
+    return identities.match_names(_results(spark, tables_dir), _bio(spark, tables_dir))
+
+
+def athlete_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every athlete id with the person it belongs to."""
+    return identities.identities(_bio(spark, tables_dir), _results(spark, tables_dir))
+
+
+def athlete_count_rollups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Result rows and distinct athletes for every cut by edition, sport and country.
+
+    A summary per edition, sport and country is written first; all cuts come from it.
+    """
+    path = scratch_dir(spark, "summaries")
+    silver = silver_rows(_results(spark, tables_dir), spec.RESULT_TEXT_COLUMNS)
+    rollups.athlete_summaries(silver).write.parquet(path)
+    return rollups.roll_up(spark.read.parquet(path))
+
+
 def refresh_bio_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The bio table with the athletes of the landing bio files replaced by what those hold.
 
@@ -499,6 +520,14 @@ def publish_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode_published(read_topic(spark, topic))
 
 
+def publish_result_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What relinking unknown athletes changes in the published fields, sent to a topic of its own and read back."""
+    old = _results(spark, tables_dir)
+    topic = Topic("athlete_result_changes", path=scratch_dir(spark, "topic"))
+    publish_changes(old, athletes.relink(old, _bio(spark, tables_dir)), topic)
+    return decode_changes(read_topic(spark, topic))
+
+
 def _drain(
     spark: SparkSession,
     source: Topic,
@@ -536,6 +565,15 @@ def run_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrichment.final_versions(table.read(spark)).drop("batch_id")
 
 
+def running_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The recorded results topic streamed to its end; median height and weight per group."""
+    work = scratch_dir(spark, "medians")
+    source = Topic("athlete_results", path=f"{tables_dir.rstrip('/')}/result_messages.parquet")
+    table = enrichment.TableSink("athlete_medians", path=f"{work}/medians")
+    medians.run_medians(spark, source, _bio(spark, tables_dir), table, f"{work}/checkpoint", available_now=True).awaitTermination()
+    return medians.latest_medians(table.read(spark))
+
+
 def results_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The recorded results topic streamed to its end; messages and medals per hour and sport."""
     work = scratch_dir(spark, "hourly")

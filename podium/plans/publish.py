@@ -4,7 +4,8 @@ Messages are built and sent by the executors: nothing is collected to the
 driver, and a failed send fails the job instead of being swallowed. Each
 value holds the projected fields with nulls written out and ``athlete_id``
 as a JSON integer; each key is a JSON-quoted random UUID. Publishing again
-sends every row again.
+sends every row again; :func:`publish_changes` sends only what differs between
+two versions of a table.
 """
 
 from __future__ import annotations
@@ -55,3 +56,47 @@ def decode_published(records: DataFrame) -> DataFrame:
         decode_utf8("key").alias("key"),
         *[msg[f].alias(f) for f in spec.MESSAGE_FIELDS],
     )
+
+
+#: Parts in which two versions of a table are compared.
+CHANGE_PARTS = 1024
+
+
+def row_changes(old: DataFrame, new: DataFrame, fields: Sequence[str] = spec.MESSAGE_FIELDS, parts: int = CHANGE_PARTS) -> DataFrame:
+    """The distinct rows of ``fields`` whose number differs, with ``copies``: the new number less the old one.
+
+    Rows fall into ``parts`` by their hash, and each part gets a checksum of its
+    rows and their number in either version. Only rows of parts whose checksums
+    differ are counted one by one, so an unchanged table is read but hardly shuffled.
+    Nulls are equal to each other; order and other columns don't matter.
+    """
+
+    def hashed(df: DataFrame) -> DataFrame:
+        # A null leaves a hash as it is, so where the nulls are is hashed too.
+        row = F.xxhash64(*fields, *(F.col(f).isNull() for f in fields))
+        return df.select(*fields, row.alias("_hash"), F.pmod(row, F.lit(parts)).alias("_part"))
+
+    def checksums(df: DataFrame, name: str) -> DataFrame:
+        sums = F.struct(F.count(F.lit(1)), F.sum(F.col("_hash").cast("decimal(20,0)")))
+        return df.groupBy("_part").agg(sums.alias(name))
+
+    old, new = hashed(old), hashed(new)
+    compared = checksums(old, "_old").join(checksums(new, "_new"), "_part", "full_outer")
+    changed = F.broadcast(compared.where(~F.col("_old").eqNullSafe(F.col("_new"))).select("_part"))
+    signed = [df.join(changed, "_part", "left_semi").select(*fields, F.lit(sign).alias("_sign")) for df, sign in ((old, -1), (new, 1))]
+    counted = signed[0].unionByName(signed[1]).groupBy(*fields).agg(F.sum("_sign").cast("long").alias("copies"))
+    return counted.where("copies <> 0")
+
+
+def publish_changes(old: DataFrame, new: DataFrame, topic: Topic, fields: Sequence[str] = spec.MESSAGE_FIELDS) -> None:
+    """Send one message for each row of :func:`row_changes`, to a topic of its own.
+
+    Adding each message's ``copies`` to the old version's numbers gives the new ones.
+    """
+    write_topic(result_messages(row_changes(old, new, fields), [*fields, "copies"]), topic)
+
+
+def decode_changes(records: DataFrame) -> DataFrame:
+    """Change messages read back."""
+    schema = T.StructType([*PUBLISHED_SCHEMA.fields, T.StructField("copies", T.LongType())])
+    return records.select(decode_json(decode_utf8("value"), schema).alias("change")).select("change.*")
