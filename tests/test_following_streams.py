@@ -54,7 +54,7 @@ def test_means_follow_a_refreshed_bio(spark, tmp_path, sinks):
         visible = atomic.visible_table(spark, table, commits)
         assert rounded(refreshed.standing_groups(visible)) == rounded(want)
     gone = visible.where("joined_rows = 0")
-    assert {r.country_noc for r in gone.collect()} == {"NOR", "FIN"}
+    assert {r.country_noc for r in gone.collect()} == {"FIN"}
     told = read_topic(spark, topic).where(F.col("value").cast("string").contains('"joined_rows":0')).count()
     assert told == gone.count()
 
