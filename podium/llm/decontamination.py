@@ -12,6 +12,7 @@ aligned.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -31,6 +32,8 @@ WORDS = 13
 SHARED = WINDOW - Q + 1 - EDITS * Q
 #: Diagonals from one band to the next; a band spans twice as many.
 BAND = 16
+#: Bytes between two documents that are searched together: more than a window's edits can skip.
+GAP = EDITS + 1
 #: Characters of benchmark text compared with all documents at a time.
 BLOCK_CHARS = 16_000_000
 RESULT = "doc_id bigint, item_id bigint, windows int, edits int, first_char bigint, last_char bigint"
@@ -128,7 +131,11 @@ class WindowIndex:
 
 
 def _leaks(index: WindowIndex, ids: np.ndarray, texts: list[str]) -> pd.DataFrame:
-    codes, ends = coded(texts)
+    joined, ends = coded(texts)
+    moved = np.arange(len(ends)) * GAP
+    codes = np.zeros(len(joined) + moved[-1], np.uint8)
+    codes[np.arange(len(joined)) + np.repeat(moved[:-1], np.diff(ends))] = joined
+    ends = ends + moved
     window, diagonal = index.candidates(codes)
     edits, stop = index.aligned(codes, window, diagonal)
     good = edits <= index.edits[window]
@@ -167,9 +174,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     texts = docs.select(
         F.col(f"`{id_col}`").cast("bigint").alias("id"), F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit("")).alias("text")
     ).where("id IS NOT NULL")
-    found = None
+    found = []
     for block in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
+        part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block)
         index = docs.sparkSession.sparkContext.broadcast(WindowIndex([(r["item_id"], r["text"]) for r in part.collect()]))
 
         def search(batches: Iterator[pd.DataFrame], index=index) -> Iterator[pd.DataFrame]:
@@ -178,10 +185,5 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
                 for a, b in sliced(held):
                     yield _leaks(index.value, ids[a:b], held[a:b])
 
-        leaks = texts.mapInPandas(search, RESULT)
-        found = leaks if found is None else found.union(leaks)
-    if blocks == 1:
-        return found
-    return found.groupBy("doc_id", "item_id").agg(
-        F.sum("windows").cast("int").alias("windows"), F.min("edits").alias("edits"),
-        F.min("first_char").alias("first_char"), F.max("last_char").alias("last_char"))
+        found.append(texts.mapInPandas(search, RESULT))
+    return reduce(DataFrame.union, found)

@@ -144,7 +144,7 @@ def email(text: Column, key: int) -> Column:
 
 def secret(text: Column, key: int) -> Column:
     """A credential given by name: the name stays, its value changes."""
-    name = F.regexp_extract(text, r"^[A-Za-z_]+\s*[=:]\s*", 0)
+    name = F.regexp_extract(text, r"""^[A-Za-z0-9_.-]+["']?\s*[=:]\s*["']?""", 0)
     return F.concat(name, letters(F.substr(text, F.length(name) + 1), key))
 
 
@@ -156,9 +156,16 @@ class Format(NamedTuple):
     pseudonym: Callable[[Column, int], Column]
 
 
+#: A credential's name, which may have further parts before and after, and its value.
+#: A quoted value ends at its closing quote, any other at white space or a mark that can't belong to it.
+SECRET = (
+    r"""(?<![A-Za-z0-9_.-])(?:[A-Za-z0-9]{1,20}[_.-]){0,4}(?i:password|passwd|token|secret|api[_-]?key)(?:[_-][A-Za-z0-9]{1,20}){0,4}"""
+    r"""["']?\s*[=:]\s*(?:"[^"\n]{8,}|'[^'\n]{8,}|[^\s"'<>(){}\[\],;]{8,})"""
+)
+
 FORMATS = (
     Format("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", email),
-    Format("secret", r"""(?i:password|passwd|token|secret|api_key)\s*[=:]\s*["']?[A-Za-z0-9_\-]{8,}""", secret),
+    Format("secret", SECRET, secret),
     Format("card", r"(?<![0-9])[0-9](?:[ -]?[0-9]){15}(?![0-9])", card),
     Format("phone", r"(?<![0-9])(?:\+?1[-. ]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[-. ])[0-9]{3}[-. ][0-9]{4}(?![0-9])", phone),
     Format("ip", r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\.?[0-9])", address),

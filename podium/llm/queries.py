@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -86,8 +87,13 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pseudonymous_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document with its personal data replaced by pseudonyms."""
-    return pii.pseudonymise(read_table(spark, tables_dir, "documents"), key=2_718_281)
+    """Every document with its personal data replaced by pseudonyms.
+
+    Their key is the number in ``PSEUDONYM_KEY``, so that several runs give equal
+    pseudonyms. Without it each run draws its own.
+    """
+    key = int(os.environ.get("PSEUDONYM_KEY") or secrets.randbits(62))
+    return pii.pseudonymise(read_table(spark, tables_dir, "documents"), key)
 
 
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -55,6 +55,13 @@ def test_only_common_lines_of_a_site_go(spark):
     assert line_dedup.drop_boilerplate(docs.limit(0)).count() == 0
 
 
+def test_program_code_keeps_its_lines(spark):
+    body = "def f{0}():\n    try:\n        run({0})\n    else:\n        stop({0})\n}}\n    }}\n);"
+    rows = [(i, body.format(i), "code") for i in range(60)] + [(100 + i, f"text {i}\n===\nAll rights reserved\nThanks:", "code") for i in range(60)]
+    got = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(spark.createDataFrame(rows, DOCS)).collect()}
+    assert all(got[i] == body.format(i) and got[100 + i] == f"text {i}" for i in range(60))
+
+
 def test_a_footer_of_one_section_goes(spark):
     # The footer is on 3 % of the pages, the ordinary line on 0.5 %.
     ends = ["section footer"] * 60 + ["Yes."] * 10 + [None] * 1930
@@ -158,6 +165,27 @@ def test_secrets_with_upper_case_names_are_replaced(spark):
         assert line[len(name) :] not in got[i].text and len(got[i].text) == len(rows[i][1])
 
 
+def test_whole_secrets_are_replaced(spark):
+    # Invented credentials.
+    values = {
+        '{"password": "%s", "user": "ann"}': "correct horse, battery",
+        "AWS_SECRET_ACCESS_KEY=%s\n": "wJalr/XUtn+FEMI/K7MDENG",
+        "secret = %s end": "abc/def+0123456789==",
+        "db.password: '%s'": "p@ss w0rd!!",
+        "my-api-key=%s;": "0a1b2c3d4e5f",
+    }
+    rows = [(i, form % value, None) for i, (form, value) in enumerate(values.items())]
+    rows += [(10, "The token ring and the secret garden: both are old.", None)]
+    got = {r.doc_id: r for r in pii.pseudonymise(spark.createDataFrame(rows, DOCS), key=5).collect()}
+    for i, (form, value) in enumerate(values.items()):
+        before, after = form.split("%s")
+        new = got[i].text[len(before) : len(got[i].text) - len(after)]
+        assert got[i].text == before + new + after and len(new) == len(value) and got[i].n_private == 1
+        old_parts, new_parts = re.findall(r"\w{4,}", value), re.findall(r"\w{4,}", new)
+        assert not set(old_parts) & set(new_parts)
+    assert got[10].text == rows[-1][1]
+
+
 def test_pseudonyms_of_one_format_stay_different(spark):
     rows = [(i, f"10.0.{i // 250}.{i % 250}", None) for i in range(500)]
     got = Counter(r.text for r in pii.pseudonymise(spark.createDataFrame(rows, DOCS), key=3).collect())

@@ -71,6 +71,17 @@ def test_passages_are_found_despite_edits(spark):
     assert decontamination.benchmark_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_passages_stay_inside_one_document(spark):
+    rng = random.Random(12)
+    items = [prose(rng, 14) for _ in range(8)]
+    halves = [" ".join(part) for item in items for part in (prose(rng, 30) + item[:7], item[7:] + prose(rng, 30))]
+    docs = [*enumerate(halves), (50, " ".join(items[0])), (50, " ".join(items[0]))]
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id bigint, text string")
+    for order in (docs, docs[::-1]):
+        leaks = decontamination.benchmark_leaks(spark.createDataFrame(order, DOCS).coalesce(1), benchmark)
+        assert [(r.doc_id, r.item_id) for r in leaks.collect()] == [(50, 0)] * 2
+
+
 def test_passages_of_13_words_are_found_wherever_they_start(spark):
     rng = random.Random(8)
     short = " ".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=40))
