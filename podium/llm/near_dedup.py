@@ -6,8 +6,9 @@
 2. Candidates are verified by the exact Jaccard similarity of their shingles.
 3. Verified links join texts into classes. In a bucket of texts that share a
    band, each is first compared with one pivot. Pairs in one class by then need
-   no comparison. All others of the bucket are compared, first by how many
-   registers agree and then exactly, so no link is lost to the size of a bucket.
+   no comparison. All others of the bucket are compared, so no link is lost to
+   its size: as pairs of rows in a small bucket, and in a large one in blocks of
+   texts inside a task, which returns only links that join classes.
 """
 
 from __future__ import annotations
@@ -28,6 +29,10 @@ SIMILARITY = 0.8
 BANDS, ROWS = 24, 6
 #: Registers that a pair at the least similarity agrees in, but for once in 1,500 times (as with the bands).
 AGREEING = 100
+#: Rows of the largest bucket whose pairs are made as rows.
+SMALL_BUCKET = 32
+#: Texts and shingles in a block of a larger bucket, on average.
+BLOCK_TEXTS, BLOCK_SHINGLES = 256, 400_000
 _UNIT = 2.0**-53
 
 
@@ -125,19 +130,24 @@ def connected(links: DataFrame) -> DataFrame:
             return labels
 
 
-def remaining_pairs(members: DataFrame, links: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Pairs that share a bucket and may be similar, but aren't in one class by ``links``.
+def open_members(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Members of buckets that ``links`` don't join into one class.
 
-    In each bucket, the texts outside its largest class are compared with all
-    others, so a bucket of copies that are linked already costs nothing.
+    In each bucket, the texts outside its largest class (``main``) are to be compared
+    with all others, so a bucket of copies that are linked already costs nothing.
+    ``n`` is the size of the bucket.
     """
     labels = connected(links)
     named = settle(members.select("key", "id").join(labels, "id", "left").select(
         "key", "id", F.coalesce("label", "id").alias("label")))
     classes = named.groupBy("key", "label").agg(F.count(F.lit(1)).alias("n"))
-    main = settle(classes.groupBy("key").agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.count(F.lit(1)).alias("classes"))
-                  .where("classes > 1").select("key", "main"))
-    open_rows = settle(named.join(main, "key").join(sketches, "id").select("key", "id", "label", "main", "sketch", "bands"))
+    main = classes.groupBy("key").agg(
+        F.max_by("label", F.struct("n", "label")).alias("main"), F.count(F.lit(1)).alias("classes"), F.sum("n").alias("n"))
+    return settle(named.join(settle(main.where("classes > 1 AND n > 2").drop("classes")), "key"))
+
+
+def remaining_pairs(open_rows: DataFrame) -> DataFrame:
+    """Pairs of small buckets that may be similar but aren't in one class."""
     outside = open_rows.where("label != main").select("key", F.struct("id", "label", "sketch", "bands").alias("x"))
     every = open_rows.select(F.col("key").alias("other_key"), F.struct("id", "label", "main", "sketch", "bands").alias("y"))
     once = (F.col("y.label") == F.col("y.main")) | (F.col("x.id") < F.col("y.id"))
@@ -148,6 +158,55 @@ def remaining_pairs(members: DataFrame, links: DataFrame, sketches: DataFrame) -
     return found.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
 
 
+def shared_counts(left: list[np.ndarray], right: list[np.ndarray], width: int = 8192) -> np.ndarray:
+    """How many shingles each set of ``left`` has in common with each of ``right``."""
+    sets = [*left, *right]
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    number = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    order = np.argsort(number, kind="stable")
+    owner, number = owner[order], number[order]
+    total = np.zeros((len(left), len(right)), np.float32)
+    for start in range(0, int(number[-1]) + 1 if len(number) else 0, width):
+        a, b = np.searchsorted(number, (start, start + width))
+        held = np.zeros((len(sets), width), np.float32)
+        held[owner[a:b], number[a:b] - start] = 1
+        total += held[: len(left)] @ held[len(left) :].T
+    return total
+
+
+def block_links(open_rows: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links between classes within large buckets, one for each two classes and two blocks that have any."""
+    rows = open_rows.join(sets, "id")
+    texts, shingles_ = F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS), F.ceil(F.sum(F.size("shingles")) / BLOCK_SHINGLES)
+    blocks = rows.groupBy("key").agg(F.greatest(texts, shingles_).cast("int").alias("blocks"))
+    placed = rows.join(blocks, "key").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    columns = ["key", "id", "label", F.col("label") != F.col("main"), "bands", "shingles"]
+    names = ["key", "id", "label", "outside", "bands", "shingles", "x_block", "y_block", "is_x"]
+    x = placed.where("label != main").select(*columns, "block", "other", F.lit(True)).toDF(*names)
+    y = placed.select(*columns, "other", "block", F.lit(False)).toDF(*names)
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        x, y = group[group["is_x"]], group[~group["is_x"]]
+        if not len(x) or not len(y):
+            return pd.DataFrame({"a": [], "b": []}, dtype=np.int64)
+        first = np.full((len(x), len(y)), np.iinfo(np.int64).max)
+        for p, q in zip(np.stack(x["bands"]).T, np.stack(y["bands"]).T):
+            np.minimum(first, p[:, None], out=first, where=p[:, None] == q)
+        ids, others = x["id"].to_numpy()[:, None], y["id"].to_numpy()
+        wanted = (first == group["key"].iloc[0]) & (x["label"].to_numpy()[:, None] != y["label"].to_numpy())
+        wanted &= ~y["outside"].to_numpy(bool) | (ids < others)
+        if not wanted.any():
+            return pd.DataFrame({"a": [], "b": []}, dtype=np.int64)
+        both = shared_counts(x["shingles"].tolist(), y["shingles"].tolist())
+        size = x["shingles"].map(len).to_numpy()[:, None] + y["shingles"].map(len).to_numpy()
+        i, j = np.nonzero(wanted & (both >= similarity * (size - both)))
+        found = pd.DataFrame({"a": x["id"].to_numpy()[i], "b": y["id"].to_numpy()[j], "p": x["label"].to_numpy()[i], "q": y["label"].to_numpy()[j]})
+        return found.drop_duplicates(["p", "q"])[["a", "b"]]
+
+    return x.unionByName(y).groupBy("key", "x_block", "y_block").applyInPandas(compare, "a bigint, b bigint")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """One row per document with its class: ``id_col``, ``class_id`` (its smallest id), ``kept``.
 
@@ -177,8 +236,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     pairs = settle(members.where("id != pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct())
     links = settle(verified(pairs, sets, similarity))
     sketches = banded.select("id", "sketch", "bands").join(wanted, F.col("id") == F.col("member")).drop("member").dropDuplicates(["id"])
-    rest = settle(remaining_pairs(members, links, settle(sketches)).join(pairs, ["a", "b"], "left_anti"))
-    links = settle(links.union(verified(rest, sets, similarity)))
+    open_rows = settle(open_members(members, links).join(sketches, "id"))
+    rest = settle(remaining_pairs(open_rows.where(F.col("n") <= SMALL_BUCKET)).join(pairs, ["a", "b"], "left_anti"))
+    links = links.union(verified(rest, sets, similarity))
+    links = settle(links.union(block_links(open_rows.where(F.col("n") > SMALL_BUCKET).drop("sketch"), sets, similarity)))
     labels = connected(links).select(F.col("id").alias("node"), "label")
     classed = copies.join(labels, F.col("first") == F.col("node"), "left").select(
         "id", F.coalesce("label", "first").alias("class_id"))

@@ -50,6 +50,35 @@ def test_near_duplicates_match_all_pairs(spark):
     assert near_dedup.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_large_groups_of_near_copies_lose_no_link(spark, monkeypatch):
+    # Copies of one text with ever more edits: many are unlike the first one, but like some other.
+    monkeypatch.setattr(near_dedup, "BLOCK_TEXTS", 20)
+    rng = random.Random(10)
+    base = prose(rng, 120)
+    texts = [" ".join(base)]
+    for n in range(110):
+        copy = texts[rng.randrange(len(texts))].split() if n % 3 else list(base)
+        for at in rng.sample(range(120), rng.choice([1, 2, 3, 4, 6])):
+            copy[at] = f"changed{n}"
+        texts.append(" ".join(copy))
+    label = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if label[i] != label[j] and jaccard(texts[i], texts[j]) >= 0.8:
+                old, new = max(label[i], label[j]), min(label[i], label[j])
+                label = [new if x == old else x for x in label]
+    assert 5 < len(set(label)) < 100
+    got = near_dedup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), DOCS)).collect()
+    assert {r.doc_id: r.class_id for r in got} == dict(enumerate(label))
+
+
+def test_shared_counts():
+    rng = np.random.default_rng(3)
+    sets = [np.unique(rng.integers(0, 60, n)) for n in (0, 5, 40, 1, 30, 59)]
+    want = [[len(np.intersect1d(a, b)) for b in sets[2:]] for a in sets[:2]]
+    assert near_dedup.shared_counts(sets[:2], sets[2:], width=7).tolist() == want
+
+
 def test_registers_agree_as_often_as_texts_are_similar():
     # One text has 20 more shingles, ten times each: the similarity is 100 / 120.
     random_hashes = np.random.default_rng(9).integers(0, 2**63, (200, 120)).astype(np.uint64)
