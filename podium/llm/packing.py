@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
 import os
+import sys
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -19,12 +21,10 @@ from podium.llm.storage import settle
 LENGTH = 2048
 #: The id put after each document.
 SEPARATOR = 0
-#: Words whose ids a Python worker remembers, about 250 MB.
-CACHED_WORDS = 1_000_000
+#: Memory in bytes for the words whose ids a Python worker remembers. One text's new words may exceed it.
+CACHE_BYTES = 250_000_000
 #: Pieces that one task packs after an exchange.
 PIECES_PER_TASK = 200_000
-#: Times that partitions with gaps exchange documents.
-EXCHANGES = 3
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 PACKED = PIECES + ", sequence_id bigint, offset bigint, certified boolean"
 
@@ -44,6 +44,11 @@ class WordTokenizer:
         self.words.normalizer = normalizers.Sequence([])
         self.words.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.known: dict[str, bytes] = {}
+        self.held = 0
+
+    def _remember(self, word: str, ids: bytes) -> None:
+        self.known[word] = ids
+        self.held += sys.getsizeof(word) + sys.getsizeof(ids) + 100  # The last is for the entry itself.
 
     def _learn(self, parts: set[str]) -> None:
         """Remember the ids of ``parts``. A word with a mark at its end is the word and the mark."""
@@ -58,10 +63,11 @@ class WordTokenizer:
         other = [w for w in parts | {".", ","} if w not in made_of and w not in self.known]
         for tokenizer, batch in ((self.words, stems), (self.whole, other)):
             for part, made in zip(batch, tokenizer.encode_batch_fast(batch, add_special_tokens=False)):
-                self.known[part] = np.array(made.ids, "<u4").tobytes()
+                self._remember(part, np.array(made.ids, "<u4").tobytes())
         self.known[""] = b""
         for part, (stem, mark) in made_of.items():
-            self.known[part] = self.known[stem] + self.known[mark]
+            if part != stem:
+                self._remember(part, self.known[stem] + self.known[mark])
 
     def ids(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian 32-bit numbers."""
@@ -69,8 +75,9 @@ class WordTokenizer:
             parts = text.replace("\n", " ").split(" ")
             new = {p for p in parts if p not in self.known}
             if new:
-                if len(self.known) > CACHED_WORDS:
+                if self.held > CACHE_BYTES:
                     self.known.clear()
+                    self.held = 0
                     new = set(parts)
                 self._learn(new)
             yield b"".join([self.known[p] for p in parts])
@@ -165,7 +172,7 @@ def _packed(pieces: DataFrame, turn: int, length: int) -> DataFrame:
         rows = pd.concat(held, ignore_index=True)
         lengths = rows["length"].to_numpy()
         bins, offsets, count = best_fit(lengths, length)
-        base = (turn << 56) + (TaskContext.get().partitionId() << 32)
+        base = (turn << 52) + (TaskContext.get().partitionId() << 32)
         yield rows.assign(sequence_id=bins + base, offset=offsets, certified=count == fewest_bins(lengths, length))
 
     return settle(pieces.mapInPandas(pack, PACKED))
@@ -183,7 +190,7 @@ def pack_sequences(pieces: DataFrame, length: int = LENGTH) -> DataFrame:
     done = packed.where("certified")
     rest = packed.where("NOT certified")
     sequences = rest.select("sequence_id").distinct().count()
-    for turn in range(1, EXCHANGES + 1):
+    for turn in itertools.count(1):
         if not sequences:
             break
         tasks = 1 + rest.count() // PIECES_PER_TASK

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import sys
 import zlib
 
 import numpy as np
@@ -146,6 +147,20 @@ def test_packing_round_trip(spark):
     assert packing.pack_documents(docs.limit(0), tokenizer_path()).count() == 0
 
 
+def test_word_memory_is_limited_in_bytes(monkeypatch):
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    monkeypatch.setattr(packing, "CACHE_BYTES", 200_000)
+    with open(tokenizer_path(), encoding="utf-8") as file:
+        definition = file.read()
+    tokenizer, plain = packing.WordTokenizer(definition), Tokenizer.from_str(definition)
+    rng = random.Random(1)
+    texts = ["".join(rng.choices("天地玄黄宇宙洪荒", k=400)) + f" word{n} Word{n}," for n in range(300)]
+    for text, ids in zip(texts, tokenizer.ids(texts)):
+        assert ids == np.array(plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        assert sum(map(sys.getsizeof, [*tokenizer.known, *tokenizer.known.values()])) < 220_000
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_no_packing_beats_the_bound(seed):
     lengths = np.random.default_rng(seed).integers(1, 101, 60)
