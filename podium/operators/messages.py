@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium import spec
@@ -22,7 +22,7 @@ from podium.functions.messages import (
     is_quoted_uuid,
 )
 from podium.functions.text import decode_utf8
-from podium.operators.prefix import running_before
+from podium.operators.prefix import CHUNK, running_before
 
 
 def decode_results(records: DataFrame) -> DataFrame:
@@ -129,12 +129,20 @@ def partition_offsets(*topics: DataFrame) -> DataFrame:
 def batch_lags(ranges: DataFrame, records: DataFrame, enriched: DataFrame) -> DataFrame:
     """Per micro-batch, how long its oldest and newest record waited for its averages.
 
-    ``ranges`` has the offsets that each ``batch_id`` read. They are written
-    out one by one, as many as there are records, so records are found by an
-    equality join.
+    ``ranges`` has the offsets that each ``batch_id`` read; those of a partition
+    don't overlap. They are cut where a chunk of :data:`CHUNK` offsets ends, so that each
+    record finds its range as the last one that starts before it in its chunk.
     """
-    read = ranges.select("batch_id", "topic", "partition", F.explode(F.sequence("first_offset", "last_offset")).alias("offset"))
-    times = read.join(records.select("topic", "partition", "offset", "timestamp"), ["topic", "partition", "offset"]).groupBy("batch_id").agg(
+    chunks = F.sequence(F.floor(F.col("first_offset") / CHUNK), F.floor(F.col("last_offset") / CHUNK))
+    starts = ranges.withColumn("_chunk", F.explode(chunks)).select(
+        "topic", "partition", "_chunk", F.greatest("first_offset", F.col("_chunk") * CHUNK).alias("offset"),
+        F.struct("batch_id", "last_offset").alias("_range"), F.lit(None).cast("timestamp").alias("timestamp"))
+    read = records.select(
+        "topic", "partition", F.floor(F.col("offset") / CHUNK).alias("_chunk"), "offset",
+        F.lit(None).cast(starts.schema["_range"].dataType).alias("_range"), "timestamp")
+    upto = Window.partitionBy("topic", "partition", "_chunk").orderBy("offset", F.asc_nulls_first("timestamp")).rowsBetween(Window.unboundedPreceding, 0)
+    found = starts.unionByName(read).withColumn("_range", F.last("_range", ignorenulls=True).over(upto))
+    times = found.where("timestamp IS NOT NULL AND offset <= _range.last_offset").groupBy("_range.batch_id").agg(
         F.count(F.lit(1)).alias("_records"), F.min("timestamp").alias("oldest"), F.max("timestamp").alias("newest"))
     emitted = enriched.groupBy("batch_id").agg(F.max("timestamp").alias("emitted"))
 
@@ -204,6 +212,21 @@ def latest_versions(decoded: DataFrame, keys: Sequence[str] = spec.GROUP_KEYS) -
     )
 
 
+def group_history(enriched: DataFrame) -> DataFrame:
+    """The versions of each group's averages with the time each was valid.
+
+    ``enriched`` is the appended table. Of a group's rows of one time, that of the
+    highest micro-batch counts, then the greatest averages. A version lasts until
+    the averages change; ``valid_to`` is null for the newest.
+    """
+    groups, pair = list(spec.GROUP_KEYS), F.struct("avg_height", "avg_weight")
+    at = enriched.groupBy(*groups, "timestamp").agg(F.max(F.struct("batch_id", "avg_height", "avg_weight")).alias("row"))
+    rows = at.select(*groups, F.col("timestamp").alias("valid_from"), "row.avg_height", "row.avg_weight")
+    in_time = Window.partitionBy(*groups).orderBy("valid_from")
+    changed = rows.withColumn("_before", F.lag(pair).over(in_time)).where(~pair.eqNullSafe(F.col("_before")))
+    return changed.select(*groups, "avg_height", "avg_weight", "valid_from", F.lead("valid_from").over(in_time).alias("valid_to"))
+
+
 def replayed_versions(decoded: DataFrame) -> DataFrame:
     """Group versions received more than once with identical averages."""
     cols = [*spec.GROUP_KEYS, "avg_height", "avg_weight"]

@@ -424,3 +424,19 @@ WITH m AS (SELECT r.*, d.sport, d.medal FROM result_messages r JOIN ({_DECODED_R
      f AS (SELECT * FROM m QUALIFY key IS NULL OR row_number() OVER (PARTITION BY key, value ORDER BY "offset", "partition") = 1)
 SELECT date_trunc('hour', timestamp) AS hour, sport, count(*) AS messages, count(medal) AS medals FROM f GROUP BY ALL
 """
+
+# Versions of each group's averages in the enriched table, with the time each was valid.
+HISTORY_SQL = """
+WITH picked AS (
+  SELECT sport, medal, sex, country_noc, timestamp, avg_height, avg_weight
+  FROM athlete_enriched
+  QUALIFY row_number() OVER (PARTITION BY sport, medal, sex, country_noc, timestamp
+    ORDER BY batch_id DESC, avg_height DESC NULLS LAST, avg_weight DESC NULLS LAST) = 1),
+before AS (
+  SELECT *, row_number() OVER g AS n, lag(avg_height) OVER g AS old_height, lag(avg_weight) OVER g AS old_weight
+  FROM picked WINDOW g AS (PARTITION BY sport, medal, sex, country_noc ORDER BY timestamp))
+SELECT sport, medal, sex, country_noc, avg_height, avg_weight, timestamp AS valid_from,
+       lead(timestamp) OVER (PARTITION BY sport, medal, sex, country_noc ORDER BY timestamp) AS valid_to
+FROM before
+WHERE n = 1 OR avg_height IS DISTINCT FROM old_height OR avg_weight IS DISTINCT FROM old_weight
+"""

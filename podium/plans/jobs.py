@@ -461,6 +461,13 @@ def enriched_batch_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return msg.batch_updates(msg.decode_enriched(_enriched_records(spark, tables_dir)))
 
 
+def enriched_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The enriched table as a history of each group's averages, written as a table."""
+    path = scratch_dir(spark, "history")
+    msg.group_history(read_table(spark, tables_dir, "athlete_enriched")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # ------------------------------------------------------- enrichment, as batch
 
 

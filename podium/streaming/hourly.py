@@ -20,10 +20,12 @@ from podium.sources.topic import Topic, stream_topic
 def received(records: DataFrame) -> DataFrame:
     """Topic records as rows to count: the message's identity (null without a key), place, hour, sport and medal."""
     fields = decode_json(decode_utf8("value"), RESULT_MESSAGE_SCHEMA)
+    seconds = F.unix_seconds("timestamp")
+    hour = F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600)))  # In UTC, whatever the session's time zone.
     same = F.concat_ws(":", F.sha2("key", 256), F.sha2("value", 256))
     return records.select(
         F.when(F.col("key").isNotNull(), same).alias("message"),
-        "offset", "partition", F.date_trunc("hour", "timestamp").alias("hour"),
+        "offset", "partition", hour.alias("hour"),
         fields["sport"].alias("sport"), fields["medal"].alias("medal"),
     )
 

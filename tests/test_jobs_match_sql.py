@@ -47,6 +47,7 @@ CASES = [
     (jobs.latest_enriched_averages, q.LATEST_VERSIONS_SQL, None),
     (jobs.enriched_replayed_versions, q.REPLAYED_VERSIONS_SQL, None),
     (jobs.enriched_batch_updates, q.BATCH_UPDATES_SQL, None),
+    (jobs.enriched_history, q.HISTORY_SQL, None),
     (jobs.enrich_result_messages, q.ENRICHED_MESSAGES_SQL, None),
     (jobs.orphan_messages, q.ORPHAN_MESSAGES_SQL, None),
     (jobs.enrichment_match_counts, q.MATCH_COUNTS_SQL, None),
@@ -71,3 +72,13 @@ def test_job_matches_sql(spark, request, table_set, job, sql, columns):
 def test_sinks_hold_the_same_versions(spark, request, table_set):
     rows = jobs.sink_consistency(spark, request.getfixturevalue(table_set)).collect()
     assert rows and all(r.status == "same" and r.topic_copies == 1 and r.table_copies == 1 for r in rows)
+
+
+def test_hours_are_those_of_utc(spark, tiny):
+    want = {(r.hour, r.sport, r.messages) for r in jobs.results_per_hour(spark, tiny).collect()}
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        got = {(r.hour, r.sport, r.messages) for r in jobs.results_per_hour(spark, tiny).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == want
