@@ -46,10 +46,6 @@ class WordTokenizer:
         self.known: dict[str, bytes] = {}
         self.held = 0
 
-    def _remember(self, word: str, ids: bytes) -> None:
-        self.known[word] = ids
-        self.held += sys.getsizeof(word) + sys.getsizeof(ids) + 100  # The last is for the entry itself.
-
     def _learn(self, parts: set[str]) -> None:
         """Remember the ids of ``parts``. A word with a mark at its end is the word and the mark."""
         made_of: dict[str, tuple[str, str]] = {}
@@ -63,11 +59,13 @@ class WordTokenizer:
         other = [w for w in parts | {".", ","} if w not in made_of and w not in self.known]
         for tokenizer, batch in ((self.words, stems), (self.whole, other)):
             for part, made in zip(batch, tokenizer.encode_batch_fast(batch, add_special_tokens=False)):
-                self._remember(part, np.array(made.ids, "<u4").tobytes())
+                self.known[part] = np.array(made.ids, "<u4").tobytes()
         self.known[""] = b""
         for part, (stem, mark) in made_of.items():
-            if part != stem:
-                self._remember(part, self.known[stem] + self.known[mark])
+            self.known[part] = self.known[stem] + self.known[mark]
+        new = [*stems, *other, *(part for part, (stem, _) in made_of.items() if part != stem)]
+        sizes = map(sys.getsizeof, itertools.chain(new, map(self.known.__getitem__, new)))
+        self.held += sum(sizes) + 100 * len(new)  # The last is for the entries themselves.
 
     def ids(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian 32-bit numbers."""
