@@ -25,8 +25,12 @@ def _deletions(name: Column) -> Column:
 
 
 def _variants(names: DataFrame) -> DataFrame:
-    """``names`` (country_noc, name) once for each deletion variant."""
-    return names.select("country_noc", "name", F.explode(_deletions(F.col("name"))).alias("variant"))
+    """``names`` (country_noc, name) once for each deletion variant.
+
+    A name becomes hundreds of rows, so even a few names are dealt to all tasks first.
+    """
+    tasks = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return names.select("country_noc", "name").repartition(tasks, "country_noc", "name").select("country_noc", "name", F.explode(_deletions(F.col("name"))).alias("variant"))
 
 
 def match_names(results: DataFrame, bio: DataFrame) -> DataFrame:

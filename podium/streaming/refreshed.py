@@ -84,16 +84,18 @@ def _share_changes(key: tuple, records: Iterator[pd.DataFrame], state: GroupStat
                 event = json.dumps([sport, medal])
                 new_counts[event] = new_counts.get(event, 0) + int(messages)
     state.update((json.dumps(new_counts), json.dumps(new_bios)))
-    rows = []
+    # A group of (sport, medal, sex, country) gets what its bios bring now, less what they brought before.
+    shares: dict[tuple, list[float]] = {}
     for event, count in new_counts.items():
-        sport, medal = json.loads(event)
-        for sign, times, held in ((-1, counts.get(event, 0), bios), (1, count, new_bios)):
+        if count == counts.get(event, 0) and new_bios == bios:
+            continue
+        for times, held in ((-counts.get(event, 0), bios), (count, new_bios)):
             for b in held if times else []:
-                rows.append((sport, medal, b["sex"], b["country_noc"], *(sign * times * (b.get(c) or 0) for c in ("bio_rows", *SUMS))))
-    if rows:
-        columns = [*spec.GROUP_KEYS, "joined_rows", *SUMS]
-        changes = pd.DataFrame(rows, columns=columns).groupby(list(spec.GROUP_KEYS), dropna=False, as_index=False).sum()
-        yield changes.astype({"medal": object}).where(changes.notna(), None)
+                share = shares.setdefault((*json.loads(event), b["sex"], b["country_noc"]), [0] * (1 + len(SUMS)))
+                for i, column in enumerate(("bio_rows", *SUMS)):
+                    share[i] += times * (b.get(column) or 0)
+    if shares:
+        yield pd.DataFrame([(*group, *share) for group, share in shares.items()], columns=[*spec.GROUP_KEYS, "joined_rows", *SUMS])
 
 
 def run_shares(
