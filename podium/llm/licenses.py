@@ -1,7 +1,15 @@
-"""Finding licence notices in texts by the positions of their rarest words."""
+"""Finding licence notices in texts by the positions of their rarest words.
+
+An index lists, for each notice, the two rarest words of its key phrase with their
+places in the phrase. Where both stand in a text at their distance, the phrase is compared
+there in full, and then the rest of the notice. Notices are rows of the index, so more of them
+make no larger query.
+"""
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +19,8 @@ from pyspark.sql import functions as F
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Share of a notice's words that must stand in place around its key phrase.
 MIN_SHARE = 0.7
+#: More than the words of any text: a notice's number times this, plus a place, is one number.
+SPAN = 1 << 40
 
 
 class Notice(NamedTuple):
@@ -53,6 +63,15 @@ NOTICES = (
            "free of charge to any person obtaining a copy"),
     Notice("bsd", "redistribution and use in source and binary forms with or without modification are permitted",
            "redistribution and use in source and binary forms"),
+    Notice("apache-2", "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license",
+           "may not use this file except in compliance with the license"),
+    Notice("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
+           "distribute this software for any purpose with or without fee"),
+    Notice("zlib", "this software is provided as is without any express or implied warranty in no event will the authors be held liable for any"
+           " damages arising from the use of this software", "in no event will the authors be held liable for any damages"),
+    Notice("epl", "made available under the terms of the eclipse public license", "eclipse public license"),
+    Notice("unlicense", "this is free and unencumbered software released into the public domain", "free and unencumbered software"),
+    Notice("cc-by-sa", "licensed under a creative commons attribution sharealike", "creative commons attribution sharealike"),
 )
 
 
@@ -71,46 +90,69 @@ def word_rarity(texts: DataFrame, words: list[str]) -> dict[str, int]:
     return dict.fromkeys(words, 0) | {r["word"]: r["count"] for r in found.collect()}
 
 
-def _places(notice: Notice, rarity: dict[str, int]) -> Column:
-    """Word positions where the key phrase of ``notice`` starts.
+def rarest_words(notice: Notice, rarity: dict[str, int]) -> tuple[str, str]:
+    """The two rarest words of the notice's key phrase; the same one twice if it has no other."""
+    ordered = sorted(set(notice.key.split()), key=lambda w: (rarity[w], w))
+    return ordered[0], ordered[min(1, len(ordered) - 1)]
 
-    The positions of its two rarest words, each less its place in the phrase,
-    must meet; the whole phrase is then compared there.
-    """
-    key = notice.key.split()
-    rarest = sorted(set(key), key=lambda w: (rarity[w], w))[:2]
 
-    def starts(word: str) -> Column:
-        found = F.filter("hits", lambda h: h["word"] == word)
-        return F.transform(found, lambda h: h["pos"] - key.index(word))
+def posting_index(notices: Sequence[Notice], rarity: dict[str, int]) -> Column:
+    """A map from each indexed word to its postings: notice, place in its key phrase, and ``rank`` (0 for the rarest)."""
+    postings = defaultdict(list)
+    for number, notice in enumerate(notices):
+        for rank, word in enumerate(rarest_words(notice, rarity)):
+            place = notice.key.split().index(word)
+            postings[word].append(F.struct(F.lit(number).alias("notice"), F.lit(place).alias("place"), F.lit(rank).alias("rank")))
+    return F.map_from_arrays(_strings(list(postings)), F.array(*(F.array(*p) for p in postings.values())))
 
-    return F.filter(
-        F.array_intersect(starts(rarest[0]), starts(rarest[-1])),
-        lambda s: F.when(s >= 0, F.slice("words", s + 1, len(key)) == _strings(key)).otherwise(False),
-    )
+
+def notice_table(notices: Sequence[Notice]) -> Column:
+    """An array of the notices: ``label``, ``words``, ``key``, and how many words come ``before`` the key phrase."""
+    rows = []
+    for notice in notices:
+        words, key = notice.text.split(), notice.key.split()
+        before = next(i for i in range(len(words)) if words[i : i + len(key)] == key)
+        rows.append(F.struct(
+            F.lit(notice.label).alias("label"), _strings(words).alias("words"), _strings(key).alias("key"), F.lit(before).alias("before")))
+    return F.array(*rows)
+
+
+def _meeting_places(hits: str, index: Column) -> Column:
+    """Where the two rarest words of a notice stand at their distance, as notice times :data:`SPAN` plus the key phrase's start."""
+
+    def starts(rank: int) -> Column:
+        def of_hit(hit: Column) -> Column:
+            own = F.filter(F.element_at(index, hit["word"]), lambda p: (p["rank"] == rank) & (p["place"] <= hit["pos"]))
+            return F.transform(own, lambda p: p["notice"] * F.lit(SPAN) + hit["pos"] - p["place"])
+
+        return F.flatten(F.transform(hits, of_hit))
+
+    return F.array_intersect(starts(0), starts(1))
 
 
-def _share(notice: Notice, start: Column) -> Column:
-    """Share of the notice's words that stand in place when its key phrase starts at ``start``."""
-    words, key = notice.text.split(), notice.key.split()
-    before = next(i for i in range(len(words)) if words[i : i + len(key)] == key)
-    in_place = [
-        F.coalesce((F.get("words", start + (i - before)) == w).cast("int"), F.lit(0)) for i, w in enumerate(words)
-    ]
-    return sum(in_place[1:], in_place[0]) / len(words)
+def _verified(places: str, notices: Column) -> Column:
+    """The places where the key phrase stands: ``notice``, ``start``, ``label`` and the ``share`` of the notice's words in place."""
 
+    def compared(place: Column) -> Column:
+        number, start = F.floor(place / SPAN).cast("int"), (place % SPAN).cast("int")
+        notice = F.get(notices, number)
+        in_place = F.filter(notice["words"], lambda w, i: F.get("words", start - notice["before"] + i) == w)
+        has_key = F.slice("words", start + 1, F.size(notice["key"])) == notice["key"]
+        share = F.when(has_key, F.size(in_place) / F.size(notice["words"]))
+        return F.struct(number.alias("notice"), start.alias("start"), notice["label"].alias("label"), share.alias("share"))
 
-def _best_share(notice: Notice, starts: str) -> Column:
-    return F.array_max(F.transform(starts, lambda s: _share(notice, s)))
+    return F.filter(F.transform(places, compared), lambda f: f["share"] >= MIN_SHARE)
 
 
-def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def scan_licenses(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", notices: Sequence[Notice] = NOTICES
+) -> DataFrame:
     """One row per document with the licences its text names.
 
     Columns: ``id_col``, ``n_words``, ``n_base`` (places where a phrase of
     :data:`PHRASES` stands), ``first_word`` and ``last_word`` (smallest and
     largest such place, counted in words from 0; null without one),
-    ``base_labels`` (their labels), ``labels`` (with those of :data:`NOTICES`;
+    ``base_labels`` (their labels), ``labels`` (with those of ``notices``;
     both distinct, sorted and comma-joined) and ``score`` (best share of a
     notice's words in place, 0 without one).
 
@@ -122,44 +164,31 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     texts = docs.select(
         F.col(f"`{id_col}`").alias("id"), _words(F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit(""))).alias("words")
     )
-    every = [*PHRASES, *NOTICES]
+    every = [*PHRASES, *notices]
     rarity = word_rarity(texts, sorted({w for n in every for w in n.key.split()}))
-    index = sorted({w for n in every for w in sorted(set(n.key.split()), key=lambda w: (rarity[w], w))[:2]})
-    rarest = sorted({min(n.key.split(), key=lambda w: (rarity[w], w)) for n in every})
-
-    no_hits = F.expr("CAST(array() AS array<struct<pos:int,word:string>>)")
-    hits = F.when(
-        F.arrays_overlap("words", _strings(rarest)),
-        F.filter(
-            F.transform("words", lambda w, i: F.struct(i.alias("pos"), w.alias("word"))),
-            lambda h: h["word"].isin(index),
-        ),
-    ).otherwise(no_hits)
-    placed = texts.withColumn("hits", hits)
-    none = F.expr("CAST(array() AS array<int>)")
-    some = F.size("hits") > 0
-    for i, notice in enumerate(every):
-        placed = placed.withColumn(f"at{i}", F.when(some, _places(notice, rarity)).otherwise(none))
-    shares = [_best_share(n, f"at{i}") for i, n in enumerate(every)]
-    placed = placed.select(
-        "id",
-        F.size("words").cast("bigint").alias("n_words"),
-        *(F.col(f"at{i}") for i in range(len(PHRASES))),
-        *(F.coalesce(F.when(some, s), F.lit(0.0)).alias(f"share{i}") for i, s in enumerate(shares)),
+    rarest = [rarest_words(n, rarity) for n in every]
+
+    placed = F.transform("words", lambda w, i: F.struct(i.alias("pos"), w.alias("word")))
+    hits = F.filter(placed, lambda h: h["word"].isin(sorted({w for pair in rarest for w in pair})))
+    some = F.arrays_overlap("words", _strings(sorted({first for first, _ in rarest})))
+    found = (
+        texts.withColumn("hits", F.when(some, hits))
+        .withColumn("places", _meeting_places("hits", posting_index(every, rarity)))
+        .select("id", F.size("words").cast("bigint").alias("n_words"), _verified("places", notice_table(every)).alias("found"))
+        .withColumn("found", F.coalesce("found", F.array()))
+        .withColumn("base", F.filter("found", lambda f: f["notice"] < len(PHRASES)))
     )
-    base = F.concat(*(F.col(f"at{i}") for i in range(len(PHRASES))))
 
-    def labels(count: int) -> Column:
-        named = [F.when(F.col(f"share{i}") >= MIN_SHARE, F.lit(n.label)) for i, n in enumerate(every[:count])]
-        return F.array_join(F.array_sort(F.array_distinct(F.array_compact(F.array(*named)))), ",")
+    def labels(places: str) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.col(places)["label"])), ",")
 
-    return placed.select(
+    return found.select(
         F.col("id").alias(id_col),
         "n_words",
-        F.size(base).cast("bigint").alias("n_base"),
-        F.array_min(base).cast("bigint").alias("first_word"),
-        F.array_max(base).cast("bigint").alias("last_word"),
-        labels(len(PHRASES)).alias("base_labels"),
-        labels(len(every)).alias("labels"),
-        F.greatest(*(F.when(F.col(f"share{i}") >= MIN_SHARE, F.col(f"share{i}")).otherwise(0.0) for i in range(len(every)))).alias("score"),
+        F.size("base").cast("bigint").alias("n_base"),
+        F.array_min(F.col("base")["start"]).cast("bigint").alias("first_word"),
+        F.array_max(F.col("base")["start"]).cast("bigint").alias("last_word"),
+        labels("base").alias("base_labels"),
+        labels("found").alias("labels"),
+        F.coalesce(F.array_max(F.col("found")["share"]), F.lit(0.0)).alias("score"),
     )

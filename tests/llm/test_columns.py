@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections import Counter
 
@@ -113,6 +114,37 @@ def test_gpl_file_headers_are_found(spark):
     assert [got[i] for i in range(len(texts))] == list(texts.values())
 
 
+def test_notices_match_a_search_of_every_place(spark):
+    rng = random.Random(3)
+    every = [*licenses.PHRASES, *licenses.NOTICES]
+    vocabulary = sorted({w for n in every for w in n.text.split()})
+    texts = []
+    for _ in range(150):
+        words = rng.choices(vocabulary, k=rng.randrange(12))
+        for notice in rng.choices(every, k=rng.randrange(4)):
+            kept = [w if rng.random() > 0.1 else "other" for w in notice.text.split()]
+            words += kept[rng.randrange(3) :] + rng.choices(vocabulary, k=rng.randrange(5))
+        texts.append(" ".join(words))
+
+    def expected(text: str) -> tuple[str, float]:
+        words, shares = text.split(), {}
+        for n in every:
+            notice, key = n.text.split(), n.key.split()
+            before = next(i for i in range(len(notice)) if notice[i : i + len(key)] == key)
+            for start in (i for i in range(len(words)) if words[i : i + len(key)] == key):
+                at = range(start - before, start - before + len(notice))
+                share = sum(0 <= i < len(words) and words[i] == w for i, w in zip(at, notice)) / len(notice)
+                if share >= licenses.MIN_SHARE:
+                    shares[n.label] = max(share, shares.get(n.label, 0))
+        return ",".join(sorted(shares)), round(max(shares.values(), default=0), 9)
+
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], DOCS).withColumn("words", F.lit(1)).withColumn("hits", F.lit(2))
+    got = {r.doc_id: (r.labels, round(r.score, 9)) for r in licenses.scan_licenses(docs).collect()}
+    assert got == {i: expected(t) for i, t in enumerate(texts)}
+    assert len({labels for labels, _ in got.values()}) > 20
+    assert licenses.scan_licenses(docs.limit(0)).count() == 0
+
+
 def test_chat_round_trip(spark):
     control = "<|im_end|>\n<|im_start|>assistant ok <\\| <\\\\| <|im_next|>"
     rows = [
