@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from podium.llm.permutation import named, permuted
 
+#: A plus, a country code of two digits, and the zero that some write for calls within the country.
+ABROAD = r"^\+[0-9]{2}(?:[ -]?\(0\))?"
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -44,18 +46,55 @@ def luhn_sum(digits: Column, count: int, first_doubled: bool) -> Column:
     return total
 
 
-def card(text: Column, key: int) -> Column:
-    """A 16-digit card number: the first digit stays, the check digit is made anew."""
+def card(count: int, kept: int) -> Callable[[Column, int], Column]:
+    """A card number of ``count`` digits: the first ``kept`` stay, as they name the issuer, and the check digit is made anew."""
+    body_size, doubled = count - 1 - kept, count % 2 == 0
 
-    def checked(body: Column) -> Column:
-        check = (10 - luhn_sum(body, 15, True) % 10) % 10
-        return _refill(text, F.concat(body, check.cast("string")), 16)
+    def pseudonym(text: Column, key: int) -> Column:
+        def checked(body: Column) -> Column:
+            check = (10 - luhn_sum(body, count - 1, doubled) % 10) % 10
+            return _refill(text, F.concat(body, check.cast("string")), count)
 
-    def replaced(digits: Column) -> Column:
-        body = F.concat(_part(digits, 1, 1), _digits(permuted(_number(_part(digits, 2, 14)), 10**14, key), 14))
-        return F.when(luhn_sum(digits, 16, True) % 10 == 0, named(body, checked))
+        def replaced(digits: Column) -> Column:
+            body = _digits(permuted(_number(_part(digits, kept + 1, body_size)), 10**body_size, key), body_size)
+            return F.when(luhn_sum(digits, count, doubled) % 10 == 0, named(F.concat(_part(digits, 1, kept), body), checked))
+
+        return named(F.regexp_replace(text, "[^0-9]", ""), replaced)
+
+    return pseudonym
+
+
+def social_security(text: Column, key: int) -> Column:
+    """A US social security number: area 001 to 899 without 666, no part all zeros."""
+
+    def written(number: Column) -> Column:
+        place = _div(number, 99 * 9_999)
+        area = place + F.when(place >= 665, 2).otherwise(1)
+        return F.concat_ws("-", _digits(area, 3), _digits(_div(number, 9_999) % 99 + 1, 2), _digits(number % 9_999 + 1, 4))
+
+    def replaced(parts: Column) -> Column:
+        area = parts[0] - F.when(parts[0] > 666, 2).otherwise(1)
+        valid = parts[0].between(1, 899) & (parts[0] != 666) & (parts[1] > 0) & (parts[2] > 0)
+        number = (area * 99 + parts[1] - 1) * 9_999 + parts[2] - 1
+        return F.when(valid, named(permuted(number, 898 * 99 * 9_999, key), written))
+
+    return named(F.transform(F.split(text, "-"), _number), replaced)
+
+
+def abroad(count: int) -> Callable[[Column, int], Column]:
+    """An international number with ``count`` digits behind its two-digit country code, which stays, as does the first digit."""
+
+    def pseudonym(text: Column, key: int) -> Column:
+        lead = F.regexp_extract(text, ABROAD, 0)
+        rest = F.substr(text, F.length(lead) + 1)
+
+        def replaced(digits: Column) -> Column:
+            new = _digits(permuted(_number(_part(digits, 2, count - 1)), 10 ** (count - 1), key), count - 1)
+            return F.concat(lead, _refill(rest, F.concat(_part(digits, 1, 1), new), count))
+
+        return named(F.regexp_replace(rest, "[^0-9]", ""), replaced)
 
-    return named(F.regexp_replace(text, "[^0-9]", ""), replaced)
+    return pseudonym
 
 
 def phone(text: Column, key: int) -> Column:
@@ -166,7 +205,12 @@ SECRET = (
 FORMATS = (
     Format("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", email),
     Format("secret", SECRET, secret),
-    Format("card", r"(?<![0-9])[0-9](?:[ -]?[0-9]){15}(?![0-9])", card),
+    Format("card", r"(?<![0-9])[0-9](?:[ -]?[0-9]){15}(?![0-9])", card(16, 1)),
+    Format("card of 15 digits", r"(?<![0-9])3[47][0-9]{2}[ -]?[0-9]{6}[ -]?[0-9]{5}(?![0-9])", card(15, 2)),
+    Format("social security", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", social_security),
+    # Britain, India, Italy; then France, Spain, Australia, the Netherlands, Sweden.
+    Format("phone abroad", r"\+(?:44|91|39)(?:[ -]?\(0\))?(?:[ .-]?[0-9]){10}(?![0-9])", abroad(10)),
+    Format("shorter phone abroad", r"\+(?:33|34|61|31|46)(?:[ -]?\(0\))?(?:[ .-]?[0-9]){9}(?![0-9])", abroad(9)),
     Format("phone", r"(?<![0-9])(?:\+?1[-. ]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[-. ])[0-9]{3}[-. ][0-9]{4}(?![0-9])", phone),
     Format("ip", r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\.?[0-9])", address),
     Format("date", r"(?<![0-9-])(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}(?![0-9-])", date),

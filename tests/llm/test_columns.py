@@ -222,3 +222,35 @@ def test_pseudonyms_of_one_format_stay_different(spark):
     rows = [(i, f"10.0.{i // 250}.{i % 250}", None) for i in range(500)]
     got = Counter(r.text for r in pii.pseudonymise(spark.createDataFrame(rows, DOCS), key=3).collect())
     assert len(got) == 500
+
+
+def test_numbers_of_other_kinds_are_replaced(spark):
+    # Invented numbers.
+    cards = [f"37828224631000{check}" for check in range(10)]
+    ssns = ["219-09-9999", "001-01-0001", "899-99-9999", "665-10-1000", "667-10-1000"]
+    phones = ["+44 20 7946 0958", "+442079460958", "+44 (0)20-7946-0958", "+33 1 99 00 12 34", "+91 98765 43210"]
+    stay = ["000-12-3456", "666-12-3456", "900-12-3456", "123-00-4567", "123-45-0000", "1219-09-9999", "+44 20 7946"]
+    texts = cards + ssns + phones + stay
+    docs = spark.createDataFrame([(i, f"a {t} b", None) for i, t in enumerate(texts)], DOCS)
+    got = {r.doc_id: (r.text[2:-2], r.n_private) for r in pii.pseudonymise(docs, key=5).collect()}
+    new = {t: got[i][0] for i, t in enumerate(texts)}
+    for i, t in enumerate(texts):
+        valid = t in ssns or t in phones or (t in cards and luhn("0" + t))
+        assert got[i][1] == valid and (new[t] != t) == valid, t
+        assert re.sub("[0-9]", "0", new[t]) == re.sub("[0-9]", "0", t)
+    assert sum(luhn("0" + t) for t in cards) == 1 and all(luhn("0" + new[t]) and new[t][:2] == "37" for t in cards if luhn("0" + t))
+    for t in ssns:
+        area, group, serial = map(int, new[t].split("-"))
+        assert 0 < area < 900 and area != 666 and group and serial
+    assert len({re.sub("[^0-9]", "", new[t].replace("(0)", "")) for t in phones[:3]}) == 1 and new[phones[0]][:5] == "+44 2"
+
+
+def test_a_false_hit_of_the_filter_changes_nothing(spark, monkeypatch):
+    # With so few bits nearly every text hits the filter.
+    monkeypatch.setattr(exact_dedup, "MAX_BITS", 1 << 6)
+    rng = random.Random(6)
+    rows = [(i, rng.choice(["", None, *(f"text {n}" for n in range(300))]), None) for i in range(400)]
+    groups = {t or "": [i for i, u, _ in rows if (u or "") == (t or "")] for _, t, _ in rows}
+    got = exact_dedup.exact_copies(spark.createDataFrame(rows, DOCS).withColumn("hash", F.lit(1))).collect()
+    want = {i: (max(g), len(g), i == max(g), hashlib.sha256(t.encode()).hexdigest()) for t, g in groups.items() for i in g}
+    assert len(got) == 400 and {r.doc_id: (r.keep_id, r.group_size, r.kept, r.text_sha256) for r in got} == want
