@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podium.operators.athletes import comparable_name
@@ -12,25 +16,56 @@ from podium.operators.components import components
 MOST_EDITS = 2
 
 
-def _deletions(name: Column) -> Column:
-    """Hashes of all texts left when up to two characters of ``name`` are deleted."""
+#: Odd, so that it has an inverse modulo 2 ** 64.
+_BASE = 0x9E3779B97F4A7C15
+_BLOCK = 1 << 20
+
 
-    def without(i: Column, j: Column) -> Column:
-        """``name`` without its characters ``i`` and ``j``; 0 deletes none."""
-        between = F.substring(name, i + 1, F.greatest(j - i - 1, F.lit(0)))
-        return F.xxhash64(F.concat(F.substring(name, F.lit(1), F.greatest(i - 1, F.lit(0))), between, F.substring(name, j + 1, F.length(name))))
+def _deletion_hashes(names: list[str]) -> np.ndarray:
+    """A row for each of the equally long ``names``: hashes of all texts left when up to two characters are deleted.
 
-    places = F.sequence(F.lit(0), F.length(name))
-    return F.array_distinct(F.flatten(F.transform(places, lambda i: F.transform(F.sequence(i, F.length(name)), lambda j: without(i, j)))))
+    A text's hash is the sum of its characters' hashes times the powers of a base, so those
+    of its variants follow from the sums up to each place, and no variant is written out.
+    """
+    n = len(names[0])
+    codes = np.frombuffer("".join(names).encode("utf-32-le", "surrogatepass"), dtype="<u4").reshape(len(names), n).astype(np.uint64) + np.uint64(1)
+    codes *= np.uint64(0xBF58476D1CE4E5B9)
+    codes ^= codes >> np.uint64(31)
+    codes *= np.uint64(0x94D049BB133111EB)
+    powers = np.array([pow(_BASE, k, 1 << 64) for k in range(n)], dtype=np.uint64)
+    back = [np.uint64(pow(_BASE, -k, 1 << 64)) for k in (1, 2)]
+    upto = np.zeros((len(names), n + 1), dtype=np.uint64)
+    np.cumsum(codes * powers, axis=1, out=upto[:, 1:])
+    whole = upto[:, n:]
+    one = upto[:, :n] + (whole - upto[:, 1:]) * back[0]
+    i, j = np.triu_indices(n, 1)
+    two = upto[:, i] + (upto[:, j] - upto[:, i + 1]) * back[0] + (whole - upto[:, j + 1]) * back[1]
+    return np.concatenate([whole, one, two], axis=1)
+
+
+def _hashed_variants(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """``names`` (name_key, country, name) once for each different variant, as ``variant`` and ``name_key``."""
+    for batch in batches:
+        for length, same in batch.groupby(batch["name"].str.len()):
+            rows = max(1, _BLOCK // (length * length))
+            for start in range(0, len(same), rows):
+                part = same.iloc[start : start + rows]
+                found = np.sort(_deletion_hashes(part["name"].tolist()), axis=1)
+                new = np.ones(found.shape, dtype=bool)
+                new[:, 1:] = found[:, 1:] != found[:, :-1]
+                variants = (found ^ part["country"].to_numpy().astype(np.uint64)[:, None]).astype(np.int64)
+                yield pd.DataFrame({"variant": variants[new], "name_key": np.repeat(part["name_key"].to_numpy(), new.sum(axis=1))})
 
 
 def _variants(names: DataFrame) -> DataFrame:
-    """``names`` (country_noc, name) once for each deletion variant.
+    """``names`` (name_key, country_noc, name) once for each deletion variant.
 
-    A name becomes hundreds of rows, so even a few names are dealt to all tasks first.
+    A name becomes hundreds of rows, so even a few names are dealt to all tasks first,
+    and these rows hold two numbers each.
     """
     tasks = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return names.select("country_noc", "name").repartition(tasks, "country_noc", "name").select("country_noc", "name", F.explode(_deletions(F.col("name"))).alias("variant"))
+    dealt = names.select("name_key", F.xxhash64("country_noc").alias("country"), "name").repartition(tasks, "name_key")
+    return dealt.mapInPandas(_hashed_variants, "variant bigint, name_key bigint")
 
 
 def match_names(results: DataFrame, bio: DataFrame) -> DataFrame:
@@ -45,6 +80,7 @@ def match_names(results: DataFrame, bio: DataFrame) -> DataFrame:
     Two texts within two edits become equal when up to two characters of either are
     deleted. So names meet on these variants, not with every name of their country, and only
     those that meet are compared. A name of n characters has about n * n / 2 variants.
+    Variants and names are hashed for this; as hashes may collide, the texts are compared last.
     """
     named = "name IS NOT NULL AND country_noc IS NOT NULL"
     known = bio.select("country_noc", comparable_name(F.col("name")).alias("name"), "athlete_id").where(named)
@@ -52,9 +88,13 @@ def match_names(results: DataFrame, bio: DataFrame) -> DataFrame:
     printed = results.select("country_noc", comparable_name(F.col("athlete")).alias("name")).where(named)
     printed = printed.groupBy("country_noc", "name").agg(F.count(F.lit(1)).alias("results"))
     unknown = printed.join(known, ["country_noc", "name"], "left_anti")
-    right = _variants(known).withColumnRenamed("name", "known_name")
-    met = _variants(unknown).join(right, ["country_noc", "variant"]).select("country_noc", "name", "known_name").distinct()
-    near = met.withColumn("distance", F.levenshtein("name", "known_name")).where(F.col("distance") <= MOST_EDITS)
+    name_key = F.xxhash64("country_noc", "name").alias("name_key")
+    misspelt = unknown.select(name_key, "country_noc", "name")
+    right = known.select(name_key, "country_noc", "name")
+    # Spark takes the variants for as small as the names and would send them all to the driver to broadcast them.
+    met = _variants(misspelt).hint("merge").join(_variants(right).withColumnRenamed("name_key", "known_key"), "variant").select("name_key", "known_key").distinct()
+    texts = right.select(F.col("name_key").alias("known_key"), "country_noc", F.col("name").alias("known_name"))
+    near = met.join(misspelt, "name_key").join(texts, ["known_key", "country_noc"]).withColumn("distance", F.levenshtein("name", "known_name")).where(F.col("distance") <= MOST_EDITS)
     ids = known.select("country_noc", F.col("name").alias("known_name"), "ids")
     found = near.join(ids, ["country_noc", "known_name"]).groupBy("country_noc", "name", "distance").agg(
         F.array_sort(F.collect_list("known_name")).alias("names"),

@@ -68,6 +68,23 @@ def test_misspelt_names_match_all_pairs(spark):
     assert {(r.name, r.country_noc): (r.results, r.distance, r.names, r.athlete_ids) for r in got} == want
 
 
+def test_variants_of_names_are_not_broadcast(spark):
+    names = [(i, f"Ana {i:05d} Berg", "NOR") for i in range(40)]
+    bio = spark.createDataFrame([(*n, None) for n in names], BIO)
+    matched = identities.match_names(spark.createDataFrame(names, RESULTS), bio)
+    plan = matched._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line and "variant#" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
+def test_hashes_are_those_of_the_shortened_names():
+    left = {name: set(identities._deletion_hashes([name])[0].tolist()) for name in ("Zoë Å", "Юрий", "ab", "x")}
+    for name, hashes in left.items():
+        places = range(len(name))
+        shorter = {"".join(c for k, c in enumerate(name) if k not in (i, j)) for i in places for j in places}
+        assert hashes == {int(identities._deletion_hashes([s])[0, 0]) for s in shorter | {name} if s} | ({0} if "" in shorter else set())
+
+
 def united(links: list[tuple[int, int]], nodes: set[int]) -> dict[int, int]:
     least = {n: n for n in nodes}
     for _ in nodes:
