@@ -19,6 +19,8 @@ Scale notes:
   updates are picked up; ``cache_dimension`` freezes its summary instead,
   cached and hash-partitioned on the join key, so micro-batches shuffle only
   their own messages.
+* A run that drains a long topic reads larger micro-batches the larger the bio
+  table is (:func:`segments_per_batch`).
 * The aggregation state lives in the checkpoint, which also fixes the
   number of state partitions across restarts.
 * Delivery is at least once: a micro-batch redone after a failure between
@@ -28,6 +30,7 @@ Scale notes:
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -43,7 +46,7 @@ from podium.operators.measures import filter_numeric, filter_required
 from podium.operators.messages import decode_enriched, decode_results
 from podium.operators.profiling import filter_counts
 from podium.sources.jdbc import JdbcConnection, append_jdbc
-from podium.sources.topic import Topic, stream_topic, write_topic
+from podium.sources.topic import FILES_PER_TRIGGER, Topic, read_topic, stream_topic, write_topic
 
 log = logging.getLogger(__name__)
 
@@ -134,6 +137,17 @@ def running_means(decoded: DataFrame, bio: DataFrame, at=None, dim_sums: DataFra
     )
 
 
+def segments_per_batch(spark: SparkSession, source: Topic, bio: DataFrame) -> int:
+    """Segments of a folder topic that one micro-batch should read when the whole topic is to be drained.
+
+    Every micro-batch reads all of ``bio`` again, so it gets about as many messages as
+    that has rows. The work then grows with both tables, not with their product.
+    """
+    records = read_topic(spark, source)
+    per_segment = records.count() / max(1, len(records.inputFiles()))
+    return max(FILES_PER_TRIGGER, math.ceil(bio.count() / max(1, per_segment)))
+
+
 def enriched_records(batch: DataFrame, key: str) -> DataFrame:
     """A micro-batch's updates as enriched-topic records: one key, JSON values."""
     return batch.select(F.lit(key).alias("key"), encode_json(*spec.AVERAGE_COLUMNS).alias("value"))
