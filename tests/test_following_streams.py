@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from podium import spec
 from podium.functions import KAFKA_RECORD_SCHEMA
 from podium.operators.messages import decode_results
+from podium.plans import jobs
 from podium.sources.topic import Topic, read_topic
 from podium.streaming import atomic, enrichment, medians, refreshed
 
@@ -92,6 +93,18 @@ def test_both_sinks_show_the_same_batches(spark, tmp_path, sinks):
     assert table.read(spark).count() > 4  # Attempts that failed are there, but hidden.
 
 
+def test_a_drain_reads_the_bio_table_few_times(spark, tmp_path):
+    source = Topic("results", path=f"{tmp_path}/results")
+    messages = [json.dumps({"athlete_id": i, "sport": "Judo"}).encode() for i in range(60)]
+    rows = [(None, v, "results", 0, n, None, 0) for n, v in enumerate(messages)]
+    spark.createDataFrame(rows, KAFKA_RECORD_SCHEMA).coalesce(1).write.option("maxRecordsPerFile", 2).parquet(source.path)
+    bio = spark.createDataFrame([(i, "Male", "NOR", "180", "70") for i in range(50)], BIO)
+    batches = []
+    table, _ = jobs._drain(spark, source, bio, on_progress=lambda batch_id, step: batches.append(batch_id), work=f"{tmp_path}/work")
+    assert set(batches) == {0, 1}
+    assert [r.avg_height for r in enrichment.final_versions(table.read(spark)).collect()] == [180.0]
+
+
 def test_medians_of_stream_and_table_agree(spark, tmp_path):
     rng = random.Random(6)
     bios = [(i, rng.choice(["Male", "Female"]), "NOR", str(rng.choice([150 + i % 60, 1800])), rng.choice(["70.5", "."])) for i in range(300)]
