@@ -6,8 +6,8 @@ means always are those of all messages read so far with the bios of now:
 1. Changes of the bio table are a stream of their own, one record for each changed
    athlete (:func:`publish_bio_changes`).
 2. A first query keeps, per athlete, how many messages of each sport and medal
-   came, and the athlete's bios. When either changes, it writes what the athlete's
-   share of each group gained or lost (:func:`run_shares`).
+   came, and the athlete's bios. When either changes, it writes what the athletes'
+   shares of each group gained or lost (:func:`run_shares`).
 3. A second query adds these changes up per group and sends each changed group to
    both sinks (:func:`run_refreshed_means`). ``joined_rows`` tells how many rows
    stand behind the means; 0 says that the group no longer exists.
@@ -22,6 +22,7 @@ import json
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -43,6 +44,15 @@ SHARE_SCHEMA = "sport string, medal string, sex string, country_noc string, join
     f"{c} {'double' if c.startswith('_sum') else 'bigint'}" for c in SUMS
 )
 
+#: What is kept of a bucket's athletes: their messages by sport and medal, and their bios.
+COUNT_STATE = pa.schema({"id": pa.int64(), "sport": pa.string(), "medal": pa.string(), "messages": pa.int64()})
+BIO_STATE = pa.schema(
+    {"id": pa.int64(), "sex": pa.string(), "country_noc": pa.string(), "bio_rows": pa.int64()}
+    | {c: pa.float64() if c.startswith("_sum") else pa.int64() for c in SUMS}
+)
+#: Buckets that athletes are dealt to. Each is worked on as a whole, as a call for each athlete takes far longer.
+BUCKETS = 1024
+
 
 def athlete_bios(bio: DataFrame) -> DataFrame:
     """Each athlete's valid bios with a sex and a country, summarised as one JSON text."""
@@ -72,44 +82,71 @@ def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield batch.groupby(["id", "sport", "medal"], dropna=False, as_index=False).agg(messages=("messages", "sum"))
 
 
+def _packed(frame: pd.DataFrame, schema: pa.Schema) -> bytes:
+    table, out = pa.Table.from_pandas(frame, schema, preserve_index=False), pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_table(table)
+    return out.getvalue().to_pybytes()
+
+
+def _unpacked(data: bytes | None, schema: pa.Schema) -> pd.DataFrame:
+    return (schema.empty_table() if data is None else pa.ipc.open_stream(data).read_all()).to_pandas()
+
+
+def _bio_rows(changed: pd.DataFrame) -> pd.DataFrame:
+    """The bios of changed athletes, one row each."""
+    held = json.loads(f"[{','.join(changed['bios'])}]")
+    rows = [(i, b["sex"], b["country_noc"], b["bio_rows"], *(b.get(c) or 0 for c in SUMS)) for i, bios in zip(changed["id"], held) for b in bios]
+    return pd.DataFrame(rows, columns=BIO_STATE.names)
+
+
 def _share_changes(key: tuple, records: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What an athlete's share of each group gained or lost by new messages and changed bios."""
-    counts, bios = (json.loads(x) for x in state.get) if state.exists else ({}, [])
-    new_counts, new_bios = dict(counts), bios
-    for batch in records:
-        for sport, medal, messages, changed in zip(batch["sport"], batch["medal"], batch["messages"], batch["bios"]):
-            if changed is not None:
-                new_bios = json.loads(changed)
-            else:
-                event = json.dumps([sport, medal])
-                new_counts[event] = new_counts.get(event, 0) + int(messages)
-    state.update((json.dumps(new_counts), json.dumps(new_bios)))
-    # A group of (sport, medal, sex, country) gets what its bios bring now, less what they brought before.
-    shares: dict[tuple, list[float]] = {}
-    for event, count in new_counts.items():
-        if count == counts.get(event, 0) and new_bios == bios:
-            continue
-        for times, held in ((-counts.get(event, 0), bios), (count, new_bios)):
-            for b in held if times else []:
-                share = shares.setdefault((*json.loads(event), b["sex"], b["country_noc"]), [0] * (1 + len(SUMS)))
-                for i, column in enumerate(("bio_rows", *SUMS)):
-                    share[i] += times * (b.get(column) or 0)
-    if shares:
-        yield pd.DataFrame([(*group, *share) for group, share in shares.items()], columns=[*spec.GROUP_KEYS, "joined_rows", *SUMS])
+    """What the athletes of a bucket gained or lost in each group by new messages and changed bios."""
+    packed = state.get if state.exists else (None, None)
+    counts, bios = _unpacked(packed[0], COUNT_STATE), _unpacked(packed[1], BIO_STATE)
+    arrived = pd.concat(list(records), ignore_index=True)
+    is_bio = arrived["bios"].notna()
+    changed = arrived[is_bio].drop_duplicates("id", keep="last")
+    messages = arrived.loc[~is_bio, COUNT_STATE.names].astype({"messages": "int64"})
+    pieces = []
+    if len(changed):
+        moved, old = counts[counts["id"].isin(changed["id"])], bios["id"].isin(changed["id"])
+        new = _bio_rows(changed)
+        # Earlier messages count with the new bios and no longer with the old ones.
+        pieces += [moved.assign(messages=-moved["messages"]).merge(bios[old], on="id"), moved.merge(new, on="id")]
+        bios = pd.concat([x for x in (bios[~old], new) if len(x)] or [new], ignore_index=True)
+    if len(messages):
+        pieces.append(messages.merge(bios, on="id"))
+        counts = pd.concat([counts, messages] if len(counts) else [messages])
+        counts = counts.groupby(["id", "sport", "medal"], dropna=False, as_index=False, sort=False)["messages"].sum()
+    state.update((_packed(counts, COUNT_STATE), _packed(bios, BIO_STATE)))
+    pieces = [p for p in pieces if len(p)]
+    if pieces:
+        shares = pd.concat(pieces, ignore_index=True).rename(columns={"bio_rows": "joined_rows"})
+        added = ["joined_rows", *SUMS]
+        shares[added] = shares[added].mul(shares["messages"], axis=0)
+        total = shares.groupby(list(spec.GROUP_KEYS), dropna=False, as_index=False, sort=False)[added].sum()
+        yield total[(total[added] != 0).any(axis=1)]
 
 
 def run_shares(
-    spark: SparkSession, source: Topic, bio_changes: str, shares: str, checkpoint: str, files_per_trigger: int | None = None, available_now: bool = False
+    spark: SparkSession, source: Topic, bio_changes: str, shares: str, checkpoint: str, files_per_trigger: int | None = None, available_now: bool = False,
+    buckets: int = BUCKETS,
 ) -> StreamingQuery:
-    """Start the query that writes changes of athletes' shares to the table at ``shares``."""
+    """Start the query that writes changes of athletes' shares to the table at ``shares``.
+
+    A bucket's state is read and written as a whole, so many millions of athletes want
+    more ``buckets``. A checkpoint keeps the number that it began with.
+    """
     decoded = decode_results(stream_topic(spark, source, files_per_trigger=files_per_trigger))
     messages = decoded.select(id_key(decoded, "athlete_id").alias("id"), "sport", "medal", F.lit(1).cast("long").alias("messages"))
     messages = messages.where("id IS NOT NULL AND sport IS NOT NULL")
     counted = messages.mapInPandas(_counted, messages.schema).withColumn("bios", F.lit(None).cast("string"))
     changes = spark.readStream.schema(BIO_CHANGE_SCHEMA).option("maxFilesPerTrigger", str(files_per_trigger or FILES_PER_TRIGGER)).parquet(bio_changes)
     changes = changes.select("id", *(F.lit(None).cast(t).alias(c) for c, t in (("sport", "string"), ("medal", "string"), ("messages", "long"))), "bios")
-    found = counted.unionByName(changes).groupBy("id").applyInPandasWithState(
-        _share_changes, SHARE_SCHEMA, "counts string, bios string", "append", GroupStateTimeout.NoTimeout
+    bucket = F.pmod(F.xxhash64("id"), F.lit(buckets))
+    found = counted.unionByName(changes).withColumn("bucket", bucket).groupBy("bucket").applyInPandasWithState(
+        _share_changes, SHARE_SCHEMA, "counts binary, bios binary", "append", GroupStateTimeout.NoTimeout
     )
     writer = found.writeStream.outputMode("append").format("parquet").option("path", shares).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()

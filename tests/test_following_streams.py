@@ -60,6 +60,19 @@ def test_means_follow_a_refreshed_bio(spark, tmp_path, sinks):
     assert told == gone.count()
 
 
+def test_athletes_of_a_bucket_share_one_change(spark, tmp_path):
+    source = Topic("results", path=f"{tmp_path}/results")
+    paths = [f"{tmp_path}/{x}" for x in ("bios", "shares", "one")]
+    old = spark.createDataFrame([(i, "Male", "NOR", "180", "70") for i in range(40)], BIO)
+    new = spark.createDataFrame([(i, "Male", "NOR" if i else "SWE", "190", "70") for i in range(40)], BIO)
+    for versions in ((None, old), (old, new)):
+        send(spark, source, [(i, "Judo", None) for i in range(40)])
+        refreshed.publish_bio_changes(*versions, paths[0])
+        refreshed.run_shares(spark, source, *paths, 64, available_now=True, buckets=1).awaitTermination()
+    shares = spark.read.parquet(paths[1]).select("country_noc", "joined_rows", "_sum_height").collect()
+    assert {tuple(r) for r in shares} == {("NOR", 40, 7200.0), ("NOR", 38, 78 * 190.0 - 7200), ("SWE", 2, 380.0)} and len(shares) == 3
+
+
 def test_both_sinks_show_the_same_batches(spark, tmp_path, sinks):
     topic, table, commits = sinks
     source = Topic("results", path=f"{tmp_path}/results")
