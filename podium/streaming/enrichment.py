@@ -124,6 +124,9 @@ def running_means(decoded: DataFrame, bio: DataFrame, at=None, dim_sums: DataFra
     ``dim_sums`` replaces the per-batch summary of ``bio`` with a frozen one.
     """
     messages = decoded.select(id_key(decoded, "athlete_id").alias("_id"), "sport", "medal")
+    if decoded.isStreaming:
+        # Else each micro-batch may send its messages or all bios to the driver to broadcast them.
+        messages = messages.hint("merge")
     joined = messages.join(dim_sums if dim_sums is not None else bio_sums(bio), "_id", "inner")
     kept = filter_required(joined, REQUIRED_KEYS)
     totals = []
