@@ -129,6 +129,17 @@ def test_a_stream_broadcasts_neither_messages_nor_bios(spark, tmp_path, sinks):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_a_stream_parses_each_message_in_one_place(spark, tmp_path, sinks):
+    topic, table, _ = sinks
+    source = Topic("results", path=f"{tmp_path}/results")
+    send(spark, source, [(1, "Judo", None)])
+    bio = spark.createDataFrame([(1, "Male", "NOR", "180", "70")], BIO)
+    query = enrichment.run_enrichment(spark, source, bio, topic, table, f"{tmp_path}/checkpoint", available_now=True)
+    query.awaitTermination()
+    # Once to see that the value is one whole object, once for its fields.
+    assert query._jsq.explainInternal(False).count("from_json(") == 2
+
+
 def test_medians_of_stream_and_table_agree(spark, tmp_path):
     rng = random.Random(6)
     bios = [(i, rng.choice(["Male", "Female"]), "NOR", str(rng.choice([150 + i % 60, 1800])), rng.choice(["70.5", "."])) for i in range(300)]
