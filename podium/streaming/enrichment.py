@@ -36,7 +36,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from podium import spec
 from podium.functions.messages import batch_key, batch_key_column, encode_json, stamp_time
@@ -97,10 +97,15 @@ def enrich_messages(decoded: DataFrame, bio: DataFrame) -> DataFrame:
     return joined.select("partition", "offset", "sport", "medal", "sex", "country_noc", "height", "weight")
 
 
-def bio_sums(bio: DataFrame) -> DataFrame:
-    """Valid bios summarised per numeric id key, sex and country: measure sums and counts."""
+def bio_sums(bio: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Valid bios summarised per numeric id key, sex and country: measure sums and counts.
+
+    With ``partitions`` the bios are dealt by id first, so that a join by id needs no other shuffle.
+    """
     valid = valid_bio(bio)
-    dim = valid.withColumn("_id", id_key(valid, "athlete_id"))
+    dim = valid.select(id_key(valid, "athlete_id").alias("_id"), "sex", "country_noc", *spec.MEASURES)
+    if partitions is not None:
+        dim = dim.repartition(partitions, "_id")
     return measure_sums(dim, ["_id", "sex", "country_noc"], spec.MEASURES)
 
 
@@ -124,10 +129,13 @@ def running_means(decoded: DataFrame, bio: DataFrame, at=None, dim_sums: DataFra
     ``dim_sums`` replaces the per-batch summary of ``bio`` with a frozen one.
     """
     messages = decoded.select(id_key(decoded, "athlete_id").alias("_id"), "sport", "medal")
+    n = None
     if decoded.isStreaming:
+        # The join keeps the session's partitions, however few the state has (start_with_small_state).
+        n = int(decoded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         # Else each micro-batch may send its messages or all bios to the driver to broadcast them.
-        messages = messages.hint("merge")
-    joined = messages.join(dim_sums if dim_sums is not None else bio_sums(bio), "_id", "inner")
+        messages = messages.repartition(n, "_id").hint("merge")
+    joined = messages.join(dim_sums if dim_sums is not None else bio_sums(bio, n), "_id", "inner")
     kept = filter_required(joined, REQUIRED_KEYS)
     totals = []
     for m in spec.MEASURES:
@@ -151,6 +159,21 @@ def segments_per_batch(spark: SparkSession, source: Topic, bio: DataFrame) -> in
     return max(FILES_PER_TRIGGER, math.ceil(bio.count() / max(1, per_segment)))
 
 
+def start_with_small_state(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a stream of running means with at most one state partition per core.
+
+    The state has a row per group, however many messages are read, but every micro-batch
+    writes files for each of its partitions. A checkpoint keeps the number it began with.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(min(int(before), spark.sparkContext.defaultParallelism)))
+    try:
+        return writer.start()  # The stream takes its own copy of the settings.
+    finally:
+        spark.conf.set(setting, before)
+
+
 def enriched_records(batch: DataFrame, key: str) -> DataFrame:
     """A micro-batch's updates as enriched-topic records: one key, JSON values."""
     return batch.select(F.lit(key).alias("key"), encode_json(*spec.AVERAGE_COLUMNS).alias("value"))
@@ -229,7 +252,7 @@ def run_enrichment(
         writer = writer.queryName(query_name)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_with_small_state(spark, writer)
 
 
 def final_versions(table: DataFrame) -> DataFrame:

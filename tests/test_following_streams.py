@@ -140,6 +140,22 @@ def test_a_stream_parses_each_message_in_one_place(spark, tmp_path, sinks):
     assert query._jsq.explainInternal(False).count("from_json(") == 2
 
 
+def test_state_has_no_more_partitions_than_cores(spark, tmp_path, sinks):
+    topic, table, _ = sinks
+    source = Topic("results", path=f"{tmp_path}/results")
+    send(spark, source, [(1, "Judo", None), (2, "Golf", "Gold")])
+    bio = spark.createDataFrame([(1, "Male", "NOR", "180", "70"), (2, "Male", "NOR", "170", "60")], BIO)
+    cores, before = spark.sparkContext.defaultParallelism, spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(cores + 3))
+    try:
+        enrichment.run_enrichment(spark, source, bio, topic, table, f"{tmp_path}/checkpoint", available_now=True).awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(cores + 3)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len([p for p in (tmp_path / "checkpoint/state/0").iterdir() if p.name.isdigit()]) == cores
+    assert {r.avg_height for r in enrichment.final_versions(table.read(spark)).collect()} == {180.0, 170.0}
+
+
 def test_medians_of_stream_and_table_agree(spark, tmp_path):
     rng = random.Random(6)
     bios = [(i, rng.choice(["Male", "Female"]), "NOR", str(rng.choice([150 + i % 60, 1800])), rng.choice(["70.5", "."])) for i in range(300)]
