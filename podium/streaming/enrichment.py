@@ -231,6 +231,7 @@ def run_enrichment(
     on_progress: Callable[[int, str], None] | None = None,
     query_name: str | None = None,
     report_dimension: bool = False,
+    dim_sums: DataFrame | None = None,
 ) -> StreamingQuery:
     """Start the enrichment stream; returns the running query.
 
@@ -238,9 +239,11 @@ def run_enrichment(
     otherwise the stream runs until stopped. The checkpoint keeps offsets and
     state, so a restart neither replays nor recounts read messages.
     ``report_dimension`` prints the bio row count before and after the
-    measure test at start (one aggregate over the dimension).
+    measure test at start (one aggregate over the dimension). ``dim_sums`` is a
+    summary from :func:`cached_bio_sums` that several starts share; the caller drops it.
     """
-    dim_sums = cached_bio_sums(bio) if cache_dimension else None
+    if dim_sums is None and cache_dimension:
+        dim_sums = cached_bio_sums(bio)
     if report_dimension:
         counts = dimension_counts(bio).first()
         print(f"bio rows: {counts['total']}, passing the measure test: {counts['valid']}")
